@@ -1,0 +1,15 @@
+import pytest
+
+from driftlog.plans import ads
+from tests.oracle import assert_same
+
+
+@pytest.mark.parametrize("job,sql", [
+    (ads.ad_log_enrich, ads.AD_LOG_ENRICH_SQL),
+    (ads.ad_funnel_report, ads.AD_FUNNEL_SQL),
+    (ads.ad_spend_report, ads.AD_SPEND_SQL),
+])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ad_jobs_match_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), folder, sql)
