@@ -120,7 +120,7 @@ AD_LOG_ENRICH_SQL = _SQL_GEO_ADS + """
 SELECT adorderid, adplatformproviderid, ip, requestmode, processnode, iseffective, isbilling,
        isbid, iswin, province, city FROM g"""
 
-AD_FUNNEL_SQL = _SQL_GEO_ADS + """,
+AD_FUNNEL_REPORT_SQL = _SQL_GEO_ADS + """,
 m AS (SELECT province, city,
   count(*) FILTER (WHERE requestmode = 1 AND processnode >= 1) AS raw_requests,
   count(*) FILTER (WHERE requestmode = 1 AND processnode >= 2) AS valid_requests,
@@ -142,7 +142,7 @@ SELECT province, city, raw_requests, valid_requests, ad_requests, bids, wins, di
   CASE WHEN displays = 0 THEN NULL ELSE floor((clicks * 20000 + displays) / (2 * displays)) / 100.0 END AS click_rate
 FROM m"""
 
-AD_SPEND_SQL = _SQL_GEO_ADS + """,
+AD_SPEND_REPORT_SQL = _SQL_GEO_ADS + """,
 m AS (SELECT province, city,
   count(*) FILTER (WHERE requestmode = 1 AND processnode >= 1) AS raw_requests,
   count(*) FILTER (WHERE requestmode = 1 AND processnode >= 2) AS valid_requests,
