@@ -31,8 +31,13 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
     return path
 
 
-def write_json(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").json(path)
+# Timestamps in JSON text keep microseconds and an explicit offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def write_json(df: DataFrame, path: str, timestamp_format: str = JSON_TIMESTAMP_FORMAT) -> str:
+    """Overwrite JSON lines at ``path``."""
+    df.write.mode("overwrite").option("timestampFormat", timestamp_format).json(path)
     return path
 
 
