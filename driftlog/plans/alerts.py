@@ -36,6 +36,22 @@ def keyword_alerts(parsed: DataFrame, keywords: DataFrame, text: str = "loginfo"
     return parsed.join(kw, cond, "left_semi")
 
 
+def keyword_list(keywords: DataFrame, max_keywords: int = 10_000) -> list[str]:
+    """The (cleaned) keyword table as a list; it is a small configuration table whose size
+    is checked before it is brought to the driver."""
+    n = keywords.count()
+    if n > max_keywords:
+        raise ValueError(f"{n} alert keywords exceed the limit of {max_keywords}")
+    return sorted(r["keyword"] for r in keywords.collect())
+
+
+def holds_any(text: Column, words: list[str]) -> Column:
+    """True when ``text`` contains at least one of ``words`` (literal, case-sensitive)."""
+    if not words:
+        return F.lit(False)
+    return F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(text, w) > 0)
+
+
 def window_start(ts: Column, size: str = "5 seconds", slide: str | None = None) -> Column:
     w = F.window(ts, size, slide) if slide else F.window(ts, size)
     return w.start
@@ -46,14 +62,21 @@ def level_and_alert_rows(parsed: DataFrame, keywords: DataFrame, size: str = "5
     """One row per counted event: (window_start, hostname, servicename, logtype).
 
     Every record with a level counts under its level; a record holding a
-    keyword also counts once under ``alert``. Records without a time are dropped.
+    keyword also counts once under ``alert``. Records without a time are
+    dropped. One pass over the records: the keyword test is an expression
+    over the (size-checked) keyword list, and each record emits its level
+    row and, if it is an alert, an alert row.
     """
     timed = (parsed.where(F.col("event_time").isNotNull())
                    .withColumn("window_start", window_start(F.col("event_time"), size)))
     keys = ["window_start", "hostname", "servicename"]
-    levels = timed.where(F.col("logtype").isNotNull()).select(*keys, "logtype")
-    alerts = keyword_alerts(timed, keywords, wildcards=wildcards).select(*keys, F.lit(ALERT).alias("logtype"))
-    return levels.unionByName(alerts)
+    if wildcards:
+        alerts = keyword_alerts(timed, keywords, wildcards=True).select(*keys, F.lit(ALERT).alias("logtype"))
+        return timed.where(F.col("logtype").isNotNull()).select(*keys, "logtype").unionByName(alerts)
+    is_alert = holds_any(F.col("loginfo"), keyword_list(keywords))
+    kinds = F.array(F.col("logtype"), F.when(is_alert, F.lit(ALERT)))
+    return (timed.select(*keys, F.explode(kinds).alias("logtype"))
+                 .where(F.col("logtype").isNotNull()))
 
 
 def alert_counts(parsed: DataFrame, keywords: DataFrame, size: str = "5 seconds",

@@ -50,14 +50,17 @@ def parse_employee_lines(lines: DataFrame, col: str = "line", zone: str = "UTC",
 def run_hourly_etl(spark: SparkSession, lines: DataFrame, input_path: str, out: str,
                    rejects: str, zone: str = "UTC", target_mb: int = 128) -> dict:
     """Parse, write accepted rows partitioned by day and hour (replacing only the
-    partitions written), append rejects, and return the line counts."""
+    partitions written), append rejects, and return the line counts.
+
+    Each day/hour partition gets at most floor(input MiB / target_mb) + 1 files.
+    """
     parsed = parse_employee_lines(lines, zone=zone)
     obs = Observation("employee_lines")
     observed = parsed.observe(obs, F.count(F.lit(1)).alias("total"),
                               F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
     files = compaction_files(input_megabytes(spark, input_path), target_mb)
     accepted = observed.where(F.col("reject_reason").isNull()).select(*OUTPUT_SCHEMA.fieldNames())
-    write_partitioned(accepted, out, ["day", "hour"], files=files)
+    write_partitioned(accepted, out, ["day", "hour"], files_per_partition=files)
     counts = obs.get
     write_rejects(parsed.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason"),
                   rejects, "hourly_employee_etl")

@@ -21,10 +21,18 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet",
-                      files: int | None = None) -> str:
-    """Write partitioned by ``by``; a rerun replaces only the partitions it writes."""
-    if files:
-        df = df.repartition(files, *by)
+                      files_per_partition: int | None = None, tasks: int | None = None) -> str:
+    """Write partitioned by ``by``; a rerun replaces only the partitions it writes.
+
+    With ``files_per_partition`` each output partition gets at most that many
+    files: rows are hash-spread on (partition values, a row hash modulo the
+    cap), so different partitions are still written by different tasks.
+    """
+    if files_per_partition:
+        spark = df.sparkSession
+        n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.repartition(n, *[F.col(c) for c in by], salt)
     (df.write.mode("overwrite").format(fmt)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).save(path))
