@@ -112,6 +112,7 @@ def max_winprice_gain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_ips_by_requests(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` IP texts with the most ad log records."""
     counts = (ad_requests(spark, folder).where(F.col("ip").isNotNull())
               .groupBy("ip").agg(F.count(F.lit(1)).alias("requests")))
     return top_k(counts, [F.col("requests").desc(), F.col("ip").asc()], k)

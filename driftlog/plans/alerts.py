@@ -106,6 +106,7 @@ def alert_keywords(spark: SparkSession, folder: str) -> DataFrame:
 # Jobs --------------------------------------------------------------------
 
 def keyword_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 5-second window, host and service: counts per level plus keyword-alert counts."""
     parsed = parse_service_logs(service_logs(spark, folder))
     return alert_counts(parsed, alert_keywords(spark, folder))
 

@@ -105,19 +105,23 @@ def sync_day(spark: SparkSession, rows: DataFrame, replica_root: str, day: str,
 # Jobs --------------------------------------------------------------------
 
 def latest_area_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of each area row."""
     return latest_version(area_rows(spark, folder)).select("id", "code", "name", "last_modify_time",
                                                            "is_deleted")
 
 
 def area_cells_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpivot the newest area rows into 'info' cells, range-partitioned and sorted by (row_key, family, qualifier) for a bulk load."""
     return to_sorted_cells(latest_version(area_rows(spark, folder)), "id", "info")
 
 
 def area_cells_scan(spark: SparkSession, folder: str, start: str = "1", stop: str = "3") -> DataFrame:
+    """Reassemble the area rows whose row key lies in [start, stop), values joined by '_' in qualifier order."""
     return scan_cells(area_cells(area_rows(spark, folder)), start, stop)
 
 
 def area_cells_mutate(spark: SparkSession, folder: str, cutoff: str = "2024-03-16") -> DataFrame:
+    """Apply cell puts (rows modified from ``cutoff`` on) and whole-row deletes to the cell store built from earlier live rows."""
     rows = area_rows(spark, folder)
     bound = parse_time(F.lit(cutoff), "yyyy-MM-dd")
     base = to_cells(latest_version(rows.where((F.col("is_deleted") == 0)
@@ -138,6 +142,7 @@ def area_index_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite a JSON-lines copy of the newest area rows and return it as read back."""
     cols = ["id", "code", "name", "level", "is_deleted", "last_modify_time"]
     latest = latest_version(area_rows(spark, folder)).select(*cols)
     path = write_json(latest, work_path(spark, "exports", "area_json"))

@@ -38,6 +38,7 @@ def change_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_key_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each upsert or delete event with its table's enabled key column and the key value as text."""
     resolved = resolve_keys(decode_changes(change_events(spark, folder)), change_key_meta(spark, folder))
     return resolved.select("kafka_partition", "kafka_offset", "database", "table_name", "action",
                            "key_column", "key_value")

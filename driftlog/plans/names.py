@@ -83,4 +83,5 @@ def worker_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_initials_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Worker names of the site feeds with their pinyin-initial search keys."""
     return name_initials(worker_names(spark, folder), "name", initials_table(spark))

@@ -108,18 +108,22 @@ def offset_ranges(records: DataFrame, group: str) -> DataFrame:
 # Jobs --------------------------------------------------------------------
 
 def repair_log_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Log records parsed after repairing a missing closing quote; ``repaired`` marks the fixed ones."""
     return repair_records(service_logs(spark, folder))
 
 
 def service_error_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly share of ERROR and FATAL records per host and service."""
     return error_rates(parse_service_logs(service_logs(spark, folder), gate=False))
 
 
 def host_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, the sorted service names of all its records and its distinct levels."""
     return host_service_lists(parse_service_logs(service_logs(spark, folder), gate=False))
 
 
 def log_word_count(spark: SparkSession, folder: str, scale: int = 1) -> DataFrame:
+    """Case-sensitive counts of space-separated words in the log messages."""
     return word_counts(service_logs(spark, folder), scale=scale)
 
 
@@ -127,6 +131,7 @@ def log_search(spark: SparkSession, folder: str,
                hosts: tuple[str, ...] = ("node-a01", "node-a05"),
                words: tuple[str, ...] = ("IOException", "refused"),
                after: str = "2024-03-15 00:00:00") -> DataFrame:
+    """Log records from listed hosts that hold a listed word, after a time bound."""
     parsed = parse_service_logs(service_logs(spark, folder), gate=False)
     return (search_logs(parsed, list(hosts), list(words), after)
             .select("kafka_partition", "kafka_offset", "hostname", "event_time", "loginfo"))

@@ -18,22 +18,27 @@ def _web_ips(spark, folder):
 
 
 def ip_union_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every IP text of both logs, duplicates kept."""
     return setops.union_all(_ad_ips(spark, folder), _web_ips(spark, folder))
 
 
 def ip_union_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct IP texts of either log."""
     return setops.union_distinct(_ad_ips(spark, folder), _web_ips(spark, folder))
 
 
 def ip_intersect(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct IP texts present in both logs (NULL matches NULL)."""
     return setops.intersect(_ad_ips(spark, folder), _web_ips(spark, folder))
 
 
 def ip_subtract_keep_dups(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad log IP texts absent from the web log, duplicates kept (NULL matches NULL)."""
     return setops.subtract_keep_duplicates(_ad_ips(spark, folder), _web_ips(spark, folder))
 
 
 def ip_intersect_all(spark: SparkSession, folder: str) -> DataFrame:
+    """IP texts common to both logs, each at its lower multiplicity."""
     return setops.intersect_all(_ad_ips(spark, folder), _web_ips(spark, folder))
 
 

@@ -89,21 +89,25 @@ def _load(spark, cleaned: DataFrame, name: str, columns: list[str]) -> DataFrame
 # Jobs --------------------------------------------------------------------
 
 def attendance_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate attendance lines, load the accepted rows into their table and keep rejects apart."""
     return _load(spark, clean_attendance(site_lines(spark, folder, "attendance")), "attendance",
                  ATTENDANCE_FIELDS)
 
 
 def site_entry_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate site entry lines, load the accepted rows into their table and keep rejects apart."""
     return _load(spark, clean_site_entries(site_lines(spark, folder, "entry")), "site_entry",
                  ENTRY_FIELDS)
 
 
 def roster_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Accept roster lines of exactly 22 fields into their table; rejected lines go to the reject table."""
     return _load(spark, clean_roster(site_lines(spark, folder, "roster")), "roster", ROSTER_FIELDS)
 
 
 def attendance_recent_months(spark: SparkSession, folder: str, as_of: str = "2024-03-20",
                              months: int = 2) -> DataFrame:
+    """Attendance records with a card id since the start of the month ``months`` before ``as_of``."""
     parts = split_checked(site_lines(spark, folder, "attendance"), 7)
     rows = (parts.where(F.col("reject_reason").isNull())
                  .select(_field(0).alias("id"), _field(4).alias("id_card"),

@@ -71,12 +71,14 @@ def run_level_counts(spark: SparkSession, stream: DataFrame, run: str, size: str
 
 def level_counts_tumbling(spark: SparkSession, folder: str, size: str = "5 seconds",
                           lateness: str = "7 days") -> DataFrame:
+    """Counts per host, service and level in tumbling event-time windows (stateful, watermarked)."""
     run = fresh_path(spark, "streams", "level_counts_tumbling")
     return run_level_counts(spark, _log_stream(spark, folder), run, size, None, lateness)
 
 
 def level_counts_sliding(spark: SparkSession, folder: str, size: str = "30 seconds",
                          slide: str = "5 seconds", lateness: str = "7 days") -> DataFrame:
+    """Counts per host, service and level over sliding event-time windows (stateful, watermarked)."""
     run = fresh_path(spark, "streams", "level_counts_sliding")
     return run_level_counts(spark, _log_stream(spark, folder), run, size, slide, lateness)
 
@@ -178,6 +180,7 @@ def run_running_counts(spark: SparkSession, stream: DataFrame, run: str,
 
 
 def running_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count per token of the log stream, in complete mode."""
     run = fresh_path(spark, "streams", "running_token_counts")
     return run_running_counts(spark, _log_stream(spark, folder), run)
 
