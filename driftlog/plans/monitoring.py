@@ -1,0 +1,48 @@
+"""Reports over Spark's own run records: event logs and streaming progress."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _field(*path: str):
+    return F.col(".".join(f"`{p}`" for p in path))
+
+
+def task_metrics_report(events: DataFrame) -> DataFrame:
+    """Per stage attempt of recorded runs (event-log JSON records): task and failure counts,
+    failure reasons, run, CPU and GC time, spill, I/O and shuffle volume."""
+    ends = events.where(F.col("Event") == "SparkListenerTaskEnd")
+    m = lambda *p: F.coalesce(_field("Task Metrics", *p), F.lit(0))
+    failed = _field("Task Info", "Failed") == F.lit(True)
+    reason = _field("Task End Reason", "Reason")
+    return ends.groupBy(_field("Stage ID").alias("stage_id"),
+                        _field("Stage Attempt ID").alias("stage_attempt")).agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(failed).alias("failed_tasks"),
+        F.array_sort(F.collect_set(F.when(reason != "Success", reason))).alias("failure_reasons"),
+        F.sum(m("Executor Run Time")).alias("run_time_ms"),
+        (F.sum(m("Executor CPU Time")) / 1_000_000).alias("cpu_time_ms"),
+        F.sum(m("JVM GC Time")).alias("gc_time_ms"),
+        F.sum(m("Memory Bytes Spilled")).alias("memory_spill_bytes"),
+        F.sum(m("Disk Bytes Spilled")).alias("disk_spill_bytes"),
+        F.sum(m("Input Metrics", "Bytes Read")).alias("input_bytes"),
+        F.sum(m("Output Metrics", "Bytes Written")).alias("output_bytes"),
+        F.sum(m("Shuffle Read Metrics", "Remote Bytes Read") + m("Shuffle Read Metrics", "Local Bytes Read"))
+        .alias("shuffle_read_bytes"),
+        F.sum(m("Shuffle Write Metrics", "Shuffle Bytes Written")).alias("shuffle_write_bytes"))
+
+
+def stream_progress_report(progress: DataFrame) -> DataFrame:
+    """Per streaming query run and batch (saved progress JSON records): input records,
+    trigger and add-batch durations, and input and processing rates."""
+    return progress.select(
+        F.col("id").alias("query_id"), F.col("runId").alias("run_id"), F.col("name"),
+        F.col("batchId").alias("batch_id"),
+        F.to_timestamp("timestamp").alias("batch_time"),
+        F.col("numInputRows").alias("records"),
+        F.col("durationMs.triggerExecution").alias("trigger_ms"),
+        F.col("durationMs.addBatch").alias("add_batch_ms"),
+        F.col("inputRowsPerSecond").alias("input_rows_per_second"),
+        F.col("processedRowsPerSecond").alias("processed_rows_per_second"))

@@ -1,0 +1,16 @@
+"""Keep the progress records of streaming queries as a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def save_progress(spark: SparkSession, query, path: str) -> str:
+    """Append the recent progress records (JSON) of a finished or running query to ``path``.
+
+    Progress records are small (one per micro-batch) and are produced by the
+    driver that runs the query.
+    """
+    records = [(p.json,) if hasattr(p, "json") else (p,) for p in query.recentProgress]
+    spark.createDataFrame(records, "value string").write.mode("append").text(path)
+    return path

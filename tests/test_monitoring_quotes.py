@@ -1,0 +1,48 @@
+import json
+
+from driftlog.plans.monitoring import stream_progress_report, task_metrics_report
+from driftlog.plans.quotes import QUOTE_FIELDS, load_quotes
+
+
+def test_quote_lines(spark):
+    # made-up quote-feed lines for the test
+    body = "Big Rail Co,27.55,27.25,26.91,27.55,26.20,26.91,26.92,22114263,589824680," + \
+           ",".join(f"{100 + i},{26.9 - i / 100:.2f}" for i in range(10)) + ",2008-01-11,15:05:32"
+    lines = [f'var hq_str_sh601006="{body}";', 'var hq_str_sz000001="Short,1,2";', "garbage"]
+    rows = load_quotes(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert len(rows[0]) == 1 + len(QUOTE_FIELDS) + 1 == 34
+    good = rows[0]
+    assert good.code == "sh601006" and good.name == "Big Rail Co" and str(good.open) == "27.550"
+    assert good.volume == 22114263 and good.ask5_volume == 109 and good.time == "15:05:32"
+    assert good.reject_reason is None
+    assert rows[1].reject_reason and rows[2].reject_reason == "no quote code"
+
+
+def test_task_metrics_from_event_records(spark):
+    # made-up event-log records for the test
+    def end(stage, failed, reason, run, spill):
+        return json.dumps({"Event": "SparkListenerTaskEnd", "Stage ID": stage, "Stage Attempt ID": 0,
+                           "Task End Reason": {"Reason": reason},
+                           "Task Info": {"Failed": failed},
+                           "Task Metrics": {"Executor Run Time": run, "Executor CPU Time": 2_000_000,
+                                            "JVM GC Time": 1, "Memory Bytes Spilled": spill,
+                                            "Disk Bytes Spilled": 0,
+                                            "Input Metrics": {"Bytes Read": 10},
+                                            "Output Metrics": {"Bytes Written": 5},
+                                            "Shuffle Read Metrics": {"Remote Bytes Read": 1, "Local Bytes Read": 2},
+                                            "Shuffle Write Metrics": {"Shuffle Bytes Written": 7}}})
+    lines = [end(1, False, "Success", 100, 0), end(1, True, "ExceptionFailure", 50, 64),
+             end(2, False, "Success", 10, 0), json.dumps({"Event": "SparkListenerJobStart", "Job ID": 0})]
+    events = spark.read.json(spark.sparkContext.parallelize(lines, 1))
+    got = {r.stage_id: r for r in task_metrics_report(events).collect()}
+    assert got[1].tasks == 2 and got[1].failed_tasks == 1 and got[1].failure_reasons == ["ExceptionFailure"]
+    assert got[1].run_time_ms == 150 and got[1].cpu_time_ms == 4 and got[1].memory_spill_bytes == 64
+    assert got[2].shuffle_read_bytes == 3 and got[2].shuffle_write_bytes == 7
+
+
+def test_progress_report_shape(spark):
+    rec = {"id": "q", "runId": "r", "name": None, "batchId": 3, "timestamp": "2024-03-01T00:00:00.000Z",
+           "numInputRows": 12, "inputRowsPerSecond": 1.5, "processedRowsPerSecond": 2.5,
+           "durationMs": {"triggerExecution": 40, "addBatch": 30}}
+    rows = stream_progress_report(spark.read.json(spark.sparkContext.parallelize([json.dumps(rec)], 1))).collect()
+    assert rows[0].batch_id == 3 and rows[0].records == 12 and rows[0].trigger_ms == 40
