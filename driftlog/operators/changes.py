@@ -6,15 +6,15 @@ drop the difference between an absent column and a null one).
 
 Folding is an aggregation, not a per-key scan: for every (table, key, column)
 the value of the newest event carrying that column is kept together with its
-position; for every key the position of the newest delete. A column is live
-when its newest write is newer than the newest delete. Both aggregates are
-partial (map-side) aggregations, so hot keys do not pile up in one task, and
-redelivered copies of an event fold to the same result.
+position, and deletes are reduced the same way under a NULL column. A column
+is live when its newest write is newer than its key's newest delete. The
+reduction is a partial (map-side) aggregation, so hot keys do not pile up in
+one task, and redelivered copies of an event fold to the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftlog.functions.logs import json_object
@@ -90,56 +90,48 @@ def resolve_keys(decoded: DataFrame, meta: DataFrame, max_meta_rows: int = 1_000
     return joined.withColumn("key_value", F.try_variant_get(value, "$", "string"))
 
 
-def change_cells(resolved: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(cells, deletes) of resolved events that carry a key value.
+def change_ops(resolved: DataFrame, order: list[str]) -> DataFrame:
+    """One row per column write or key delete of the resolved events that carry a key value.
 
-    cells:   database, table_name, key_value, column_name, value (JSON text), pos
-    deletes: database, table_name, key_value, pos
+    Columns: database, table_name, key_value, column_name (NULL for a delete),
+    value (the written value as JSON text), pos (struct of ``order``).
     """
     pos = F.struct(*[F.col(c) for c in order]).alias("pos")
-    keyed = resolved.where(F.col("key_value").isNotNull())
-    ids = ["database", "table_name", "key_value"]
-    cells = (keyed.where(F.col("action") == "upsert")
-                  .select(*ids, pos, F.explode("data").alias("column_name", "__val"))
-                  .select(*ids, "column_name", F.to_json("__val").alias("value"), "pos"))
-    deletes = keyed.where(F.col("action") == "delete").select(*ids, pos)
-    return cells, deletes
-
-
-def fold_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Live cells after applying everything in position order.
-
-    ``cells`` may include the current replica (its cells with their positions)
-    followed by new events; the result has the same shape as ``cells``.
-    """
     ids = ["database", "table_name", "key_value"]
-    latest = (cells.groupBy(*ids, "column_name")
-                   .agg(F.max_by("value", "pos").alias("value"), F.max("pos").alias("pos")))
-    last_delete = deletes.groupBy(*ids).agg(F.max("pos").alias("__deleted_at"))
-    live = latest.join(last_delete, ids, "left").where(
-        F.col("__deleted_at").isNull() | (F.col("pos") > F.col("__deleted_at")))
-    return live.select(*ids, "column_name", "value", "pos")
-
-
-def fold_state(state: DataFrame | None, cells: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Fold new cells and deletes into a stored replica state.
-
-    The state holds the live cells plus one tombstone per deleted key (a row
-    with a NULL column name at the position of the key's newest delete), so
-    batches can be folded in any order and an old write arriving after a
-    newer delete stays deleted.
+    keyed = resolved.where(F.col("key_value").isNotNull())
+    writes = F.when(F.col("action") == "upsert",
+                    F.transform(F.map_entries("data"),
+                                lambda e: F.struct(e["key"].alias("column_name"),
+                                                   F.to_json(e["value"]).alias("value"))))
+    delete = F.when(F.col("action") == "delete",
+                    F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
+                                     F.lit(None).cast("string").alias("value"))))
+    ops = keyed.select(*ids, pos, F.explode(F.coalesce(writes, delete)).alias("__op"))
+    return ops.select(*ids, F.col("__op.column_name").alias("column_name"),
+                      F.col("__op.value").alias("value"), "pos")
+
+
+def fold_ops(ops: DataFrame) -> DataFrame:
+    """Replica state after applying ``ops`` in position order.
+
+    The state has the shape of ``ops``: the live cells plus one tombstone per
+    deleted key (NULL column at the position of its newest delete), so a
+    stored state can be unioned with later ops and folded again, in any
+    batch order. Ops are first reduced per (key, column) with partial
+    aggregation; the newest delete of a key then comes from a window over
+    those reduced rows (at most the column count plus one per key).
     """
     ids = ["database", "table_name", "key_value"]
-    if state is not None:
-        cells = state.where(F.col("column_name").isNotNull()).select(*cells.columns).unionByName(cells)
-        deletes = state.where(F.col("column_name").isNull()).select(*ids, "pos").unionByName(deletes)
-    tombstones = (deletes.groupBy(*ids).agg(F.max("pos").alias("pos"))
-                         .select(*ids, F.lit(None).cast("string").alias("column_name"),
-                                 F.lit(None).cast("string").alias("value"), "pos"))
-    return fold_cells(cells, deletes).unionByName(tombstones)
+    reduced = (ops.groupBy(*ids, "column_name")
+                  .agg(F.max_by("value", "pos").alias("value"), F.max("pos").alias("pos")))
+    deleted_at = F.max(F.when(F.col("column_name").isNull(), F.col("pos"))).over(Window.partitionBy(*ids))
+    kept = reduced.withColumn("__deleted_at", deleted_at).where(
+        F.col("column_name").isNull() | F.col("__deleted_at").isNull() | (F.col("pos") > F.col("__deleted_at")))
+    return kept.select(*ids, "column_name", "value", "pos")
 
 
 def live_cells(state: DataFrame) -> DataFrame:
+    """The cells of live rows (tombstones removed)."""
     return state.where(F.col("column_name").isNotNull())
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlog.operators.changes import (DECODED_COLUMNS, change_cells, decode_changes, fold_cells,
-                                        resolve_keys, rows_from_cells)
+from driftlog.operators.changes import (DECODED_COLUMNS, change_ops, decode_changes, fold_ops,
+                                        live_cells, resolve_keys, rows_from_cells)
 from driftlog.session import table, work_path
 from driftlog.sources.rejects import write_rejects
 from driftlog.sources.tables import TOPIC_RECORDS
@@ -25,8 +25,7 @@ def change_key_meta(spark: SparkSession, folder: str) -> DataFrame:
 
 def replica_cells(decoded: DataFrame, meta: DataFrame) -> DataFrame:
     """Live (table, key, column) cells after all decoded events, with their positions."""
-    cells, deletes = change_cells(resolve_keys(decoded, meta), ORDER)
-    return fold_cells(cells, deletes)
+    return live_cells(fold_ops(change_ops(resolve_keys(decoded, meta), ORDER)))
 
 
 # Jobs --------------------------------------------------------------------

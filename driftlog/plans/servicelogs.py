@@ -65,22 +65,24 @@ def error_rates(parsed: DataFrame) -> DataFrame:
 def host_service_lists(parsed: DataFrame) -> DataFrame:
     """Per host: the sorted list of service names of all its records, and its distinct levels.
 
-    Records are counted per (host, service) first, so the shuffle carries one
-    row per distinct pair; the list is expanded from the counts at the end.
+    Records are first counted per (host, service, level) in one pass (partial
+    aggregation); the service list is expanded from the per-service counts at
+    the end, and the three results share that one aggregate.
     """
-    rows = parsed.where(F.col("hostname").isNotNull())
-    per_service = (rows.where(F.col("servicename").isNotNull())
-                       .groupBy("hostname", "servicename").agg(F.count(F.lit(1)).alias("n"))
+    base = (parsed.where(F.col("hostname").isNotNull())
+                  .groupBy("hostname", "servicename", "logtype").agg(F.count(F.lit(1)).alias("n")))
+    per_service = (base.where(F.col("servicename").isNotNull())
+                       .groupBy("hostname", "servicename").agg(F.sum("n").alias("n"))
                        .groupBy("hostname")
                        .agg(F.sort_array(F.collect_list(F.struct("servicename", "n"))).alias("__s")))
     services = per_service.select(
         "hostname",
         F.flatten(F.transform("__s", lambda x: F.array_repeat(x["servicename"], x["n"].cast("int"))))
         .alias("services"))
-    levels = (rows.where(F.col("logtype").isNotNull()).select("hostname", "logtype").distinct()
+    levels = (base.where(F.col("logtype").isNotNull()).select("hostname", "logtype").distinct()
                   .groupBy("hostname")
                   .agg(F.array_join(F.sort_array(F.collect_list("logtype")), ",").alias("levels")))
-    hosts = rows.select("hostname").distinct()
+    hosts = base.select("hostname").distinct()
     empty = F.array().cast("array<string>")
     return (hosts.join(services, "hostname", "left").join(levels, "hostname", "left")
                  .select("hostname", F.coalesce("services", empty).alias("services"), "levels"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftlog.operators.changes import change_cells, decode_changes, fold_state, live_cells, resolve_keys
+from driftlog.operators.changes import change_ops, decode_changes, fold_ops, live_cells, resolve_keys
 from driftlog.plans.changes import ORDER, change_key_meta, write_bad_events
 from driftlog.session import fresh_path, table
 from driftlog.sources.tables import TOPIC_RECORDS
@@ -46,11 +46,13 @@ def apply_batch(replica: VersionedTable, batch: DataFrame, meta: DataFrame, batc
                 rejects: str) -> DataFrame:
     decoded = decode_changes(batch)
     write_bad_events(decoded, f"{rejects}/batch_id={batch_id}", "change_replication")
-    cells, deletes = change_cells(resolve_keys(decoded, meta), ORDER)
+    ops = change_ops(resolve_keys(decoded, meta), ORDER)
     previous = replica.read(batch_id) if batch_id > 0 else None
     if previous is None and batch_id > 0:
         previous = replica.read()
-    return replica.write(fold_state(previous, cells, deletes), batch_id + 1)
+    if previous is not None:
+        ops = previous.select(*ops.columns).unionByName(ops)
+    return replica.write(fold_ops(ops), batch_id + 1)
 
 
 def run_replication(spark: SparkSession, stream: DataFrame, meta_loader, run: str) -> DataFrame:
