@@ -1,17 +1,21 @@
 """Time parsing and formatting that does not depend on the session time zone.
 
 Text times are parsed in an explicit zone by appending the zone id to the
-text, and instants are rendered in an explicit zone by shifting them so that
-their rendering in the session zone shows the wall clock of the wanted zone.
+text. Instants are rendered in an explicit zone through their wall clock in
+that zone, built as a zone-less timestamp from epoch arithmetic, so neither
+the session zone nor its daylight-saving gaps change the result.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def _col(c) -> Column:
@@ -34,28 +38,57 @@ def parse_time(text, fmt: str, zone: str = "UTC") -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" " + zone)), F.lit(fmt + " VV"))
 
 
-def in_zone(ts, zone: str = "UTC") -> Column:
-    """Shift an instant so that session-zone date functions see its wall clock in ``zone``.
+def _wall_micros(ts: Column, zone: str) -> Column:
+    """Microseconds of the wall clock of ``ts`` in ``zone``, counted as if it were UTC."""
+    shifted = ts if zone == "UTC" else F.from_utc_timestamp(ts, zone)
+    return F.unix_micros(shifted)
 
-    ``year(in_zone(ts, z))`` is the year of ``ts`` in ``z`` whatever the session zone is.
-    """
-    ts = _col(ts)
-    session = _session_zone()
-    if session == zone:
-        return ts
-    return F.to_utc_timestamp(F.from_utc_timestamp(ts, zone), session)
+
+def _wall_parts(ts: Column, zone: str) -> dict[str, Column]:
+    """Year, month, day, hour, minute, second and microsecond of the wall clock of ``ts`` in ``zone``."""
+    m = _wall_micros(ts, zone)
+    days = F.floor(m / MICROS_PER_DAY)
+    d = F.date_from_unix_date(days.cast("int"))
+    tod = m - days * MICROS_PER_DAY
+    return {
+        "yyyy": F.year(d), "MM": F.month(d), "dd": F.dayofmonth(d),
+        "HH": F.floor(tod / MICROS_PER_HOUR),
+        "mm": F.floor(tod / MICROS_PER_MINUTE) % 60,
+        "ss": F.floor(tod / 1_000_000) % 60,
+        "micros": tod % 1_000_000,
+    }
+
+
+_TOKENS = re.compile(r"yyyy|MM|dd|HH|mm|ss|SSSSSS|SSS|'[^']*'|.", re.S)
 
 
 def format_time(ts, fmt: str, zone: str = "UTC") -> Column:
-    return F.date_format(in_zone(ts, zone), fmt)
+    """Render an instant in ``zone`` with a pattern made of yyyy, MM, dd, HH, mm, ss, SSS,
+    SSSSSS, quoted text and literal characters.
+
+    Built from epoch arithmetic, so the session zone (and its daylight-saving
+    gaps) never shifts the text.
+    """
+    parts = _wall_parts(_col(ts), zone)
+    pieces = []
+    for tok in _TOKENS.findall(fmt):
+        if tok in ("yyyy", "MM", "dd", "HH", "mm", "ss"):
+            pieces.append(F.lpad(parts[tok].cast("string"), len(tok), "0"))
+        elif tok == "SSSSSS":
+            pieces.append(F.lpad(parts["micros"].cast("string"), 6, "0"))
+        elif tok == "SSS":
+            pieces.append(F.lpad(F.floor(parts["micros"] / 1000).cast("string"), 3, "0"))
+        elif tok.startswith("'"):
+            pieces.append(F.lit(tok[1:-1]))
+        else:
+            pieces.append(F.lit(tok))
+    return F.concat(*pieces)
 
 
 def local_date(ts, zone: str = "UTC") -> Column:
     """Calendar date of an instant in ``zone``."""
-    ts = _col(ts)
-    if zone == "UTC":
-        return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
-    return F.to_date(in_zone(ts, zone))
+    m = _wall_micros(_col(ts), zone)
+    return F.date_from_unix_date(F.floor(m / MICROS_PER_DAY).cast("int"))
 
 
 def hour_start(ts) -> Column:

@@ -105,3 +105,19 @@ def test_first_matching_pair_brute_force(spark):
                 exp = (max(earlier), (t2, s2))
                 break
         assert got.get(g) == exp, g
+
+
+def test_time_text_ignores_session_zone_gaps(spark):
+    from pyspark.sql import functions as F
+
+    from driftlog.functions.times import expand_compact_time, format_time, parse_time
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 02:xx on 2024-03-10 does not exist there
+    try:
+        df = spark.createDataFrame([("20240310021359",), ("20241301000000",), ("",)], "t string")
+        out = df.select(expand_compact_time("t").alias("e"),
+                        format_time(parse_time("t", "yyyyMMddHHmmss"), "HH").alias("h")).collect()
+        assert [tuple(r) for r in out] == [("2024-03-10 02:13:59", "02"), (None, None), (None, None)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
