@@ -26,7 +26,10 @@ def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def intersect(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.intersect(b)
+    """Distinct rows present in both. Both sides are de-duplicated (partial aggregation)
+    before the NULL-safe semi join, so a value held by many rows is shuffled once."""
+    da, db = a.distinct(), b.select(*a.columns).distinct()
+    return da.join(db, _null_safe(da, db, a.columns), "left_semi")
 
 
 def _null_safe(a: DataFrame, b: DataFrame, cols: list[str]):
