@@ -146,3 +146,28 @@ def rows_from_cells(cells: DataFrame) -> DataFrame:
     quoted = lambda name: F.regexp_replace(F.to_json(F.array(name)), r"^\[|\]$", "")
     members = F.transform("__c", lambda e: F.concat(quoted(e["column_name"]), F.lit(":"), e["value"]))
     return grouped.select(*ids, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("row"))
+
+
+def apply_changes(target: DataFrame, ops: DataFrame, key: str, database: str, table: str) -> DataFrame:
+    """Apply the change ops of ``database.table`` to a typed replica; same schema out.
+
+    ``ops`` are ``change_ops`` rows (column names lower-case). Existing rows
+    enter the fold as cells older than every event; absent columns keep their
+    values and explicit nulls clear them.
+    """
+    ids = ["database", "table_name", "key_value"]
+    ops = ops.where((F.col("database") == database.lower()) & (F.col("table_name") == table.lower()))
+    cols = list(target.columns)
+    start = F.struct(F.lit(-1).cast("int").alias("kafka_partition"), F.lit(-1).cast("long").alias("kafka_offset"))
+    as_map = F.try_variant_get(F.to_variant_object(F.struct(*[F.col(c).alias(c.lower()) for c in cols])),
+                               "$", "map<string,variant>")
+    base = (target.select(F.lit(database.lower()).alias("database"), F.lit(table.lower()).alias("table_name"),
+                          F.col(key).cast("string").alias("key_value"),
+                          F.explode(as_map).alias("column_name", "__v"))
+                  .select(*ids, "column_name", F.to_json("__v").alias("value"), start.alias("pos")))
+    state = live_cells(fold_ops(base.unionByName(ops.select(*base.columns))))
+    rows = state.groupBy("key_value").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("__m"))
+    typed = [F.try_variant_get(F.try_parse_json(F.element_at("__m", F.lit(c.lower()))), "$",
+                               target.schema[c].dataType.simpleString()).alias(c) for c in cols]
+    return rows.select(*typed)

@@ -104,3 +104,20 @@ def test_decode_keeps_exact_decimals_and_nulls(spark):
     assert out[2].action == "skip" and out[2].payload is None
     assert out[3].action == "skip" and out[3].bad and out[3].database is None
     assert out[4].action == "skip"
+
+
+def test_apply_changes_to_typed_replica(spark):
+    from driftlog.operators.changes import apply_changes, change_ops, decode_changes, resolve_keys
+
+    target = spark.createDataFrame([(1, "ann", 10.5), (2, "bo", 3.0)], "member_id long, name string, balance double")
+    # made-up change messages for the test
+    msgs = ['{"database":"crm","table":"member","type":"update","data":{"member_id":1,"name":null}}',
+            '{"database":"crm","table":"member","type":"delete","data":{"member_id":2}}',
+            '{"database":"crm","table":"member","type":"insert","data":{"member_id":3,"name":"cy","balance":1.25}}',
+            '{"database":"crm","table":"member","type":"update","data":{"member_id":3,"balance":2.5}}']
+    rows = [("t", 0, i, None, m) for i, m in enumerate(msgs)]
+    meta = spark.createDataFrame([("crm.member", "member_id", 1)], "database_table string, key_column string, enabled int")
+    ops = change_ops(resolve_keys(decode_changes(spark.createDataFrame(rows, TOPIC_RECORDS)), meta),
+                     ["kafka_partition", "kafka_offset"])
+    got = sorted(map(tuple, apply_changes(target, ops, "member_id", "crm", "member").collect()))
+    assert got == [(1, None, 10.5), (3, "cy", 2.5)]
