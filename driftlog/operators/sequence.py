@@ -22,30 +22,33 @@ def _slice_summaries(key_cols: list[str], value: str):
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
-        carried = None  # (key tuple, running min, slice min, slice max, best)
+        carried = None  # (key, running min, slice min, slice max, best) of the last run seen
         done = []
 
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key_cols].astype(object)
-            key_tuples = list(map(tuple, keys.itertuples(index=False, name=None)))
-            vals = pdf[value].to_numpy(dtype="float64")
-            # contiguous runs of equal keys (rows arrive sorted by key, then order)
-            starts = [0] + [i for i in range(1, len(key_tuples)) if key_tuples[i] != key_tuples[i - 1]]
-            ends = starts[1:] + [len(key_tuples)]
-            for s, e in zip(starts, ends):
-                k = key_tuples[s]
-                seg = vals[s:e]
-                if carried is not None and carried[0] == k:
-                    _, run_min, lo, hi, best = carried
-                else:
-                    if carried is not None:
-                        done.append(carried)
-                    run_min, lo, hi, best = np.inf, np.inf, -np.inf, 0.0
-                cm = np.minimum.accumulate(np.concatenate(([run_min], seg)))[1:]
-                best = max(best, float(np.max(seg - cm)))
-                carried = (k, float(cm[-1]), min(lo, float(seg.min())), max(hi, float(seg.max())), best)
+            keys = pd.Series(list(zip(*[pdf[c] for c in key_cols])), dtype=object)
+            vals = pdf[value].astype("float64")
+            run = keys.ne(keys.shift()).cumsum()
+            # a run continuing the previous batch starts from the carried running minimum
+            floor = pd.Series(np.inf, index=pdf.index)
+            if carried is not None and keys.iloc[0] == carried[0]:
+                floor[run == 1] = carried[1]
+            cm = np.minimum(vals.groupby(run).cummin(), floor)
+            per_run = pd.DataFrame({"run": run, "v": vals, "gain": vals - cm, "cm": cm}).groupby("run").agg(
+                lo=("v", "min"), hi=("v", "max"), best=("gain", "max"), last_min=("cm", "last"))
+            firsts = keys.groupby(run).first()
+            for r, row in per_run.iterrows():
+                k = firsts[r]
+                lo, hi, best = float(row.lo), float(row.hi), max(0.0, float(row.best))
+                if r == 1 and carried is not None and carried[0] == k:
+                    lo, hi, best = min(lo, carried[2]), max(hi, carried[3]), max(best, carried[4])
+                elif r == 1 and carried is not None:
+                    done.append(carried)
+                if carried is not None and r != 1:
+                    done.append(carried)
+                carried = (k, float(row.last_min), lo, hi, best)
         if carried is not None:
             done.append(carried)
         if done:

@@ -196,21 +196,28 @@ def resume_token_counts(spark: SparkSession, source_folder: str, run: str,
 
 
 def batch_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per micro-batch: its line count, token count and the count of each token."""
-    run = fresh_path(spark, "streams", "batch_token_counts")
+    """Per micro-batch of the log stream: its line count, token count and the count of each token."""
+    return run_batch_counts(spark, _log_stream(spark, folder), fresh_path(spark, "streams", "batch_token_counts"))
+
+
+def run_batch_counts(spark: SparkSession, stream: DataFrame, run: str) -> DataFrame:
+    """Each batch writes its token counts and its totals under its batch id; the result
+    joins them on the batch id (one totals row per batch)."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("value").isNotNull())
-        toks = lines.select(F.explode(tokens("value")).alias("token"))
-        per_token = toks.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+        per_token = lines.select(F.explode(tokens("value")).alias("token")).groupBy("token").agg(
+            F.count(F.lit(1)).alias("count"))
         totals = lines.agg(F.count(F.lit(1)).alias("batch_lines"),
                            F.coalesce(F.sum(F.size(tokens("value"))), F.lit(0)).cast("long").alias("batch_tokens"))
-        (per_token.crossJoin(totals).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}"))
+        per_token.write.mode("overwrite").parquet(f"{run}/tokens/batch_id={batch_id}")
+        totals.write.mode("overwrite").parquet(f"{run}/totals/batch_id={batch_id}")
 
-    run_to_end(_log_stream(spark, folder).writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out").select("batch_id", "token", "count", "batch_lines",
-                                                   "batch_tokens")
+    run_to_end(stream.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
+    per_token = spark.read.parquet(f"{run}/tokens")
+    totals = spark.read.parquet(f"{run}/totals")
+    return (per_token.join(broadcast_if_small(totals), "batch_id")
+            .select(F.col("batch_id").cast("long"), "token", "count", "batch_lines", "batch_tokens"))
 
 
 # Other streams ------------------------------------------------------------

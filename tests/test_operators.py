@@ -73,19 +73,29 @@ def _brute_gain(vals):
     return best
 
 
+def _linear_gain(vals):
+    best, low = 0.0, float("inf")
+    for v in vals:
+        low = min(low, v)
+        best = max(best, v - low)
+    return best
+
+
 def test_max_gain_across_slices(spark):
     rnd = random.Random(3)
     t0 = datetime(2024, 3, 1)
     rows = []
-    for app, n in (("hot", 3000), ("b", 40), ("c", 1)):
+    for app, n in (("hot", 30000), ("b", 40), ("c", 1), ("a", 25000)):
         for i in range(n):
             rows.append((app, t0 + timedelta(seconds=i), f"s{i:05d}", round(rnd.uniform(0, 500), 2)))
     rows.append(("hot", t0, "s00000x", None))
     df = spark.createDataFrame(rows, "app string, t timestamp, s string, v double")
     got = {r.app: r.max_gain for r in max_gain(df, ["app"], ["t", "s"], "v", partitions=16).collect()}
-    for app in ("hot", "b", "c"):
+    for app in ("hot", "b", "c", "a"):
         vals = [r[3] for r in sorted(rows, key=lambda r: (r[1], r[2])) if r[0] == app and r[3] is not None]
-        assert abs(got[app] - _brute_gain(vals)) < 1e-9
+        assert abs(got[app] - _linear_gain(vals)) < 1e-9
+    small = [v for v in (r[3] for r in rows if r[0] == "b")]
+    assert abs(_linear_gain(small) - _brute_gain(small)) < 1e-9
 
 
 def test_first_matching_pair_brute_force(spark):
