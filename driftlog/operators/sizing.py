@@ -19,3 +19,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """
     rows = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's parallelism)
+    before CPU-heavy per-row work such as JSON parsing.
+
+    Large inputs already scan as many tasks and are returned unchanged; a small
+    input that scans as one or two tasks would otherwise be parsed by one core.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

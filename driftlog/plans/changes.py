@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftlog.operators.changes import (DECODED_COLUMNS, change_ops, decode_changes, fold_ops,
                                         live_cells, resolve_keys, rows_from_cells)
+from driftlog.operators.sizing import spread_for_cpu
 from driftlog.session import table, work_path
 from driftlog.sources.rejects import write_rejects
 from driftlog.sources.tables import TOPIC_RECORDS
@@ -16,7 +17,8 @@ REPLICA_COLUMNS = ["database", "table_name", "key_value", "column_name", "value"
 
 
 def change_events(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "change_events", TOPIC_RECORDS)
+    """The topic records; parsing them is CPU-heavy, so they are spread over the cores first."""
+    return spread_for_cpu(table(spark, folder, "change_events", TOPIC_RECORDS))
 
 
 def change_key_meta(spark: SparkSession, folder: str) -> DataFrame:

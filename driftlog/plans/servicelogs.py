@@ -11,6 +11,7 @@ from driftlog.functions.logs import (has_level_word, insert_closing_quote, json_
                                      tokens)
 from driftlog.functions.times import hour_start, parse_time
 from driftlog.operators.upsert import upsert
+from driftlog.operators.sizing import spread_for_cpu
 from driftlog.session import table, work_path
 from driftlog.sources.tables import TOPIC_RECORDS
 from driftlog.sources.versioned import VersionedTable
@@ -20,7 +21,8 @@ PARSED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "hostname", "servi
 
 
 def service_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "service_logs", TOPIC_RECORDS)
+    """The topic records; parsing them is CPU-heavy, so they are spread over the cores first."""
+    return spread_for_cpu(table(spark, folder, "service_logs", TOPIC_RECORDS))
 
 
 def parse_service_logs(records: DataFrame, zone: str = "UTC", gate: bool = True) -> DataFrame:

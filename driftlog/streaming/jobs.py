@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftlog.functions.logs import tokens
-from driftlog.operators.sizing import broadcast_if_small
+from driftlog.operators.sizing import broadcast_if_small, spread_for_cpu
 from driftlog.plans.alerts import (KEYWORD_ALERT_COUNTS_SQL, SQL_GATED_PARSED, alert_counts,
                                    clean_keywords, line_protocol)
 from driftlog.plans.servicelogs import LOG_WORD_COUNT_SQL, PARSED_COLUMNS, parse_service_logs
@@ -114,12 +114,15 @@ def run_alerting(spark: SparkSession, stream: DataFrame, keywords: RefreshingLoo
     totals = AdditiveTotals(spark, f"{run}/totals", COUNT_KEYS, ["count"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_service_logs(batch)
-        counts = alert_counts(parsed, keywords.get(), size)
-        current = totals.add_batch(counts, batch_id)
-        touched = current.join(counts.select(*COUNT_KEYS),
-                               [current[k].eqNullSafe(counts[k]) for k in COUNT_KEYS], "left_semi")
-        line_protocol(touched).write.mode("overwrite").text(f"{run}/points/batch_id={batch_id}")
+        parsed = parse_service_logs(spread_for_cpu(batch))
+        counts = alert_counts(parsed, keywords.get(), size).persist()  # feeds the totals and the points
+        try:
+            current = totals.add_batch(counts, batch_id)
+            touched = current.join(counts.select(*COUNT_KEYS),
+                                   [current[k].eqNullSafe(counts[k]) for k in COUNT_KEYS], "left_semi")
+            line_protocol(touched).write.mode("overwrite").text(f"{run}/points/batch_id={batch_id}")
+        finally:
+            counts.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
     out = totals.current()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftlog.operators.changes import change_ops, decode_changes, fold_ops, live_cells, resolve_keys
+from driftlog.operators.sizing import spread_for_cpu
 from driftlog.plans.changes import ORDER, change_key_meta, write_bad_events
 from driftlog.session import fresh_path, table
 from driftlog.sources.tables import TOPIC_RECORDS
@@ -33,9 +34,12 @@ def decode_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_path(spark, "streams", "change_decode")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_changes(batch)
-        write_bad_events(decoded, f"{run}/rejects", "change_decode")
-        decoded.write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
+        decoded = decode_changes(batch).persist()
+        try:
+            write_bad_events(decoded, f"{run}/rejects/batch_id={batch_id}", "change_decode")
+            decoded.write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
+        finally:
+            decoded.unpersist()
 
     stream = table_stream(spark, folder, "change_events", TOPIC_RECORDS)
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
@@ -44,15 +48,22 @@ def decode_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_batch(replica: VersionedTable, batch: DataFrame, meta: DataFrame, batch_id: int,
                 rejects: str) -> DataFrame:
-    decoded = decode_changes(batch)
-    write_bad_events(decoded, f"{rejects}/batch_id={batch_id}", "change_replication")
-    ops = change_ops(resolve_keys(decoded, meta), ORDER)
-    previous = replica.read(batch_id) if batch_id > 0 else None
-    if previous is None and batch_id > 0:
-        previous = replica.read()
-    if previous is not None:
-        ops = previous.select(*ops.columns).unionByName(ops)
-    return replica.write(fold_ops(ops), batch_id + 1)
+    """Write the batch's bad events, then replica version batch_id + 1 = fold(version batch_id + batch).
+
+    The decoded batch feeds two sinks, so it is persisted for the batch and released after.
+    """
+    decoded = decode_changes(spread_for_cpu(batch)).persist()
+    try:
+        write_bad_events(decoded, f"{rejects}/batch_id={batch_id}", "change_replication")
+        ops = change_ops(resolve_keys(decoded, meta), ORDER)
+        previous = replica.read(batch_id) if batch_id > 0 else None
+        if previous is None and batch_id > 0:
+            previous = replica.read()
+        if previous is not None:
+            ops = previous.select(*ops.columns).unionByName(ops)
+        return replica.write(fold_ops(ops), batch_id + 1)
+    finally:
+        decoded.unpersist()
 
 
 def run_replication(spark: SparkSession, stream: DataFrame, meta_loader, run: str) -> DataFrame:
