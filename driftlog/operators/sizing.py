@@ -30,6 +30,4 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)

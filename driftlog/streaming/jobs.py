@@ -22,7 +22,7 @@ from driftlog.plans.servicelogs import LOG_WORD_COUNT_SQL, PARSED_COLUMNS, parse
 from driftlog.session import fresh_path, table
 from driftlog.sources.tables import ACCESS_LOG, TOPIC_RECORDS
 from driftlog.sources.versioned import VersionedTable
-from driftlog.streaming.sinks import AdditiveTotals, KeyedChangelog, run_to_end
+from driftlog.streaming.sinks import AdditiveTotals, KeyedChangelog, run_to_end, state_partitions
 from driftlog.streaming.sources import folder_stream, table_stream
 
 COUNT_KEYS = ["window_start", "hostname", "servicename", "logtype"]
@@ -58,14 +58,16 @@ def windowed_level_counts(parsed: DataFrame, size: str, slide: str | None, laten
 
 
 def run_level_counts(spark: SparkSession, stream: DataFrame, run: str, size: str,
-                     slide: str | None, lateness: str) -> DataFrame:
+                     slide: str | None, lateness: str, partitions: int | None = None) -> DataFrame:
     """Stateful windowed counts in update mode; every batch's updated rows go to a keyed
-    changelog, whose newest row per key is the count of that window."""
+    changelog, whose newest row per key is the count of that window. ``partitions`` sets
+    the state partitions of a new checkpoint."""
     counts = windowed_level_counts(parse_service_logs(stream), size, slide, lateness)
     log = KeyedChangelog(spark, f"{run}/counts", COUNT_KEYS)
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: log.write_batch(df, batch_id))
-    run_to_end(writer, f"{run}/checkpoint")
+    with state_partitions(spark, partitions):
+        run_to_end(writer, f"{run}/checkpoint")
     return log.current(COUNT_SCHEMA)
 
 
@@ -154,22 +156,27 @@ def token_stream_counts(stream: DataFrame) -> DataFrame:
 
 
 def run_running_counts(spark: SparkSession, stream: DataFrame, run: str,
-                       stop_after_batches: int | None = None) -> DataFrame:
+                       stop_after_batches: int | None = None, partitions: int | None = None,
+                       max_wait_seconds: float = 600.0) -> DataFrame:
     """Running count per token in complete mode; each batch's full result is a new version
     of the sink table (version = batch id + 1), so a replayed batch rewrites its own version.
 
-    With ``stop_after_batches`` the query is stopped once that many batches have
-    completed (the rest of the input stays for a restart from the checkpoint).
+    With ``stop_after_batches`` the query is stopped once that many batches with
+    input have completed, or after ``max_wait_seconds`` (the rest of the input
+    stays for a restart from the checkpoint).
     """
     sink = VersionedTable(spark, f"{run}/counts")
     writer = (token_stream_counts(stream).writeStream.outputMode("complete")
               .foreachBatch(lambda df, batch_id: sink.write(df, batch_id + 1)))
     if stop_after_batches is None:
-        run_to_end(writer, f"{run}/checkpoint")
+        with state_partitions(spark, partitions):
+            run_to_end(writer, f"{run}/checkpoint")
     else:
-        q = writer.option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="0 seconds").start()
+        with state_partitions(spark, partitions):
+            q = writer.option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="0 seconds").start()
+        deadline = time.monotonic() + max_wait_seconds
         try:
-            while True:
+            while q.isActive and time.monotonic() < deadline:
                 done = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
                 if len(done) >= stop_after_batches or q.exception() is not None:
                     break

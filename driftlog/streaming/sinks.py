@@ -7,6 +7,7 @@ earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,20 @@ from pyspark.sql import functions as F
 from driftlog.sources.versioned import VersionedTable
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries with ``n`` state partitions (fixed in the checkpoint at first start)."""
+    if not n:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def run_to_end(writer, checkpoint: str, available_now: bool = True):
     """Start a query that processes everything available, wait for it and return it."""
     w = writer.option("checkpointLocation", checkpoint)
