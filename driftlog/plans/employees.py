@@ -54,16 +54,20 @@ def run_hourly_etl(spark: SparkSession, lines: DataFrame, input_path: str, out:
 
     Each day/hour partition gets at most floor(input MiB / target_mb) + 1 files.
     """
-    parsed = parse_employee_lines(lines, zone=zone)
-    obs = Observation("employee_lines")
-    observed = parsed.observe(obs, F.count(F.lit(1)).alias("total"),
-                              F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
     files = compaction_files(input_megabytes(spark, input_path), target_mb)
-    accepted = observed.where(F.col("reject_reason").isNull()).select(*OUTPUT_SCHEMA.fieldNames())
-    write_partitioned(accepted, out, ["day", "hour"], files_per_partition=files)
-    counts = obs.get
-    write_rejects(parsed.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason"),
-                  rejects, "hourly_employee_etl")
+    obs = Observation("employee_lines")
+    # the parsed lines feed the table and the reject table: parse once per run
+    parsed = parse_employee_lines(lines, zone=zone).observe(
+        obs, F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).persist()
+    try:
+        accepted = parsed.where(F.col("reject_reason").isNull()).select(*OUTPUT_SCHEMA.fieldNames())
+        write_partitioned(accepted, out, ["day", "hour"], files_per_partition=files)
+        counts = obs.get
+        write_rejects(parsed.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason"),
+                      rejects, "hourly_employee_etl")
+    finally:
+        parsed.unpersist()
     return {"total": counts["total"], "rejected": counts["rejected"], "files": files}
 
 
