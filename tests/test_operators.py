@@ -39,12 +39,14 @@ def test_range_join_equals_naive(spark):
     probes = [rnd.randrange(0, 2**32) for _ in range(2000)] + [r[0] for r in ranges] + \
              [r[1] for r in ranges] + [r[1] - 1 for r in ranges] + [None]
     facts = spark.createDataFrame([(i, p) for i, p in enumerate(probes)], "id long, num long")
-    got = {r.id: (r.province, r.city, r.isp) for r in attach_range(facts, "num", rdf).collect()}
-    assert len(got) == len(probes)
-    for i, p in enumerate(probes):
-        hit = [r for r in ranges if p is not None and r[0] <= p < r[1]]
-        exp = (hit[0][2], hit[0][3], hit[0][4]) if hit else (None, None, None)
-        assert got[i] == exp
+    for limit in (10_000_000, 10):  # broadcast join, then the shuffle join beyond the limit
+        got = {r.id: (r.province, r.city, r.isp)
+               for r in attach_range(facts, "num", rdf, max_broadcast_rows=limit).collect()}
+        assert len(got) == len(probes)
+        for i, p in enumerate(probes):
+            hit = [r for r in ranges if p is not None and r[0] <= p < r[1]]
+            exp = (hit[0][2], hit[0][3], hit[0][4]) if hit else (None, None, None)
+            assert got[i] == exp
     assert range_overlaps(rdf).count() == 0
 
 
