@@ -1,10 +1,12 @@
 """Streaming change replication.
 
 Each micro-batch is decoded, its bad events go to a reject table, and the
-replica state (live cells plus delete tombstones) is re-folded with the
-batch: version n+1 of the replica is fold(version n + batch n). Replaying a batch rewrites the same version, so a
-restart after a failure neither loses nor double-applies events; a failed
-write fails the batch (and the query) instead of being skipped.
+batch's change ops are folded (live cells plus delete tombstones) and kept
+under the batch id. The replica is the fold of all batch folds: the fold is
+associative, commutative and idempotent, so batches may be folded in any
+order, a replayed batch overwrites its own rows, and nothing is lost or
+applied twice across restarts. A failed write fails the batch (and the
+query) instead of being skipped.
 """
 
 from __future__ import annotations
@@ -18,8 +20,7 @@ from driftlog.operators.sizing import spread_for_cpu
 from driftlog.plans.changes import ORDER, change_key_meta, write_bad_events
 from driftlog.session import fresh_path, table
 from driftlog.sources.tables import TOPIC_RECORDS
-from driftlog.sources.versioned import VersionedTable
-from driftlog.streaming.sinks import run_to_end
+from driftlog.streaming.sinks import FoldedDeltas, run_to_end
 from driftlog.streaming.sources import table_stream
 
 CELL_SCHEMA = T.StructType([
@@ -46,34 +47,28 @@ def decode_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
-def apply_batch(replica: VersionedTable, batch: DataFrame, meta: DataFrame, batch_id: int,
-                rejects: str) -> DataFrame:
-    """Write the batch's bad events, then replica version batch_id + 1 = fold(version batch_id + batch).
+def apply_batch(replica: FoldedDeltas, batch: DataFrame, meta: DataFrame, batch_id: int,
+                rejects: str) -> None:
+    """Write the batch's bad events, then the batch's folded change ops under its batch id.
 
     The decoded batch feeds two sinks, so it is persisted for the batch and released after.
     """
     decoded = decode_changes(spread_for_cpu(batch)).persist()
     try:
         write_bad_events(decoded, f"{rejects}/batch_id={batch_id}", "change_replication")
-        ops = change_ops(resolve_keys(decoded, meta), ORDER)
-        previous = replica.read(batch_id) if batch_id > 0 else None
-        if previous is None and batch_id > 0:
-            previous = replica.read()
-        if previous is not None:
-            ops = previous.select(*ops.columns).unionByName(ops)
-        return replica.write(fold_ops(ops), batch_id + 1)
+        replica.write_batch(change_ops(resolve_keys(decoded, meta), ORDER), fold_ops, batch_id)
     finally:
         decoded.unpersist()
 
 
 def run_replication(spark: SparkSession, stream: DataFrame, meta_loader, run: str) -> DataFrame:
-    replica = VersionedTable(spark, f"{run}/replica")
+    replica = FoldedDeltas(spark, f"{run}/replica")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(replica, batch, meta_loader(), batch_id, f"{run}/rejects")
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    out = replica.read()
+    out = replica.read(fold_ops)
     return live_cells(out) if out is not None else spark.createDataFrame([], CELL_SCHEMA)
 
 

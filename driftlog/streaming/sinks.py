@@ -93,3 +93,28 @@ class AdditiveTotals:
 
     def current(self) -> DataFrame | None:
         return self.table.read()
+
+
+class FoldedDeltas:
+    """State kept as one folded delta per micro-batch; the current state folds all deltas.
+
+    For a merge that is associative, commutative and idempotent (the change
+    fold is: newest write per column, newest delete per key), each batch only
+    writes its own folded rows under its batch id (a replay overwrites them),
+    and a reader folds the deltas with one partial aggregation. A batch's
+    write cost follows the batch, not the size of the state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def write_batch(self, rows: DataFrame, fold, batch_id: int) -> None:
+        fold(rows).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+
+    def read(self, fold) -> DataFrame | None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not path.getFileSystem(conf).exists(path):
+            return None
+        return fold(self.spark.read.parquet(self.root).drop("batch_id"))

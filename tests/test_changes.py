@@ -88,7 +88,7 @@ def test_replication_over_batches_with_restart(spark, odd):
     assert first is not None
     again = run_replication(spark, folder_stream(spark, src, TOPIC_RECORDS, 1), meta, run)  # restart
     assert _as_map(again) == model(spark, odd)
-    assert len([d for d in os.listdir(f"{run}/replica") if d.startswith("v=")]) >= 3
+    assert len([d for d in os.listdir(f"{run}/replica") if d.startswith("batch_id=")]) >= 3
 
 
 def test_decode_keeps_exact_decimals_and_nulls(spark):
