@@ -60,7 +60,8 @@ SQL_IP_NUMBER = """CASE WHEN regexp_full_match({ip}, '[0-9]+\\.[0-9]+\\.[0-9]+\\
     + TRY_CAST(string_split({ip}, '.')[4] AS BIGINT) END"""
 
 SQL_CLEAN_ACCESS = """SELECT a.*, TRY_CAST(a.flow AS BIGINT) AS traffic,
-  year(timezone('UTC', t)) AS year, month(timezone('UTC', t)) AS month, day(timezone('UTC', t)) AS day
+  CAST(year(timezone('UTC', t)) AS INTEGER) AS year, CAST(month(timezone('UTC', t)) AS INTEGER) AS month,
+  CAST(day(timezone('UTC', t)) AS INTEGER) AS day
 FROM (SELECT *, try_strptime(trim(regexp_replace(trim(time, ' '), '^\\[|\\]$', '', 'g'), ' '), '%m/%d/%Y %H:%M:%S %z') AS t
       FROM access_log) a
 WHERE regexp_full_match(a.flow, '[0-9]+') AND TRY_CAST(a.flow AS BIGINT) IS NOT NULL AND a.t IS NOT NULL"""
