@@ -61,12 +61,12 @@ def run_level_counts(spark: SparkSession, stream: DataFrame, run: str, size: str
                      slide: str | None, lateness: str, partitions: int | None = None) -> DataFrame:
     """Stateful windowed counts in update mode; every batch's updated rows go to a keyed
     changelog, whose newest row per key is the count of that window. ``partitions`` sets
-    the state partitions of a new checkpoint."""
+    the state partitions of a new checkpoint (default: the cluster's parallelism)."""
     counts = windowed_level_counts(parse_service_logs(stream), size, slide, lateness)
     log = KeyedChangelog(spark, f"{run}/counts", COUNT_KEYS)
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: log.write_batch(df, batch_id))
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions or spark.sparkContext.defaultParallelism):
         run_to_end(writer, f"{run}/checkpoint")
     return log.current(COUNT_SCHEMA)
 
@@ -161,11 +161,13 @@ def run_running_counts(spark: SparkSession, stream: DataFrame, run: str,
     """Running count per token in complete mode; each batch's full result is a new version
     of the sink table (version = batch id + 1), so a replayed batch rewrites its own version.
 
-    With ``stop_after_batches`` the query is stopped once that many batches with
+    ``partitions`` sets the state partitions of a new checkpoint (default: the
+    cluster's parallelism). With ``stop_after_batches`` the query is stopped once that many batches with
     input have completed, or after ``max_wait_seconds`` (the rest of the input
     stays for a restart from the checkpoint).
     """
     sink = VersionedTable(spark, f"{run}/counts")
+    partitions = partitions or spark.sparkContext.defaultParallelism
     writer = (token_stream_counts(stream).writeStream.outputMode("complete")
               .foreachBatch(lambda df, batch_id: sink.write(df, batch_id + 1)))
     if stop_after_batches is None:
