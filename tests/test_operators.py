@@ -48,6 +48,8 @@ def test_range_join_equals_naive(spark):
             exp = (hit[0][2], hit[0][3], hit[0][4]) if hit else (None, None, None)
             assert got[i] == exp
     assert range_overlaps(rdf).count() == 0
+    bad = rdf.unionByName(spark.createDataFrame([(ranges[3][0] + 1, ranges[3][0] + 2, "x", "x", "x")], rdf.schema))
+    assert range_overlaps(bad).count() == 1
 
 
 def test_replicate_rows_spreads_large_counts(spark):
