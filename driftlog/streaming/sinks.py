@@ -102,19 +102,55 @@ class FoldedDeltas:
     fold is: newest write per column, newest delete per key), each batch only
     writes its own folded rows under its batch id (a replay overwrites them),
     and a reader folds the deltas with one partial aggregation. A batch's
-    write cost follows the batch, not the size of the state.
+    write cost follows the batch, not the size of the state. ``compact``
+    folds all deltas up to a batch into a base, after which readers fold the
+    newest base with the later deltas only (older files are left in place).
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self.deltas, self.bases = f"{root}/deltas", f"{root}/bases"
 
     def write_batch(self, rows: DataFrame, fold, batch_id: int) -> None:
-        fold(rows).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        fold(rows).write.mode("overwrite").parquet(f"{self.deltas}/batch_id={batch_id}")
 
-    def read(self, fold) -> DataFrame | None:
+    def _children(self, path: str, prefix: str) -> list[int]:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not path.getFileSystem(conf).exists(path):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+        return sorted(out)
+
+    def _parts(self) -> tuple[int | None, list[int]]:
+        bases = self._children(self.bases, "upto=")
+        base = bases[-1] if bases else None
+        deltas = [b for b in self._children(self.deltas, "batch_id=") if base is None or b > base]
+        return base, deltas
+
+    def read(self, fold) -> DataFrame | None:
+        base, deltas = self._parts()
+        frames = [self.spark.read.parquet(f"{self.deltas}/batch_id={b}") for b in deltas]
+        if base is not None:
+            frames.insert(0, self.spark.read.parquet(f"{self.bases}/upto={base}"))
+        if not frames:
             return None
-        return fold(self.spark.read.parquet(self.root).drop("batch_id"))
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        return fold(rows)
+
+    def compact(self, fold) -> int | None:
+        """Fold the newest base and all deltas into a new base; returns its batch id."""
+        base, deltas = self._parts()
+        if not deltas:
+            return base
+        upto = deltas[-1]
+        self.read(fold).write.mode("overwrite").parquet(f"{self.bases}/upto={upto}")
+        return upto

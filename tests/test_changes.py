@@ -88,7 +88,7 @@ def test_replication_over_batches_with_restart(spark, odd):
     assert first is not None
     again = run_replication(spark, folder_stream(spark, src, TOPIC_RECORDS, 1), meta, run)  # restart
     assert _as_map(again) == model(spark, odd)
-    assert len([d for d in os.listdir(f"{run}/replica") if d.startswith("batch_id=")]) >= 3
+    assert len([d for d in os.listdir(f"{run}/replica/deltas") if d.startswith("batch_id=")]) >= 3
 
 
 def test_decode_keeps_exact_decimals_and_nulls(spark):
@@ -121,3 +121,20 @@ def test_apply_changes_to_typed_replica(spark):
                      ["kafka_partition", "kafka_offset"])
     got = sorted(map(tuple, apply_changes(target, ops, "member_id", "crm", "member").collect()))
     assert got == [(1, None, 10.5), (3, "cy", 2.5)]
+
+
+def test_folded_deltas_compaction(spark, tmp_path):
+    from driftlog.operators.changes import fold_ops
+    from driftlog.streaming.sinks import FoldedDeltas
+
+    schema = ("database string, table_name string, key_value string, column_name string, value string, "
+              "pos struct<kafka_partition:int,kafka_offset:bigint>")
+    d = FoldedDeltas(spark, str(tmp_path / "state"))
+    d.write_batch(spark.createDataFrame([("db", "t", "1", "a", "1", (0, 1)), ("db", "t", "2", "a", "5", (0, 2))], schema), fold_ops, 0)
+    d.write_batch(spark.createDataFrame([("db", "t", "1", None, None, (0, 3))], schema), fold_ops, 1)
+    assert d.compact(fold_ops) == 1
+    d.write_batch(spark.createDataFrame([("db", "t", "1", "b", "7", (0, 4))], schema), fold_ops, 2)
+    d.write_batch(spark.createDataFrame([("db", "t", "1", "b", "7", (0, 4))], schema), fold_ops, 2)  # replay
+    live = sorted((r.key_value, r.column_name, r.value)
+                  for r in d.read(fold_ops).collect() if r.column_name is not None)
+    assert live == [("1", "b", "7"), ("2", "a", "5")]
