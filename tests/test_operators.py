@@ -135,3 +135,12 @@ def test_time_text_ignores_session_zone_gaps(spark):
         assert [tuple(r) for r in out] == [("2024-03-10 02:13:59", "02"), (None, None), (None, None)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_bucket_row_count_matches_explode(spark):
+    from driftlog.operators.geo import bucket_ranges, bucket_row_count
+
+    r = spark.createDataFrame([(0, 1), (65535, 65537), (10, 5), (None, 3), (2**32 - 1, 2**32), (0, 2**20)],
+                              "ip_start long, ip_end long").selectExpr("*", "'p' AS province", "'c' AS city",
+                                                                       "'i' AS isp")
+    assert bucket_row_count(r) == bucket_ranges(r).count() == 1 + 2 + 1 + 16
