@@ -12,7 +12,6 @@ query) instead of being skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftlog.operators.changes import change_ops, decode_changes, fold_ops, live_cells, resolve_keys

@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import functions as F
 
-from driftlog.functions.times import local_date
 from driftlog.plans import adlog, web
 from driftlog.plans.common import access_log, clean_access
 from tests.oracle import duckdb_rows

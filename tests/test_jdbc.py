@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from driftlog.sources.jdbc import jdbc_upsert, merge_statement
 from driftlog.sources.sinks import read_jdbc, write_jdbc

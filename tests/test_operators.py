@@ -3,7 +3,6 @@
 import random
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from driftlog.functions.ip import ip_number, ip_text
 from driftlog.operators.geo import attach_range, range_overlaps
@@ -122,7 +121,6 @@ def test_first_matching_pair_brute_force(spark):
 
 
 def test_time_text_ignores_session_zone_gaps(spark):
-    from pyspark.sql import functions as F
 
     from driftlog.functions.times import expand_compact_time, format_time, parse_time
 

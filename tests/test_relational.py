@@ -1,7 +1,6 @@
 """General operators on small rows built here."""
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from driftlog.functions.misc import map_array, shift_time
 from driftlog.operators import relational as R
