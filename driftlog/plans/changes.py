@@ -66,3 +66,33 @@ def write_bad_events(decoded: DataFrame, path: str, job: str) -> None:
 
 def rejects_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "rejects", name)
+
+
+# DuckDB statement for the key resolution: events that are one JSON object with
+# database, table, type and an object data; maxwell and other types skipped.
+CHANGE_KEY_RESOLVE_SQL = r"""WITH e AS (
+  SELECT kafka_partition, kafka_offset,
+    CASE WHEN json_valid(value) AND regexp_matches(value, '^\s*\{') AND regexp_matches(value, '\}\s*$')
+         THEN value END AS doc
+  FROM change_events),
+d AS (
+  SELECT kafka_partition, kafka_offset,
+    lower(json_extract_string(doc, '$.database')) AS database,
+    lower(json_extract_string(doc, '$.table')) AS table_name,
+    lower(json_extract_string(doc, '$.type')) AS event_type,
+    json_extract(doc, '$.data') AS data
+  FROM e WHERE doc IS NOT NULL),
+a AS (
+  SELECT *, CASE WHEN event_type IN ('insert', 'update', 'bootstrap-insert') THEN 'upsert'
+                 WHEN event_type = 'delete' THEN 'delete' END AS action
+  FROM d
+  WHERE database IS NOT NULL AND table_name IS NOT NULL AND event_type IS NOT NULL
+    AND json_type(data) = 'OBJECT' AND database <> 'maxwell'),
+m AS (
+  SELECT lower(database_table) AS database_table, min(lower(key_column)) AS key_column
+  FROM change_key_meta WHERE enabled = 1 GROUP BY 1)
+SELECT a.kafka_partition, a.kafka_offset, a.database, a.table_name, a.action, m.key_column,
+  json_extract_string(a.data, '$."' || list_filter(json_keys(a.data), lambda k: lower(k) = m.key_column)[1] || '"')
+    AS key_value
+FROM a LEFT JOIN m ON m.database_table = a.database || '.' || a.table_name
+WHERE a.action IS NOT NULL"""
