@@ -90,6 +90,12 @@ def host_service_lists(parsed: DataFrame) -> DataFrame:
                  .select("hostname", F.coalesce("services", empty).alias("services"), "levels"))
 
 
+def host_service_counts_of(parsed: DataFrame) -> DataFrame:
+    """Per (host, service): its record count. The bounded form of the per-host service list."""
+    return (parsed.where(F.col("hostname").isNotNull() & F.col("servicename").isNotNull())
+                  .groupBy("hostname", "servicename").agg(F.count(F.lit(1)).alias("records")))
+
+
 def search_logs(parsed: DataFrame, hosts: list[str], words: list[str], after: str,
                 zone: str = "UTC") -> DataFrame:
     """Records from a listed host, holding a listed word as a token, after a time bound."""
@@ -126,6 +132,11 @@ def host_services(spark: SparkSession, folder: str) -> DataFrame:
     return host_service_lists(parse_service_logs(service_logs(spark, folder), gate=False))
 
 
+def host_service_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per host and service over the valid JSON log records."""
+    return host_service_counts_of(parse_service_logs(service_logs(spark, folder), gate=False))
+
+
 def log_word_count(spark: SparkSession, folder: str, scale: int = 1) -> DataFrame:
     """Case-sensitive counts of space-separated words in the log messages."""
     return word_counts(service_logs(spark, folder), scale=scale)
@@ -184,6 +195,10 @@ SELECT hostname, coalesce(list_sort(list(servicename) FILTER (WHERE servicename
   string_agg(DISTINCT logtype, ',' ORDER BY logtype) AS levels
 FROM p WHERE hostname IS NOT NULL GROUP BY hostname"""
 
+HOST_SERVICE_COUNTS_SQL = f"""WITH p AS ({_SQL_PARSED})
+SELECT hostname, servicename, count(*) AS records FROM p
+WHERE hostname IS NOT NULL AND servicename IS NOT NULL GROUP BY ALL"""
+
 LOG_WORD_COUNT_SQL = """WITH t AS (SELECT unnest(string_split(value, ' ')) AS word FROM service_logs WHERE value IS NOT NULL)
 SELECT word, count(*) AS count FROM t WHERE word <> '' GROUP BY word"""
 
