@@ -1,6 +1,7 @@
 """General operators on small rows built here."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from driftlog.functions.misc import map_array, shift_time
 from driftlog.operators import relational as R
@@ -63,3 +64,23 @@ def test_vectorised_udfs(spark):
             yield pd.DataFrame({"id": pdf["id"] + 1})
 
     assert sorted(r.id for r in map_batches(df, plus_one, "id long").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_topn_helpers_and_readers(spark, tmp_path):
+    from driftlog.operators.topn import best_row_per_key, secondary_sort, top_k, top_n_per_group
+    from driftlog.sources.readers import read_csv, read_json
+
+    df = spark.createDataFrame([("s1", "u1", 5), ("s1", "u2", 5), ("s1", "u3", 1), ("s2", "u9", 2)],
+                               "site string, url string, n int")
+    top = top_n_per_group(df, ["site"], [F.col("n").desc(), F.col("url").asc()], 2, "pos")
+    assert sorted((r.site, r.url, r.pos) for r in top.collect()) == [("s1", "u1", 1), ("s1", "u2", 2), ("s2", "u9", 1)]
+    assert sorted(r.url for r in best_row_per_key(df, ["site"], [F.col("n").asc()]).collect()) == ["u3", "u9"]
+    assert [r.url for r in top_k(df, [F.col("n").desc(), F.col("url").desc()], 2).collect()] == ["u2", "u1"]
+    parts = secondary_sort(df, ["site"], [F.col("n").desc()], 2).rdd.glom().collect()
+    for part in parts:
+        keys = [(r.site, -r.n) for r in part]
+        assert keys == sorted(keys)
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n2,y\n")
+    assert read_csv(spark, str(tmp_path / "a.csv"), infer=True).schema["id"].dataType.simpleString() == "int"
+    (tmp_path / "a.json").write_text('{"a": 1}\n{"a": 2, "b": "x"}\n')
+    assert read_json(spark, str(tmp_path / "a.json")).count() == 2
