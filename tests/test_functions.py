@@ -74,3 +74,16 @@ def test_hourly_etl_counts_and_partition_reruns(spark, tmp_path):
     rows = sorted((r.id, r.salary, r.day, r.hour) for r in spark.read.parquet(out).collect())
     assert rows == [(1, 100.5, 20240301, 10), (2, 0.0, 20240301, 10), (5, 0.0, 20240301, 9), (6, 7.0, 20240301, 11)]
     assert compaction_files(0.5) == 1 and compaction_files(300) == 3
+
+
+def test_access_time_and_flow_edge_rows(spark):
+    from driftlog.functions.text import keep_numeric
+    from driftlog.functions.times import access_time, date_parts
+
+    rows = [("[03/01/2024 07:30:00 +0800]", "123"), (" [03/01/2024 00:30:00 -0500] ", "0012"),
+            ("[2024-03-02 01:02:01]", "1a"), (None, "-5"), ("[03/31/2024 23:59:59 +0000]", "1.5"), ("x", None)]
+    df = spark.createDataFrame(rows, "time string, flow string").select(
+        access_time("time").alias("ts"), keep_numeric("flow").alias("n"))
+    out = df.select(*[c.alias(k) for k, c in date_parts("ts").items()], "n").collect()
+    assert [tuple(r) for r in out] == [(2024, 2, 29, 123), (2024, 3, 1, 12), (None, None, None, None),
+                                       (None, None, None, None), (2024, 3, 31, None), (None, None, None, None)]
