@@ -87,3 +87,16 @@ def test_access_time_and_flow_edge_rows(spark):
     out = df.select(*[c.alias(k) for k, c in date_parts("ts").items()], "n").collect()
     assert [tuple(r) for r in out] == [(2024, 2, 29, 123), (2024, 3, 1, 12), (None, None, None, None),
                                        (None, None, None, None), (2024, 3, 31, None), (None, None, None, None)]
+
+
+def test_log_record_helpers(spark):
+    from driftlog.functions.logs import has_level_word, insert_closing_quote, json_object, tokens
+
+    # made-up log lines for the test
+    rows = [('{"h":"a","loginfo":"x}', ), ('{"a":1} tail',), ("plain INFO text",), ("  {\"a\": 2}  ",), (None,)]
+    df = spark.createDataFrame(rows, "v string")
+    out = df.select(insert_closing_quote("v").alias("q"), json_object("v").isNotNull().alias("ok"),
+                    has_level_word("v").alias("lvl"), tokens(F.lit("a  b c ")).alias("t")).collect()
+    assert out[0].q == '{"h":"a","loginfo":"x"}' and not out[0].ok
+    assert not out[1].ok and out[3].ok and out[2].q is None and out[2].lvl
+    assert out[0].t == ["a", "b", "c"]
