@@ -142,3 +142,14 @@ def test_bucket_row_count_matches_explode(spark):
                               "ip_start long, ip_end long").selectExpr("*", "'p' AS province", "'c' AS city",
                                                                        "'i' AS isp")
     assert bucket_row_count(r) == bucket_ranges(r).count() == 1 + 2 + 1 + 16
+
+
+def test_spread_for_cpu(spark):
+    from driftlog.operators.sizing import broadcast_if_small, spread_for_cpu
+
+    one = spark.range(100).coalesce(1)
+    spread = spread_for_cpu(one, 4)
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 100
+    many = spark.range(0, 100, 1, 8)
+    assert spread_for_cpu(many, 4) is many
+    assert broadcast_if_small(many, max_rows=10) is many
