@@ -33,6 +33,8 @@ from driftlog.session import table
 
 ORDERS = 3
 WORDS = 8
+#: Document ids that a join may send to every task: 16 MB.
+BROADCAST_IDS = 1_000_000
 _PARITY = "struct<" + ", ".join(f"w{k}: bigint" for k in range(WORDS)) + ">"
 _SLICES = 64
 
@@ -112,10 +114,10 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
     member = stored(described.select("doc_id", "n", "key").join(classes, ["n", "key"], "left")
                     .select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")), "shingle_classes")
     posts = (described.where("n > 0").join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-             .dropDuplicates(["doc_id"]).select("doc_id", F.explode("tokens").alias("token")))
+             .select("doc_id", F.explode("tokens").alias("token")))
     pivots = posts.groupBy("token").agg(F.min("doc_id").alias("b"), F.count("*").alias("m")).where("m > 1").drop("m")
     posts = stored(posts.join(pivots, "token"), "shared_tokens")
-    side = lambda x: described.dropDuplicates(["doc_id"]).select(
+    side = lambda x: described.select(
         F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"), F.col("parity").alias(f"p{x}"))
 
     pairs = (posts.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
@@ -162,15 +164,17 @@ def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int, levels:
         return pa.array(found, pa.bool_())
 
     pairs = stored(pairs, "candidates")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate_ids")
+    if needed.count() <= BROADCAST_IDS:  # spares the other texts a shuffle
+        needed = F.broadcast(needed)
     orders = ", ".join(f"o{k}: binary" for k in range(1, ORDERS))
-    found = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    found = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
                    .mapInArrow(sets, f"doc_id long, orders struct<{orders}>, shingles binary"), "candidate_sets")
     side = lambda id_, value: found.select(F.col("doc_id").alias(id_), F.col(value).alias(f"{value}_{id_}"))
     kept = (pairs.join(side("a", "orders"), "a").join(side("b", "orders"), "b")
             .where(meet("orders_a", "orders_b")).select("a", "b"))
     return (kept.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-            .where(similar("shingles_a", "shingles_b")).select("a", "b"))
+            .where(similar("shingles_a", "shingles_b")).select("a", "b").distinct())
 
 
 def _shared(x: pa.BinaryScalar, y: pa.BinaryScalar, kind: type) -> int:
