@@ -7,8 +7,8 @@ all tokens.  Projected gradient steps start from a rate of 1 for every document.
 number per domain from the whole table, so the driver never holds anything by document; errors are
 weighed by the domain's current tokens, which makes a step length of 1 safe for any table.
 
-A null, empty or unlabelled text gets the domains' shares in the labelled table.  A document without
-words has rate 1.  Domains without labelled rows can't be told apart and are left out, and the others'
+A text counts as having or lacking each telling word, so a null or empty text is one that lacks them all.  A
+document without words has rate 1.  Domains without labelled rows can't be told apart and are left out, and the others'
 targets scaled up; if no row is labelled, all rates are 1.
 """
 
@@ -29,8 +29,10 @@ def _words(text: str) -> Column:
     return F.split(F.translate(text, "\t\n\x0b\x0c\r", "     "), " ")
 
 
-def learn_words(docs: DataFrame, labelled: DataFrame, domains: list[str], *, features: int, sample: int) -> tuple[DataFrame, dict[str, float]]:
-    """The words that tell domains apart best with their log odds in each, and the domains' shares of the labelled rows.
+def learn_words(docs: DataFrame, labelled: DataFrame, domains: list[str], *, features: int,
+                sample: int) -> tuple[DataFrame, dict[str, float]]:
+    """The words that tell domains apart best, with what each adds to a domain's log odds, and the log odds of a text
+    that has none of them, for every domain with labelled rows.
 
     At most ``sample`` labelled rows (with the smallest hash of their id) are used.
     """
@@ -44,21 +46,28 @@ def learn_words(docs: DataFrame, labelled: DataFrame, domains: list[str], *, fea
     overall = (functools.reduce(operator.add, [F.col(f"n{k}") for k in range(len(domains))]) + 0.5) / (total + 1.0)
     odds = [F.log(rate(k) / overall) for k in range(len(domains))]
     told = functools.reduce(operator.add, [rate(k) * sizes.get(d, 0) / max(total, 1) * odds[k] for k, d in enumerate(domains)])
-    top = F.greatest(*[F.col(f"o{k}") for k in range(len(domains))], F.lit(0.0))
-    words = (counted.groupBy("word").agg(*seen).select("word", told.alias("told"), *[o.alias(f"o{k}") for k, o in enumerate(odds)])
-             .where(top >= 1)  # weak signs of common words would add up in long texts
+    lacks = [F.log((1 - rate(k)) / (1 - overall)) for k in range(len(domains))]
+    top = F.greatest(*[F.abs(F.col(f"o{k}")) for k in range(len(domains))], F.lit(0.0))
+    words = (counted.groupBy("word").agg(*seen)
+             .select("word", told.alias("told"), *[o.alias(f"o{k}") for k, o in enumerate(odds)],
+                     *[x.alias(f"a{k}") for k, x in enumerate(lacks)])
+             # Weak signs of common words, and chance signs of rare ones, would add up in long texts.
+             .where((top >= 1) & (2 * total * F.col("told") >= 20))
              .orderBy(F.desc("told"), "word").limit(features).drop("told"))
-    return stored(words, "domain_words"), {d: sizes.get(d, 0) / max(total, 1) for d in domains}
+    words = stored(words, "domain_words")
+    none = words.agg(*[F.coalesce(F.sum(f"a{k}"), F.lit(0.0)) for k in range(len(domains))]).first()
+    known = {d: math.log(sizes[d] / total) + none[k] for k, d in enumerate(domains) if sizes.get(d)}
+    return words.select("word", *[(F.col(f"o{k}") - F.col(f"a{k}")).alias(f"o{k}") for k in range(len(domains))]), known
 
 
-def domain_shares(docs: DataFrame, words: DataFrame, shares: dict[str, float]) -> DataFrame:
+def domain_shares(docs: DataFrame, words: DataFrame, odds: dict[str, float]) -> DataFrame:
     """doc_id, n_words and the probability of each domain (p0, p1, ...) for every document."""
-    domains = range(len(shares))
+    domains = range(len(odds))
     tokens = docs.select("doc_id", F.explode_outer(_words("text")).alias("word"))
     found = (tokens.join(F.broadcast(words), "word", "left").groupBy("doc_id")
              .agg(F.count(F.when(F.col("word") != "", 1)).alias("n_words"),
                   *[F.coalesce(F.sum(f"o{k}"), F.lit(0.0)).alias(f"s{k}") for k in domains]))
-    score = [F.col(f"s{k}") + math.log(max(share, 1e-12)) for k, share in enumerate(shares.values())]
+    score = [F.col(f"s{k}") + base for k, base in enumerate(odds.values())]
     top = F.greatest(*score) if len(score) > 1 else score[0]
     scored = found.select("doc_id", "n_words", *[F.exp(x - top).alias(f"e{k}") for k, x in enumerate(score)])
     total = functools.reduce(operator.add, [F.col(f"e{k}") for k in domains])
@@ -91,8 +100,7 @@ def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     ``docs`` has doc_id and text, ``labelled`` doc_id and domain, ``targets`` the wanted share of all words by domain.
     """
     names = sorted(targets)
-    words, shares = learn_words(docs, labelled, names, features=features, sample=sample)
-    known = {d: s for d, s in shares.items() if s > 0}
+    words, known = learn_words(docs, labelled, names, features=features, sample=sample)
     if not known:
         return docs.select("doc_id", F.size(F.filter(_words("text"), lambda w: w != "")).cast("long").alias("n_words"),
                            F.lit(None).cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))

@@ -1,11 +1,11 @@
-"""Quality rules judged by an isolation forest.
+"""Quality rules judged by isolation forests.
 
-Rule statistics of each text (length, symbols, repeated lines and words, capitals, ...) are
-points; documents that few random splits set apart from the rest are anomalous.  How short an
-average path may be is calibrated on labelled documents.
+Rule statistics of each text are points; documents that few random splits set apart from the rest are
+anomalous.  Symbols, repetition and word shape have a forest each, because being rare is a fault in one
+and harmless in another: how short an average path may be is calibrated on labelled documents for each.
 
 Null and empty texts have zeros in all statistics and fail the length rule.  A missing or
-one-sided label table leaves the forest without a threshold, so only the fixed rules decide.
+one-sided label table leaves the forests without thresholds, so only the fixed rules decide.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from driftlog.session import table
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks",
               "n_bytes")
+#: Columns of ``_points`` that each forest splits.
+FORESTS = {"symbols": [1], "repeats": [2, 3], "shape": [0, 4, 5]}
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
 _MARK = np.isin(np.arange(256), np.frombuffer(b"!?.,;:", np.uint8))
@@ -121,31 +123,34 @@ def mean_paths(forest: list[tuple[np.ndarray, ...]], points: np.ndarray) -> np.n
     return total / max(len(forest), 1)
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, *, sample: int = 20_000, trees: int = 100,
-                     tree_size: int = 256, most_good_lost: float = 0.005) -> DataFrame:
-    """Rule statistics, mean isolation path and verdict of every document.
+def quality_verdicts(docs: DataFrame, labels: DataFrame, *, sample: int = 20_000, trees: int = 50,
+                     tree_size: int = 256, most_good_lost: float = 0.001) -> DataFrame:
+    """Rule statistics, mean isolation paths (``path_symbols``, ...) and verdict of every document.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1).  The trees are grown on
     ``sample`` documents (those with the smallest hash of their id); all others are only scored.
-    Of the documents that pass the fixed rules, the threshold is the path length that separates the labelled classes best among those that
-    lose at most ``most_good_lost`` of the good documents.
+    Of the documents that pass the fixed rules, each threshold is the path length that separates the
+    labelled classes best among those that lose at most ``most_good_lost`` of the good documents.
     """
     rules = docs.select("doc_id", _statistics("text").alias("s")).select("doc_id", "s.*")
     rules = stored(rules, "rule_statistics")
-    part = rules.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()
-    forest = grow_forest(_points(part), trees, tree_size)
+    part = _points(rules.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas())
+    forests = {name: grow_forest(part[:, columns], trees, tree_size) for name, columns in FORESTS.items()}
 
-    @F.pandas_udf("double")
-    def path_length(s: pd.DataFrame) -> pd.Series:
-        return pd.Series(mean_paths(forest, _points(s)))
+    @F.pandas_udf(T.StructType([T.StructField(f"path_{name}", T.DoubleType()) for name in FORESTS]))
+    def paths(s: pd.DataFrame) -> pd.DataFrame:
+        points = _points(s)
+        return pd.DataFrame({f"path_{name}": mean_paths(forests[name], points[:, columns]) for name, columns in FORESTS.items()})
 
-    scored = stored(rules.withColumn("path_length", path_length(F.struct(*STATISTICS))), "rule_paths")
+    scored = stored(rules.withColumn("p", paths(F.struct(*STATISTICS))).select("*", "p.*").drop("p"), "rule_paths")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    counts = (scored.where(~failed).join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id")
-              .groupBy(F.round(F.col("path_length") * 50).alias("step"), "quality").count().toPandas())
-    limit = calibrated(counts, most_good_lost) / 50
-    return (scored.withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.round(F.col("path_length") * 50) / 50 > F.lit(float(limit)))))
+    labelled = scored.where(~failed).join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id")
+    sound = F.lit(True)
+    for name in FORESTS:
+        step = F.round(F.col(f"path_{name}") * 50)
+        counts = labelled.groupBy(step.alias("step"), "quality").count().toPandas()
+        sound &= step > F.lit(calibrated(counts, most_good_lost))
+    return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & sound)
 
 
 def calibrated(counts: pd.DataFrame, most_good_lost: float) -> float:
@@ -162,4 +167,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics and verdict for every row of ``documents``."""
     verdicts = quality_verdicts(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           "base_failed", "kept", "path_length")
+                           "base_failed", "kept", *[f"path_{name}" for name in FORESTS])
