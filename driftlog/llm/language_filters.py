@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftlog.llm.words import mix, text_slices
+from driftlog.llm.words import mix, portions, text_slices
 from driftlog.session import table
 
 UNDETERMINED = "und"
@@ -54,11 +54,12 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             for k, lang in enumerate(langs.dictionary):
-                grams, _ = ngrams(batch.column("text").filter(pc.equal(langs.indices, k)))
-                values, counts = np.unique(grams[grams > 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang.as_py()] * len(values), pa.string()), pa.array(values.astype(np.int64)),
-                     pa.array(counts)], ["lang", "gram", "n"])
+                for part in portions(batch.column("text").filter(pc.equal(langs.indices, k))):
+                    grams, _ = ngrams(part)
+                    values, counts = np.unique(grams[grams > 0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang.as_py()] * len(values), pa.string()), pa.array(values.astype(np.int64)),
+                         pa.array(counts)], ["lang", "gram", "n"])
 
     counts = docs.select("lang", "text").where("lang is not null and text is not null").mapInArrow(
         count, "lang string, gram long, n long")
@@ -128,7 +129,8 @@ class LanguageFilters:
 
         @F.arrow_udf(PREDICTION)
         def predict(column: pa.Array) -> pa.Array:
-            return model.predict(column)
+            found = [model.predict(part) for part in portions(column)]
+            return pa.concat_arrays(found) if found else model.predict(column)
 
         return predict(text)
 

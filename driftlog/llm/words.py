@@ -39,6 +39,16 @@ def text_slices(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8), offsets
 
 
+def portions(column: pa.Array, size: int = 2**21):
+    """Consecutive parts of a text column that hold at most ``size`` bytes, or one text."""
+    _, offsets = text_slices(column)
+    start = 0
+    while start < len(column):
+        end = max(int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1, start + 1)
+        yield column.slice(start, end - start)
+        start = end
+
+
 def texts(column: pa.Array):
     """The bytes of each text in turn."""
     data, offsets = text_slices(column)
