@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,12 +26,14 @@ def has_level_word(value) -> Column:
 def json_object(value) -> Column:
     """The text parsed as a Variant when it is exactly one JSON object, else NULL.
 
-    The parser accepts trailing text after a complete value, so the text must
-    also start with ``{`` and end with ``}`` (outer whitespace allowed).
+    The parser accepts trailing text after a complete value, so the text is parsed as the only
+    element of an array; it must start with ``{`` and end with ``}`` (outer whitespace allowed).
     """
     v = _col(value)
     shaped = v.rlike(r"^\s*\{") & v.rlike(r"\}\s*\z")
-    return F.when(shaped, F.try_parse_json(v))
+    listed = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(shaped & single, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def field_text(variant: Column, name: str) -> Column:
@@ -53,4 +57,4 @@ def insert_closing_quote(value) -> Column:
 
 def tokens(value, sep: str = " ") -> Column:
     """Tokens of a text split on single separators, empty tokens dropped, case kept."""
-    return F.filter(F.split(_col(value), sep if sep != " " else " ", -1), lambda t: t != "")
+    return F.filter(F.split(_col(value), re.escape(sep), -1), lambda t: t != "")

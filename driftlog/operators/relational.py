@@ -6,6 +6,7 @@ intersect, full join, cross join, orderBy) callers use that call directly.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +16,11 @@ from driftlog.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def left_join(a: DataFrame, b: DataFrame, on: list[str], defaults: dict | None = None) -> DataFrame:
-    """Left outer equi-join; columns of ``b`` missing for a row take ``defaults``."""
-    out = a.join(b, on, "left")
+    """Left outer equi-join; rows of ``a`` without a match take ``defaults``, a NULL of a match stays."""
+    out = a.join(b.withColumn("__matched", F.lit(True)), on, "left")
     for c, v in (defaults or {}).items():
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
-    return out
+        out = out.withColumn(c, F.when(F.col("__matched").isNull(), F.lit(v)).otherwise(F.col(c)))
+    return out.drop("__matched")
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: list[str],
@@ -78,7 +79,7 @@ def expand_range(df: DataFrame, col: str, name: str = "n") -> DataFrame:
 
 def explode_tokens(df: DataFrame, col: str, sep: str = " ", name: str = "token") -> DataFrame:
     """One row per non-empty token of ``col``."""
-    return df.select("*", F.explode(F.split(F.col(col), sep, -1)).alias(name)).where(F.col(name) != "")
+    return df.select("*", F.explode(F.split(F.col(col), re.escape(sep), -1)).alias(name)).where(F.col(name) != "")
 
 
 def partition_profile(df: DataFrame, keys: list[str], n: int) -> DataFrame:

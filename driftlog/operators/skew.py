@@ -19,14 +19,16 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK,
 
     A row is first cut into chunks of at most ``chunk`` copies; the chunk rows
     (few) are hash-spread on (keys, chunk) so that a huge count is expanded by
-    many tasks, then each chunk is expanded where it lands.
+    many tasks (a fixed number, which adaptive execution does not merge), then each
+    chunk is expanded where it lands.
     """
     keys = keys or [c for c in df.columns if c != count_col]
     n = F.col(count_col)
     chunks = (df.where(n >= 1)
                 .withColumn("__chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))))
                 .withColumn("__copies", F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * chunk)))
-    spread = chunks.repartition(F.col("__chunk"), *[F.col(k) for k in keys])
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(tasks, F.col("__chunk"), *[F.col(k) for k in keys])
     out = spread.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
     return out.drop("__chunk", "__copies", "__copy", count_col)
 

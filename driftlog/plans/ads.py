@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftlog.functions.rates import cents_total, count_when, money_cents, percent_half_up, ratio
 from driftlog.plans.common import SQL_IP_NUMBER, ad_requests, ip_ranges, with_geo
-from driftlog.session import work_path
+from driftlog.session import result_path
 from driftlog.sources.sinks import write_snapshot
 
 AD_FIELDS = ["adorderid", "adplatformproviderid", "ip", "requestmode", "processnode",
@@ -92,14 +92,14 @@ def ad_spend(enriched: DataFrame) -> DataFrame:
 def ad_log_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the ad log (read with its explicit schema) and replace the Snappy Parquet snapshot."""
     out = enrich_ad_log(ad_requests(spark, folder), ip_ranges(spark, folder))
-    path = write_snapshot(out, work_path(spark, "ad_log_enriched"), "parquet", "snappy")
+    path = write_snapshot(out, result_path(spark, folder, "ad_log_enriched"), "parquet", "snappy")
     return spark.read.parquet(path)
 
 
 def ad_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the funnel report and overwrite the report table with it."""
     enriched = enrich_ad_log(ad_requests(spark, folder), ip_ranges(spark, folder))
-    path = write_snapshot(ad_funnel(enriched), work_path(spark, "reports", "ad_funnel"))
+    path = write_snapshot(ad_funnel(enriched), result_path(spark, folder, "reports", "ad_funnel"))
     return spark.read.parquet(path)
 
 
@@ -107,7 +107,7 @@ def ad_spend_report(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the spend report and write the report table."""
     enriched = enrich_ad_log(ad_requests(spark, folder).select(*AD_FIELDS, "winprice", "adpayment"),
                              ip_ranges(spark, folder), extra=["winprice", "adpayment"])
-    path = write_snapshot(ad_spend(enriched), work_path(spark, "reports", "ad_spend"))
+    path = write_snapshot(ad_spend(enriched), result_path(spark, folder, "reports", "ad_spend"))
     return spark.read.parquet(path)
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlog.operators.sizing import broadcast_if_small
 from driftlog.plans.servicelogs import parse_service_logs, service_logs
-from driftlog.session import table, work_path
+from driftlog.session import table, result_path
 from driftlog.sources.sinks import write_text
 
 MEASUREMENT = "prewarning"
@@ -20,36 +19,15 @@ def clean_keywords(keywords: DataFrame, col: str = "keyword") -> DataFrame:
     return keywords.select(k.alias("keyword")).where(F.col("keyword") != "").distinct()
 
 
-def keyword_alerts(parsed: DataFrame, keywords: DataFrame, text: str = "loginfo",
-                   wildcards: bool = False, max_keywords: int = 100_000) -> DataFrame:
-    """Records whose text holds at least one keyword (each record once).
+def holds_keyword(keywords: DataFrame, text: str = "loginfo", wildcards: bool = False) -> Column:
+    """True when the text column holds at least one keyword, for keyword tables of any size.
 
-    Matching is literal and case-sensitive unless ``wildcards`` (SQL LIKE
-    patterns). The keyword list is broadcast after its size is counted; the
-    semi join stops at the first keyword that matches.
+    Matching is literal and case-sensitive unless ``wildcards`` (SQL LIKE patterns).  Spark can't plan
+    this test right above a union; write unioned records to a table first.
     """
-    kw = broadcast_if_small(keywords, max_keywords)
-    if wildcards:
-        cond = F.col(text).like(F.concat(F.lit("%"), kw["keyword"], F.lit("%")))
-    else:
-        cond = F.instr(F.col(text), kw["keyword"]) > 0
-    return parsed.join(kw, cond, "left_semi")
-
-
-def keyword_list(keywords: DataFrame, max_keywords: int = 10_000) -> list[str]:
-    """The (cleaned) keyword table as a list; it is a small configuration table whose size
-    is checked before it is brought to the driver."""
-    n = keywords.count()
-    if n > max_keywords:
-        raise ValueError(f"{n} alert keywords exceed the limit of {max_keywords}")
-    return sorted(r["keyword"] for r in keywords.collect())
-
-
-def holds_any(text: Column, words: list[str]) -> Column:
-    """True when ``text`` contains at least one of ``words`` (literal, case-sensitive)."""
-    if not words:
-        return F.lit(False)
-    return F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(text, w) > 0)
+    outer, word = F.col(text).outer(), F.col("keyword")
+    match = outer.like(F.concat(F.lit("%"), word, F.lit("%"))) if wildcards else F.instr(outer, word) > 0
+    return keywords.where(match).exists()
 
 
 def window_start(ts: Column, size: str = "5 seconds", slide: str | None = None) -> Column:
@@ -63,18 +41,14 @@ def level_and_alert_rows(parsed: DataFrame, keywords: DataFrame, size: str = "5
 
     Every record with a level counts under its level; a record holding a
     keyword also counts once under ``alert``. Records without a time are
-    dropped. One pass over the records: the keyword test is an expression
-    over the (size-checked) keyword list, and each record emits its level
-    row and, if it is an alert, an alert row.
+    dropped. One pass over the records: each emits its level row and, if it
+    holds a keyword, an alert row.
     """
     timed = (parsed.where(F.col("event_time").isNotNull())
                    .withColumn("window_start", window_start(F.col("event_time"), size)))
     keys = ["window_start", "hostname", "servicename"]
-    if wildcards:
-        alerts = keyword_alerts(timed, keywords, wildcards=True).select(*keys, F.lit(ALERT).alias("logtype"))
-        return timed.where(F.col("logtype").isNotNull()).select(*keys, "logtype").unionByName(alerts)
-    is_alert = holds_any(F.col("loginfo"), keyword_list(keywords))
-    kinds = F.array(F.col("logtype"), F.when(is_alert, F.lit(ALERT)))
+    timed = timed.withColumn("is_alert", holds_keyword(keywords, wildcards=wildcards))
+    kinds = F.array(F.col("logtype"), F.when(F.col("is_alert"), F.lit(ALERT)))
     return (timed.select(*keys, F.explode(kinds).alias("logtype"))
                  .where(F.col("logtype").isNotNull()))
 
@@ -114,7 +88,7 @@ def keyword_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
 def alert_line_protocol(spark: SparkSession, folder: str) -> DataFrame:
     """Render the window counts as points, write them to a text sink and return the lines."""
     counts = keyword_alert_counts(spark, folder)
-    path = write_text(line_protocol(counts), work_path(spark, "points", "prewarning"), ["line"])
+    path = write_text(line_protocol(counts), result_path(spark, folder, "points", "prewarning"), ["line"])
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 

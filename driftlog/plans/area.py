@@ -12,7 +12,7 @@ from driftlog.functions.text import parent_code
 from driftlog.functions.times import parse_time
 from driftlog.operators.cells import mutate_cells, scan_cells, to_cells, to_sorted_cells
 from driftlog.operators.upsert import upsert
-from driftlog.session import fresh_path, table, work_path
+from driftlog.session import fresh_path, table, result_path, work_path
 from driftlog.sources.sinks import JSON_TIMESTAMP_FORMAT, write_json
 from driftlog.sources.versioned import VersionedTable
 
@@ -145,7 +145,7 @@ def area_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite a JSON-lines copy of the newest area rows and return it as read back."""
     cols = ["id", "code", "name", "level", "is_deleted", "last_modify_time"]
     latest = latest_version(area_rows(spark, folder)).select(*cols)
-    path = write_json(latest, work_path(spark, "exports", "area_json"))
+    path = write_json(latest, result_path(spark, folder, "exports", "area_json"))
     schema = T.StructType([AREA_SCHEMA[c] for c in cols])
     return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 

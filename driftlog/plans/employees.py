@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftlog.functions.times import format_time, parse_time
-from driftlog.session import table, table_path, work_path
-from driftlog.sources.rejects import with_reject_reason, write_rejects
+from driftlog.session import result_path, table, table_path
+from driftlog.sources.rejects import with_reject_reason
 from driftlog.sources.sinks import compaction_files, input_megabytes, write_partitioned
 
 OUTPUT_SCHEMA = T.StructType([
@@ -20,7 +18,7 @@ OUTPUT_SCHEMA = T.StructType([
 
 
 def parse_employee_lines(lines: DataFrame, col: str = "line", zone: str = "UTC",
-                         on_bad_salary: str = "zero") -> DataFrame:
+                         on_bad_salary: str = "zero", keep: list[str] | None = None) -> DataFrame:
     """Typed rows from tab-separated ``id, name, yyyy-MM-dd HH:mm:ss, salary`` lines.
 
     Fewer than four fields, a non-digit id or an invalid time rejects the line
@@ -44,40 +42,43 @@ def parse_employee_lines(lines: DataFrame, col: str = "line", zone: str = "UTC",
         raw_id.try_cast("int").alias("id"), F.get(f, 1).alias("name"),
         F.when(salary_ok, raw_salary.try_cast("double")).otherwise(F.lit(0.0)).alias("salary"),
         F.unix_millis(ts).alias("time"), format_time(ts, "yyyyMMdd", zone).alias("day"),
-        format_time(ts, "HH", zone).alias("hour"), F.col(col).alias("line"), "reject_reason")
+        format_time(ts, "HH", zone).alias("hour"), F.col(col).alias("line"), "reject_reason", *(keep or []))
 
 
 def run_hourly_etl(spark: SparkSession, lines: DataFrame, input_path: str, out: str,
                    rejects: str, zone: str = "UTC", target_mb: int = 128) -> dict:
-    """Parse, write accepted rows partitioned by day and hour (replacing only the
-    partitions written), append rejects, and return the line counts.
+    """Load hourly folders (``hour``, ``line``) and return the line counts.
 
-    Each day/hour partition gets at most floor(input MiB / target_mb) + 1 files.
+    Accepted rows are partitioned by day, hour and the folder they came from, so loading a folder
+    again replaces its own rows only, also where it holds lines of a neighbouring hour. Rejects are
+    kept in the same way. Each partition gets at most floor(input MiB / target_mb) + 1 files.
     """
     files = compaction_files(input_megabytes(spark, input_path), target_mb)
-    obs = Observation("employee_lines")
-    # the parsed lines feed the table and the reject table: parse once per run
-    parsed = parse_employee_lines(lines, zone=zone).observe(
-        obs, F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).persist()
-    try:
-        accepted = parsed.where(F.col("reject_reason").isNull()).select(*OUTPUT_SCHEMA.fieldNames())
-        write_partitioned(accepted, out, ["day", "hour"], files_per_partition=files)
-        counts = obs.get
-        write_rejects(parsed.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason"),
-                      rejects, "hourly_employee_etl")
-    finally:
-        parsed.unpersist()
-    return {"total": counts["total"], "rejected": counts["rejected"], "files": files}
+    parsed = parse_employee_lines(lines.withColumnRenamed("hour", "folder"), zone=zone, keep=["folder"])
+    accepted = parsed.where(F.col("reject_reason").isNull()).select(*OUTPUT_SCHEMA.fieldNames(), "folder")
+    write_partitioned(accepted, out, ["day", "hour", "folder"], files_per_partition=files)
+    rejected = (parsed.where(F.col("reject_reason").isNotNull())
+                .select("line", "reject_reason", F.lit("hourly_employee_etl").alias("job"),
+                        F.current_timestamp().alias("rejected_at"), "folder"))
+    write_partitioned(rejected, rejects, ["folder"])
+    folders = lines.groupBy("hour").agg(F.count("*").alias("n"))
+    known = spark.read.schema(rejected.schema).parquet(rejects)
+    counts = folders.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    bad = known.join(folders, known["folder"] == folders["hour"], "left_semi").count()
+    return {"total": counts, "rejected": bad, "files": files}
 
 
 def hourly_employee_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ETL over every hour folder of the employee lines and return the output table."""
-    source = hashlib.sha1(folder.encode()).hexdigest()[:16]
-    out = work_path(spark, "tables", "employees", source)
+    out = result_path(spark, folder, "tables", "employees")
     run_hourly_etl(spark, table(spark, folder, "employee_lines"), table_path(folder, "employee_lines"),
-                   out, work_path(spark, "rejects", "employees"))
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(out)
+                   out, result_path(spark, folder, "rejects", "employees"))
+    return read_employees(spark, out)
+
+
+def read_employees(spark: SparkSession, path: str) -> DataFrame:
+    """The accepted rows of all folders."""
+    return spark.read.schema(T.StructType([*OUTPUT_SCHEMA.fields, T.StructField("folder", T.StringType())])).parquet(path).drop("folder")
 
 
 HOURLY_EMPLOYEE_ETL_SQL = """WITH s AS (SELECT string_split(line, chr(9)) AS f FROM employee_lines),

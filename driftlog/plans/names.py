@@ -1,9 +1,7 @@
 """Search keys for worker names: CJK characters replaced by their pinyin initial.
 
-No pinyin dictionary ships with the library. The character table is built
-from a rule instead: the level-1 characters of the GB2312 code page are
-ordered by pinyin, so the initial of a character follows from the range its
-code falls in. Characters outside that set are kept as they are.
+No pinyin dictionary ships with the library: Spark's Chinese collation sorts characters by pinyin,
+so the initial of a character follows from its place among the first characters of all initials.
 """
 
 from __future__ import annotations
@@ -15,32 +13,21 @@ from driftlog.operators.sizing import broadcast_if_small
 from driftlog.plans.site import ATTENDANCE_FIELDS, ENTRY_FIELDS, ROSTER_FIELDS, split_checked
 from driftlog.session import table
 
-# First GB2312 code (two bytes, big-endian) of each pinyin initial among the
-# level-1 characters, in code order; the last level-1 code is 0xD7F9.
-GB2312_INITIAL_STARTS = [
-    ("A", 0xB0A1), ("B", 0xB0C5), ("C", 0xB2C1), ("D", 0xB4EE), ("E", 0xB6EA), ("F", 0xB7A2),
-    ("G", 0xB8C1), ("H", 0xB9FE), ("J", 0xBBF7), ("K", 0xBFA6), ("L", 0xC0AC), ("M", 0xC2E8),
-    ("N", 0xC4C3), ("O", 0xC5B6), ("P", 0xC5BE), ("Q", 0xC6DA), ("R", 0xC8BB), ("S", 0xC8F6),
-    ("T", 0xCBFA), ("W", 0xCDDA), ("X", 0xCEF4), ("Y", 0xD1B9), ("Z", 0xD4D1),
-]
-GB2312_LEVEL1_END = 0xD7F9
+#: The first character of each initial in pinyin order.
+FIRST_OF_INITIAL = {
+    "A": "吖", "B": "八", "C": "嚓", "D": "咑", "E": "妸", "F": "发", "G": "旮", "H": "铪", "J": "丌", "K": "咔",
+    "L": "垃", "M": "妈", "N": "拏", "O": "噢", "P": "妑", "Q": "七", "R": "呥", "S": "仨", "T": "他", "W": "屲",
+    "X": "夕", "Y": "丫", "Z": "帀"}
 
 
 def initials_table(spark: SparkSession) -> DataFrame:
-    """(char, initial) for the GB2312 level-1 characters, derived from the code ranges."""
-    rows = []
-    bounds = GB2312_INITIAL_STARTS + [("", GB2312_LEVEL1_END + 1)]
-    for (letter, lo), (_, hi) in zip(bounds, bounds[1:]):
-        for code in range(lo, hi):
-            b = bytes([code >> 8, code & 0xFF])
-            if not 0xA1 <= b[1] <= 0xFE:
-                continue
-            try:
-                ch = b.decode("gb2312")
-            except UnicodeDecodeError:
-                continue
-            rows.append((ch, letter))
-    return spark.createDataFrame(rows, "char string, initial string")
+    """(char, initial) for all characters from U+4E00 to U+9FA5, by their place in pinyin order."""
+    chars = spark.range(0x4E00, 0x9FA6).select(F.decode(F.unhex(F.hex("id")), "UTF-16BE").alias("char"))
+    place = F.collate("char", "zh")
+    initial = F.lit("A")
+    for letter, first in FIRST_OF_INITIAL.items():
+        initial = F.when(place >= F.collate(F.lit(first), "zh"), F.lit(letter)).otherwise(initial)
+    return chars.select("char", initial.alias("initial"))
 
 
 def name_initials(names: DataFrame, col: str, char_map: DataFrame, out: str = "search_key",

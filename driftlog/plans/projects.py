@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftlog.session import table, work_path
+from driftlog.session import table, result_path
 from driftlog.sources.sinks import write_snapshot
 
 PARTY_COLUMNS = ["PRJNAME", "CORPNAME", "CORPCODE", "CORPTYPENUM", "CORPLEADER",
@@ -53,7 +53,7 @@ def unwrap_payload(envelopes: DataFrame, col: str, field: str, item_schema: T.St
 def project_parties(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the project documents and overwrite the participants table."""
     out = flatten_parties(table(spark, folder, "project_docs"))
-    return spark.read.parquet(write_snapshot(out, work_path(spark, "tables", "project_parties")))
+    return spark.read.parquet(write_snapshot(out, result_path(spark, folder, "tables", "project_parties")))
 
 
 PROJECT_PARTIES_SQL = f"""WITH p AS (SELECT unnest(data) AS d FROM project_docs),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftlog.functions.text import fields, replace_nul
 from driftlog.functions.times import date_parts, expand_compact_time, parse_time
-from driftlog.session import table, work_path
+from driftlog.session import table, result_path
 from driftlog.sources.rejects import with_reject_reason, write_rejects
 from driftlog.sources.sinks import write_snapshot
 
@@ -78,31 +78,31 @@ def recent_months(df: DataFrame, ts: str, id_col: str, months: int, as_of: str,
     return kept.withColumns({"year": parts["year"], "month": parts["month"]})
 
 
-def _load(spark, cleaned: DataFrame, name: str, columns: list[str]) -> DataFrame:
-    """Overwrite the table ``name`` with the accepted rows and append the rejected ones."""
+def _load(spark, folder: str, cleaned: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Overwrite the table ``name`` with the accepted rows, and the rejects of the same input with the rejected ones."""
     write_rejects(cleaned.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason"),
-                  work_path(spark, "rejects", name), name)
+                  result_path(spark, folder, "rejects", name), name)
     accepted = cleaned.where(F.col("reject_reason").isNull()).select(*columns)
-    return spark.read.parquet(write_snapshot(accepted, work_path(spark, "tables", name)))
+    return spark.read.parquet(write_snapshot(accepted, result_path(spark, folder, "tables", name)))
 
 
 # Jobs --------------------------------------------------------------------
 
 def attendance_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Validate attendance lines, load the accepted rows into their table and keep rejects apart."""
-    return _load(spark, clean_attendance(site_lines(spark, folder, "attendance")), "attendance",
+    return _load(spark, folder, clean_attendance(site_lines(spark, folder, "attendance")), "attendance",
                  ATTENDANCE_FIELDS)
 
 
 def site_entry_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Validate site entry lines, load the accepted rows into their table and keep rejects apart."""
-    return _load(spark, clean_site_entries(site_lines(spark, folder, "entry")), "site_entry",
+    return _load(spark, folder, clean_site_entries(site_lines(spark, folder, "entry")), "site_entry",
                  ENTRY_FIELDS)
 
 
 def roster_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Accept roster lines of exactly 22 fields into their table; rejected lines go to the reject table."""
-    return _load(spark, clean_roster(site_lines(spark, folder, "roster")), "roster", ROSTER_FIELDS)
+    return _load(spark, folder, clean_roster(site_lines(spark, folder, "roster")), "roster", ROSTER_FIELDS)
 
 
 def attendance_recent_months(spark: SparkSession, folder: str, as_of: str = "2024-03-20",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -52,6 +53,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "driftlog", *parts)
 
 
+def result_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """A path for what a job makes of the tables in ``folder``; other input folders have other paths."""
+    return work_path(spark, *parts, hashlib.sha1(folder.encode()).hexdigest()[:16])
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder (for per-run checkpoints)."""
     return work_path(spark, *parts, uuid.uuid4().hex)

@@ -16,7 +16,10 @@ def with_reject_reason(df: DataFrame, rules: list[tuple]) -> DataFrame:
 
 
 def write_rejects(rejected: DataFrame, path: str, job: str) -> str:
-    """Append rejected rows (with their ``reject_reason``) plus the job name and time."""
+    """Write rejected rows (with their ``reject_reason``) plus the job name and time.
+
+    ``path`` belongs to one input or batch, so running it again replaces its rejects.
+    """
     (rejected.withColumn("job", F.lit(job)).withColumn("rejected_at", F.current_timestamp())
-     .write.mode("append").parquet(path))
+     .write.mode("overwrite").parquet(path))
     return path

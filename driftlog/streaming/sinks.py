@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftlog.sources.versioned import VersionedTable
 
@@ -58,7 +59,7 @@ class KeyedChangelog:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         if not path.getFileSystem(conf).exists(path):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema.add("batch_id", "long")).parquet(self.root)
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self.root)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))

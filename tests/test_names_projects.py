@@ -6,14 +6,14 @@ from driftlog.plans.projects import flatten_parties, unwrap_payload
 
 def test_initials_rule_table(spark):
     t = dict(map(tuple, initials_table(spark).collect()))
-    assert len(t) == 3755
-    assert [t[c] for c in "啊八中国人民张王李赵"] == list("ABZGRMZWLZ")
+    assert len(t) == 20902
+    assert [t[c] for c in "啊八中国人民张王李赵琪岚珂"] == list("ABZGRMZWLZQLK")
 
 
 def test_name_initials_keeps_other_characters(spark):
     names = spark.createDataFrame([(" 张三 ",), ("Li 李",), ("張",), (None,), ("",), ("张三",)], "n string")
     got = dict(map(tuple, name_initials(names, "n", initials_table(spark)).collect()))
-    assert got == {"张三": "ZS", "Li 李": "Li L", "張": "張", "": ""}
+    assert got == {"张三": "ZS", "Li 李": "Li L", "張": "Z", "": ""}
 
 
 def test_unwrap_round_trip(spark, sf001):
