@@ -78,13 +78,17 @@ def fitted_rates(shares: DataFrame, targets: list[float], *, tolerance: float =
     """``shares`` with the ``rate`` of each document, for target shares of all words by domain."""
     domains = range(len(targets))
     table_, rate = shares.withColumn("rate", F.lit(1.0)), F.col("rate")
-    whole = None
+    whole, before = None, float("inf")
     for step in range(most_steps):
         sums = table_.agg(*[F.coalesce(F.sum(F.col("n_words") * F.col(f"p{k}") * rate), F.lit(0.0)) for k in domains]).first()
         whole = whole or list(sums)
         total = sum(whole)
         if not total or all(abs(s - t * total) <= tolerance * max(t * total, 1e-9) for s, t in zip(sums, targets)):
             break
+        loss = sum((s - t * total) ** 2 / max(w, 1e-9) for s, t, w in zip(sums, targets, whole))
+        if loss > 0.98 * before:  # as close to the targets as the domains' overlap allows
+            break
+        before = loss
         slope = [(s - t * total) / max(w, 1e-9) for s, t, w in zip(sums, targets, whole)]
         move = functools.reduce(operator.add, [F.col(f"p{k}") * slope[k] for k in domains])
         rate = F.greatest(rate - move, F.lit(0.0))

@@ -127,9 +127,10 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
               .join(components(links).select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
               .withColumn("ca", F.coalesce("ca", "a")))
     split = placed.groupBy("token").agg(F.min("ca").alias("low"), F.max("ca").alias("high")).where("low != high")
-    placed = stored(placed.join(split.select("token"), "token", "left_semi").join(side("a"), "a"), "split_tokens")
-    other = placed.toDF("b", "token", "cb", "nb", "pb")
-    rest = placed.join(other, (placed["token"] == other["token"]) & (F.col("ca") > F.col("cb")) & _may_link(percent))
+    placed = stored(placed.join(split.select("token", "low"), "token").join(side("a"), "a"), "split_tokens")
+    other = placed.drop("low").toDF("b", "token", "cb", "nb", "pb")
+    apart = placed.where("ca != low")  # the larger component of a pair is never the lowest one
+    rest = apart.join(other, (apart["token"] == other["token"]) & (F.col("ca") > F.col("cb")) & _may_link(percent))
     links = links.union(stored(verified(docs, rest.select("a", "b").distinct(), size, percent, levels), "other_links"))
     parts = components(links).withColumnRenamed("node", "class")
     return (member.join(parts, "class", "left")
