@@ -45,9 +45,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the rate that brings sound, poor and toxic text to their target shares; documents with rate 0 go."""
+    """Add the rate that brings sound, poor and toxic text to their target shares;
+    no document goes, but training skips those with rate 0."""
     rates = mixed_rates(docs, content_labels(table(spark, folder, "labels")), CONTENT_TARGETS)
-    return docs.join(rates.select("doc_id", "rate").where("rate > 0").distinct(), "doc_id").select(*docs.columns, "rate")
+    return docs.join(rates.select("doc_id", "rate").distinct(), "doc_id").select(*docs.columns, "rate")
 
 
 STAGES = [
