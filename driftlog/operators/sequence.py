@@ -3,59 +3,15 @@
 ``max_gain`` needs, per group, the best later-minus-earlier difference of a
 value along an order. A plain window puts a whole group into one task; here
 the rows are range-partitioned on (group, order), so a hot group is cut into
-consecutive slices on many tasks. Each task scans its slices in order
-(vectorized) and emits one summary row per slice; the summaries (at most one
-per group and task) are combined with a small window.
+consecutive slices, and a window runs over each slice. One summary row per
+slice is left, and a small window over the summaries (at most one per group
+and partition) combines them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _slice_summaries(key_cols: list[str], value: str):
-    def summarize(batches):
-        import numpy as np
-        import pandas as pd
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carried = None  # (key, running min, slice min, slice max, best) of the last run seen
-        done = []
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pd.Series(list(zip(*[pdf[c] for c in key_cols])), dtype=object)
-            vals = pdf[value].astype("float64")
-            run = keys.ne(keys.shift()).cumsum()
-            # a run continuing the previous batch starts from the carried running minimum
-            floor = pd.Series(np.inf, index=pdf.index)
-            if carried is not None and keys.iloc[0] == carried[0]:
-                floor[run == 1] = carried[1]
-            cm = np.minimum(vals.groupby(run).cummin(), floor)
-            per_run = pd.DataFrame({"run": run, "v": vals, "gain": vals - cm, "cm": cm}).groupby("run").agg(
-                lo=("v", "min"), hi=("v", "max"), best=("gain", "max"), last_min=("cm", "last"))
-            firsts = keys.groupby(run).first()
-            for r, row in per_run.iterrows():
-                k = firsts[r]
-                lo, hi, best = float(row.lo), float(row.hi), max(0.0, float(row.best))
-                if r == 1 and carried is not None and carried[0] == k:
-                    lo, hi, best = min(lo, carried[2]), max(hi, carried[3]), max(best, carried[4])
-                elif r == 1 and carried is not None:
-                    done.append(carried)
-                if carried is not None and r != 1:
-                    done.append(carried)
-                carried = (k, float(row.last_min), lo, hi, best)
-        if carried is not None:
-            done.append(carried)
-        if done:
-            rows = [list(k) + [pid, lo, hi, best] for k, _, lo, hi, best in done]
-            yield pd.DataFrame(rows, columns=key_cols + ["__slice", "__lo", "__hi", "__best"])
-
-    return summarize
 
 
 def max_gain(df: DataFrame, by: list[str], order: list[str], value: str,
@@ -64,17 +20,13 @@ def max_gain(df: DataFrame, by: list[str], order: list[str], value: str,
 
     NULL values are skipped. Ties in ``order`` keep an arbitrary order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.where(F.col(value).isNotNull()).select(*by, *order, F.col(value).cast("double").alias(value))
-    ranged = (rows.repartitionByRange(n, *by, *order)
-                  .sortWithinPartitions(*by, *order))
-    key_fields = [f for f in rows.schema.fields if f.name in by]
-    schema = T.StructType(key_fields + [
-        T.StructField("__slice", T.IntegerType()), T.StructField("__lo", T.DoubleType()),
-        T.StructField("__hi", T.DoubleType()), T.StructField("__best", T.DoubleType())])
-    slices = ranged.select(*by, value).mapInPandas(_slice_summaries(list(by), value), schema)
-    w = Window.partitionBy(*by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    crossed = slices.withColumn("__before", F.min("__lo").over(w))
-    gain = F.greatest(F.col("__best"), F.coalesce(F.col("__hi") - F.col("__before"), F.lit(0.0)))
-    return crossed.groupBy(*by).agg(F.max(gain).alias(name))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.where(F.col(value).isNotNull()).select(*by, *order, F.col(value).cast("double").alias("__v"))
+    sliced = rows.repartitionByRange(n, *by, *order).withColumn("__slice", F.spark_partition_id())
+    so_far = Window.partitionBy(*by, "__slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    slices = (sliced.withColumn("__gain", F.col("__v") - F.min("__v").over(so_far))
+              .groupBy(*by, "__slice")
+              .agg(F.min("__v").alias("__low"), F.max("__v").alias("__high"), F.max("__gain").alias("__gain")))
+    earlier = Window.partitionBy(*by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    across = slices.withColumn("__across", F.col("__high") - F.min("__low").over(earlier))
+    return across.groupBy(*by).agg(F.greatest(F.max("__gain"), F.max("__across"), F.lit(0.0)).alias(name))

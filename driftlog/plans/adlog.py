@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlog.functions.ip import ip_number, ip_text
 from driftlog.functions.rates import cents_total, money_cents
-from driftlog.functions.times import local_date
+from driftlog.functions.times import format_time, local_date
 from driftlog.operators.pairs import first_matching_pair
 from driftlog.operators.sequence import max_gain
 from driftlog.operators.topn import top_k
@@ -72,6 +72,19 @@ def daily_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     return out.orderBy("day")
 
 
+def ad_sales_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins and payments per half hour (UTC) and app, beside those of the same half hour a day before."""
+    slot = F.floor(F.unix_seconds("log_time") / 1800) * 1800
+    sales = (_wins(ad_requests(spark, folder)).groupBy(slot.alias("slot"), "appname")
+             .agg(F.count("*").alias("sale_cnt"), F.coalesce(F.sum(money_cents("adpayment")), F.lit(0)).alias("cents")))
+    day_before = Window.partitionBy("appname").orderBy("slot").rangeBetween(-86400, -86400)
+    before = lambda c: F.coalesce(F.sum(c).over(day_before), F.lit(0))
+    return sales.select(
+        format_time(F.timestamp_seconds("slot"), "yyyy-MM-dd HH:mm:ss").alias("time_interval"), "appname", "sale_cnt",
+        cents_total("cents").alias("pay_amt"), before("sale_cnt").alias("sale_cnt_day_before"),
+        cents_total(before("cents")).alias("pay_amt_day_before"))
+
+
 def single_seen_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, the session ids seen in exactly one row."""
     counts = ad_requests(spark, folder).groupBy("appname", "sessionid").agg(F.count(F.lit(1)).alias("n"))
@@ -151,6 +164,14 @@ DAILY_AD_SPEND_SQL = """SELECT CAST(timezone('UTC', log_time) AS DATE) AS day,
   count(DISTINCT adplatformproviderid) AS providers
 FROM ad_requests WHERE iswin = 1 GROUP BY 1 ORDER BY 1"""
 
+AD_SALES_MONITOR_SQL = """WITH s AS (
+  SELECT time_bucket(INTERVAL 30 MINUTE, timezone('UTC', log_time)) AS slot, appname, count(*) AS n,
+    coalesce(sum(CAST(round(adpayment * 100) AS BIGINT)), 0) AS cents
+  FROM ad_requests WHERE iswin = 1 GROUP BY 1, 2)
+SELECT strftime(s.slot, '%Y-%m-%d %H:%M:%S') AS time_interval, s.appname, s.n AS sale_cnt, CAST(s.cents AS DOUBLE) / 100 AS pay_amt,
+  coalesce(b.n, 0) AS sale_cnt_day_before, CAST(coalesce(b.cents, 0) AS DOUBLE) / 100 AS pay_amt_day_before
+FROM s LEFT JOIN s b ON b.appname = s.appname AND b.slot = s.slot - INTERVAL 24 HOUR"""
+
 SINGLE_SEEN_SESSIONS_SQL = """SELECT appname, sessionid FROM ad_requests GROUP BY appname, sessionid HAVING count(*) = 1"""
 
 DAILY_BUYERS_BY_ISP_SQL = _SQL_GEO + """

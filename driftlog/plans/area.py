@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftlog.functions.text import parent_code
-from driftlog.functions.times import parse_time
+from driftlog.functions.times import local_date, parse_time
 from driftlog.operators.cells import mutate_cells, scan_cells, to_cells, to_sorted_cells
 from driftlog.operators.upsert import upsert
 from driftlog.session import fresh_path, table, result_path, work_path
-from driftlog.sources.sinks import JSON_TIMESTAMP_FORMAT, write_json
+from driftlog.sources.readers import read_csv_export
+from driftlog.sources.sinks import JSON_TIMESTAMP_FORMAT, append_orc, write_json, write_snapshot
 from driftlog.sources.versioned import VersionedTable
 
 AREA_COLUMNS = ["id", "code", "name", "cid", "pid", "create_time", "create_user",
                 "last_modify_time", "last_modify_user", "level", "is_deleted"]
+REPLICA_COLUMNS = [*AREA_COLUMNS[:9], "parent_code", "level", "is_deleted"]
 AREA_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("code", T.StringType()),
     T.StructField("name", T.StringType()), T.StructField("cid", T.LongType()),
@@ -96,8 +99,8 @@ def sync_day(spark: SparkSession, rows: DataFrame, replica_root: str, day: str,
     numbered by the day, so rerunning a day rewrites the same version (idempotent)."""
     store = VersionedTable(spark, replica_root)
     number = int(day.replace("-", ""))
-    earlier = [v for v in store.versions() if v < number]
-    replica = store.read(earlier[-1]) if earlier else None
+    earlier = store.latest(before=number)
+    replica = None if earlier is None else store.read(earlier)
     changed = _audited(day_increment(rows, day), max_records, max_ratio)
     return store.write(sync_rows(replica, changed), number)
 
@@ -151,10 +154,10 @@ def area_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_partition_insert(spark: SparkSession, folder: str, levels: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
-    """Create a managed table partitioned by level and overwrite one level partition per run."""
-    location = fresh_path(spark, "warehouse")
-    db = "driftlog_" + location.rstrip("/").rsplit("/", 1)[-1][:12]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+    """Overwrite one level partition after the other of a managed table, which later runs on the same source keep."""
+    db = "driftlog_" + hashlib.sha1(folder.encode()).hexdigest()[:12]
+    if not spark.catalog.databaseExists(db):
+        spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh_path(spark, 'warehouse')}'")
     tbl = f"{db}.area_by_level"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {tbl} (id BIGINT, code STRING, name STRING, "
               "last_modify_time TIMESTAMP, level INT) USING parquet PARTITIONED BY (level)")
@@ -170,17 +173,40 @@ def area_partition_insert(spark: SparkSession, folder: str, levels: tuple[int, .
 
 def table_sync_daily(spark: SparkSession, folder: str, max_records: int = 0,
                      max_ratio: float = 0.02) -> DataFrame:
-    """The replica after syncing every day of the data in order.
+    """The replica after the daily sync of the last day in the data.
 
-    Replaying the daily upserts day by day equals one upsert of the newest
-    row per id over all days (each day replaces whole rows, later days win),
-    so the backfill runs as that single pass; ``sync_day`` is the daily step.
+    The days before it are loaded in one pass: each day replaces whole rows, so the newest row per
+    id is what their daily syncs would leave.
     """
     rows = area_rows(spark, folder).where(F.col("last_modify_time").isNotNull())
-    replica = sync_rows(None, _audited(rows, max_records, max_ratio))
-    path = work_path(spark, "replicas", "area", hashlib.sha1(folder.encode()).hexdigest()[:16])
-    return VersionedTable(spark, path).commit(replica.select(*AREA_COLUMNS[:9], "parent_code",
-                                                             "level", "is_deleted"))
+    day = rows.agg(F.max(local_date("last_modify_time"))).first()[0] or date.today()
+    root = work_path(spark, "replicas", "area", hashlib.sha1(folder.encode()).hexdigest()[:16])
+    earlier = _audited(rows.where(F.col("last_modify_time") < parse_time(F.lit(day.isoformat()), "yyyy-MM-dd")),
+                       max_records, max_ratio)
+    VersionedTable(spark, root).write(sync_rows(None, earlier), int(f"{day - timedelta(days=1):%Y%m%d}"))
+    return sync_day(spark, rows, root, day.isoformat(), max_records, max_ratio).select(*REPLICA_COLUMNS)
+
+
+def append_previous_day(rows: DataFrame, path: str, as_of: date, max_records: int = 0, max_ratio: float = 0.02) -> None:
+    """Append the flagged rows modified on the day before ``as_of`` to the ORC history at ``path``."""
+    changed = day_increment(rows.where("is_deleted = 1"), (as_of - timedelta(days=1)).isoformat())
+    append_orc(with_parent_code(_audited(changed, max_records, max_ratio)).select(*REPLICA_COLUMNS), path)
+
+
+def area_daily_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of flagged area rows after the daily append has run for each day of the data in order."""
+    rows = area_rows(spark, folder)
+    path = append_orc(with_parent_code(rows.limit(0)).select(*REPLICA_COLUMNS), fresh_path(spark, "history", "area"))
+    days = (rows.where("is_deleted = 1 AND last_modify_time IS NOT NULL")
+            .select(local_date("last_modify_time").alias("day")).distinct().orderBy("day"))
+    for row in days.collect():
+        append_previous_day(rows, path, row["day"] + timedelta(days=1))
+    return spark.read.orc(path)
+
+
+def load_area_csv(spark: SparkSession, exported: str, path: str) -> DataFrame:
+    """Replace the area table at ``path`` with the comma-separated files in ``exported``, read by their header names."""
+    return spark.read.parquet(write_snapshot(read_csv_export(spark, exported, AREA_SCHEMA), path))
 
 
 # DuckDB statements -------------------------------------------------------
@@ -229,6 +255,10 @@ TABLE_SYNC_DAILY_SQL = """SELECT id, code, name, cid, pid, create_time, create_u
     is_deleted DESC) AS k
   FROM area_rows WHERE last_modify_time IS NOT NULL) WHERE k = 1"""
 
+AREA_DAILY_APPEND_SQL = """SELECT id, code, name, cid, pid, create_time, create_user, last_modify_time, last_modify_user,
+  substr(code, 1, 4) || '00' AS parent_code, level, is_deleted
+FROM area_rows WHERE is_deleted = 1 AND last_modify_time IS NOT NULL"""
+
 _CUT = "TIMESTAMPTZ '2024-03-16 00:00:00+00'"
 AREA_CELLS_MUTATE_SQL = ("WITH " + _sql_latest("bl", f"is_deleted = 0 AND last_modify_time < {_CUT}") + ", "
                          + _sql_latest("pl", f"last_modify_time >= {_CUT}") + ", " + _sql_latest("al") + ", "

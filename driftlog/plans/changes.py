@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from driftlog.operators.changes import (DECODED_COLUMNS, change_ops, decode_changes, fold_ops,
                                         live_cells, resolve_keys, rows_from_cells)
 from driftlog.operators.sizing import spread_for_cpu
-from driftlog.session import table, work_path
+from driftlog.session import fresh_path, table, work_path
 from driftlog.sources.rejects import write_rejects
+from driftlog.sources.sinks import write_snapshot
 from driftlog.sources.tables import TOPIC_RECORDS
 
 ORDER = ["kafka_partition", "kafka_offset"]
@@ -52,6 +53,37 @@ def change_apply(spark: SparkSession, folder: str) -> DataFrame:
     return rows_from_cells(cells)
 
 
+def billing_by_level(rows: DataFrame) -> DataFrame:
+    """Invoices and refunds per member level.
+
+    rows: table_name (member, invoice or refund), key_value and the columns level, member_id,
+    invoice_id and amount as text. Refunds are summed per invoice and invoices per member before the joins.
+    """
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(name)
+    rows = rows.withColumn("amount", F.col("amount").try_cast("decimal(28,2)"))
+    refunds = (rows.where("table_name = 'refund'").groupBy(F.col("invoice_id").alias("key_value"))
+               .agg(F.count("*").alias("refunds"), F.sum("amount").alias("refunded")))
+    invoices = (rows.where("table_name = 'invoice'").select("key_value", "member_id", "amount")
+                .join(refunds, "key_value", "left").groupBy("member_id")
+                .agg(F.count("*").alias("invoices"), F.sum("amount").alias("invoiced"), F.sum("refunds").alias("refunds"),
+                     F.sum("refunded").alias("refunded")))
+    members = rows.where("table_name = 'member'").select(F.col("key_value").alias("member_id"), "level", F.lit(1).alias("live"))
+    return (invoices.join(members, "member_id", "left").groupBy("level")
+            .agg(F.count("live").alias("members"), F.sum("invoices").alias("invoices"), total("invoiced", "invoiced"),
+                 F.coalesce(F.sum("refunds"), F.lit(0)).alias("refunds"), total("refunded", "refunded")))
+
+
+def member_billing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices and refunds per member level, from the rows that the change stream leaves."""
+    keys = spark.createDataFrame([("crm.member", "member_id", 1), ("billing.invoice", "invoice_id", 1),
+                                  ("billing.refund", "refund_id", 1)], "database_table string, key_column string, enabled int")
+    cells = replica_cells(decode_changes(change_events(spark, folder)), keys)
+    text = F.try_variant_get(F.try_parse_json("value"), "$", "string")
+    rows = cells.groupBy("table_name", "key_value").agg(*[
+        F.max(F.when(F.col("column_name") == c, text)).alias(c) for c in ("level", "member_id", "invoice_id", "amount")])
+    return billing_by_level(spark.read.parquet(write_snapshot(rows, fresh_path(spark, "replicas", "billing"))))
+
+
 def change_replication(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the change events into replicas (checkpointed, restartable) and report their cells."""
     from driftlog.streaming.replication import replicate

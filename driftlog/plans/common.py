@@ -9,7 +9,9 @@ from driftlog.functions.ip import ip_number
 from driftlog.functions.text import keep_numeric
 from driftlog.functions.times import access_time, date_parts
 from driftlog.operators.geo import attach_range
-from driftlog.session import table
+from driftlog.session import result_path, table
+from driftlog.sources.rejects import write_rejects
+from driftlog.sources.sinks import write_snapshot
 from driftlog.sources.tables import ACCESS_LOG, AD_REQUESTS, IP_RANGES
 
 
@@ -65,3 +67,11 @@ SQL_CLEAN_ACCESS = """SELECT a.*, TRY_CAST(a.flow AS BIGINT) AS traffic,
 FROM (SELECT *, try_strptime(trim(regexp_replace(trim(time, ' '), '^\\[|\\]$', '', 'g'), ' '), '%m/%d/%Y %H:%M:%S %z') AS t
       FROM access_log) a
 WHERE regexp_full_match(a.flow, '[0-9]+') AND TRY_CAST(a.flow AS BIGINT) IS NOT NULL AND a.t IS NOT NULL"""
+
+
+def load_accepted(spark: SparkSession, folder: str, cleaned: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Overwrite the table ``name`` with the accepted rows, and the rejects of the same input with the rejected ones."""
+    write_rejects(cleaned.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason"),
+                  result_path(spark, folder, "rejects", name), name)
+    accepted = cleaned.where(F.col("reject_reason").isNull()).select(*columns)
+    return spark.read.parquet(write_snapshot(accepted, result_path(spark, folder, "tables", name)))

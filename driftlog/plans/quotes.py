@@ -7,9 +7,12 @@ space does not shift the fields; lines with too few fields are rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftlog.plans.common import load_accepted
+from driftlog.session import table
+
 PRICE = "decimal(18,3)"
 
 # Fields of the quoted body, in order, with their types.
@@ -23,7 +26,7 @@ QUOTE_FIELDS = (
 
 
 def load_quotes(lines: DataFrame, col: str = "value") -> DataFrame:
-    """(code, 32 quote fields, reject_reason) per line; the code comes from ``hq_str_<code>=``."""
+    """(code, 32 quote fields, reject_reason, line) per line; the code comes from ``hq_str_<code>=``."""
     text = F.col(col)
     code = F.regexp_extract(text, r"hq_str_([A-Za-z0-9]+)=", 1)
     body = F.regexp_extract(text, r'="([^"]*)"', 1)
@@ -31,4 +34,11 @@ def load_quotes(lines: DataFrame, col: str = "value") -> DataFrame:
     fields = [F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(QUOTE_FIELDS)]
     reason = (F.when(code == "", F.lit("no quote code"))
                .when(F.size(parts) < len(QUOTE_FIELDS), F.lit(f"fewer than {len(QUOTE_FIELDS)} fields")))
-    return lines.select(F.when(code != "", code).alias("code"), *fields, reason.alias("reject_reason"))
+    return lines.select(F.when(code != "", code).alias("code"), *fields, reason.alias("reject_reason"),
+                        text.alias("line"))
+
+
+def quote_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the archived feed lines into the quote table and keep rejected lines apart."""
+    return load_accepted(spark, folder, load_quotes(table(spark, folder, "quote_lines"), "line"), "quotes",
+                         ["code", *[name for name, _ in QUOTE_FIELDS]])

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlog.functions.text import fields, replace_nul
-from driftlog.functions.times import date_parts, expand_compact_time, parse_time
-from driftlog.session import table, result_path
-from driftlog.sources.rejects import with_reject_reason, write_rejects
-from driftlog.sources.sinks import write_snapshot
+from driftlog.functions.times import date_parts, expand_compact_time, local_date, parse_time
+from driftlog.operators.udfs import register_sql_function
+from driftlog.plans.common import load_accepted
+from driftlog.session import table
+from driftlog.sources.readers import query_tables
+from driftlog.sources.rejects import with_reject_reason
 
 ATTENDANCE_FIELDS = ["id", "phone", "name", "record_time", "id_card", "direction", "project_code"]
 ENTRY_FIELDS = ["id", "worker_name", "type", "worktype_no", "datetime", "is_team_leader",
@@ -78,31 +80,40 @@ def recent_months(df: DataFrame, ts: str, id_col: str, months: int, as_of: str,
     return kept.withColumns({"year": parts["year"], "month": parts["month"]})
 
 
-def _load(spark, folder: str, cleaned: DataFrame, name: str, columns: list[str]) -> DataFrame:
-    """Overwrite the table ``name`` with the accepted rows, and the rejects of the same input with the rejected ones."""
-    write_rejects(cleaned.where(F.col("reject_reason").isNotNull()).select("line", "reject_reason"),
-                  result_path(spark, folder, "rejects", name), name)
-    accepted = cleaned.where(F.col("reject_reason").isNull()).select(*columns)
-    return spark.read.parquet(write_snapshot(accepted, result_path(spark, folder, "tables", name)))
+def headcount(attendance: DataFrame, entries: DataFrame, roster: DataFrame) -> DataFrame:
+    """Workers per day, project and work type, and those of them that the roster lacks.
+
+    attendance: time, id_card, project_code; entries: id_card, project_code, time, worktype_no (the
+    newest counts; without one the work type is 1000); roster: id_card. Attendance is reduced to one
+    row per worker, project and day before the joins.
+    """
+    present = (attendance.where(F.col("time").isNotNull())
+               .select(local_date("time").alias("day"), "project_code", "id_card").distinct())
+    newest = (entries.groupBy("id_card", "project_code").agg(F.max(F.struct("time", "worktype_no")).alias("entry"))
+              .select("id_card", "project_code", F.nullif("entry.worktype_no", F.lit("")).alias("worktype_no")))
+    listed = roster.select("id_card").distinct().withColumn("listed", F.lit(True))
+    return (present.join(newest, ["id_card", "project_code"], "left").join(listed, "id_card", "left")
+            .groupBy("day", "project_code", F.coalesce("worktype_no", F.lit("1000")).alias("worktype_no"))
+            .agg(F.count("*").alias("workers"), F.count_if(F.col("listed").isNull()).alias("unlisted")))
 
 
 # Jobs --------------------------------------------------------------------
 
 def attendance_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Validate attendance lines, load the accepted rows into their table and keep rejects apart."""
-    return _load(spark, folder, clean_attendance(site_lines(spark, folder, "attendance")), "attendance",
+    return load_accepted(spark, folder, clean_attendance(site_lines(spark, folder, "attendance")), "attendance",
                  ATTENDANCE_FIELDS)
 
 
 def site_entry_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Validate site entry lines, load the accepted rows into their table and keep rejects apart."""
-    return _load(spark, folder, clean_site_entries(site_lines(spark, folder, "entry")), "site_entry",
+    return load_accepted(spark, folder, clean_site_entries(site_lines(spark, folder, "entry")), "site_entry",
                  ENTRY_FIELDS)
 
 
 def roster_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Accept roster lines of exactly 22 fields into their table; rejected lines go to the reject table."""
-    return _load(spark, folder, clean_roster(site_lines(spark, folder, "roster")), "roster", ROSTER_FIELDS)
+    return load_accepted(spark, folder, clean_roster(site_lines(spark, folder, "roster")), "roster", ROSTER_FIELDS)
 
 
 def attendance_recent_months(spark: SparkSession, folder: str, as_of: str = "2024-03-20",
@@ -116,6 +127,26 @@ def attendance_recent_months(spark: SparkSession, folder: str, as_of: str = "202
     return recent_months(rows, "record_time", "id_card", months, as_of)
 
 
+def site_headcount_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Workers on site per day, project and registered work type, and how many of them the roster lacks."""
+    def feed(name, n):
+        return split_checked(site_lines(spark, folder, name), n).where(F.col("reject_reason").isNull())
+    when = lambda i: parse_time(_field(i), "yyyyMMddHHmmss").alias("time")
+    attendance = feed("attendance", 7).select(when(3), _field(4).alias("id_card"), _field(6).alias("project_code"))
+    entries = feed("entry", 9).where(_field(0).rlike(r"^[0-9]+\z")).select(
+        _field(7).alias("id_card"), _field(8).alias("project_code"), when(4), _field(3).alias("worktype_no"))
+    return headcount(attendance, entries, feed("roster", 22).select(_field(21).alias("id_card")))
+
+
+def site_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and files of each feed by the number of items that their lines hold."""
+    register_sql_function(spark, "item_count", "line STRING", "INT", """CASE WHEN line = '' THEN 1
+        WHEN trim(TRAILING ',' FROM line) = '' THEN 0 ELSE size(split(trim(TRAILING ',' FROM line), ',')) END""")
+    counted = query_tables(spark, "SELECT feed, file_name, item_count(line) AS field_count FROM site_feed_lines",
+                           {"site_feed_lines": table(spark, folder, "site_lines")})
+    return counted.groupBy("feed", "field_count").agg(F.count("*").alias("lines"), F.count_distinct("file_name").alias("files"))
+
+
 # DuckDB statements -------------------------------------------------------
 
 def _sql_split(feed: str) -> str:
@@ -153,3 +184,18 @@ t AS (SELECT f[1] AS id, f[5] AS id_card,
 SELECT id, id_card, record_time, CAST(year(record_time) AS INTEGER) AS year, CAST(month(record_time) AS INTEGER) AS month
 FROM t WHERE record_time IS NOT NULL AND id_card IS NOT NULL AND id_card <> ''
   AND record_time >= TIMESTAMP '2024-01-01 00:00:00'"""
+
+SITE_HEADCOUNT_DAILY_SQL = f"""WITH a AS ({_sql_split('attendance')}), e AS ({_sql_split('entry')}), r AS ({_sql_split('roster')}),
+present AS (SELECT DISTINCT CAST(try_strptime(f[4], '%Y%m%d%H%M%S') AS DATE) AS day, f[7] AS project_code, f[5] AS id_card
+  FROM a WHERE len(f) = 7 AND regexp_full_match(f[4], '[0-9]{{14}}') AND try_strptime(f[4], '%Y%m%d%H%M%S') IS NOT NULL),
+entry AS (SELECT f[8] AS id_card, f[9] AS project_code, f[4] AS worktype_no, row_number() OVER (PARTITION BY f[8], f[9] ORDER BY
+    CASE WHEN regexp_full_match(f[5], '[0-9]{{14}}') THEN try_strptime(f[5], '%Y%m%d%H%M%S') END DESC NULLS LAST, f[4] DESC) AS k
+  FROM e WHERE len(f) = 9 AND regexp_full_match(f[1], '[0-9]+'))
+SELECT day, p.project_code, coalesce(nullif(worktype_no, ''), '1000') AS worktype_no, count(*) AS workers,
+  count(*) FILTER (p.id_card NOT IN (SELECT f[22] FROM r WHERE len(f) = 22)) AS unlisted
+FROM present p LEFT JOIN entry ON entry.id_card = p.id_card AND entry.project_code = p.project_code AND k = 1
+GROUP BY 1, 2, 3"""
+
+SITE_FIELD_PROFILE_SQL = """SELECT feed, CAST(CASE WHEN line = '' THEN 1 WHEN rtrim(line, ',') = '' THEN 0
+  ELSE len(string_split(rtrim(line, ','), ',')) END AS INTEGER) AS field_count, count(*) AS lines, count(DISTINCT file_name) AS files
+FROM site_lines GROUP BY 1, 2"""

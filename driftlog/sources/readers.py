@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftlog.sources.sinks import CSV_TEXT
+
 
 def read_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructType,
                    keep_trailing: bool = False) -> DataFrame:
@@ -40,6 +43,18 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ","
     return r.csv(path)
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Files that ``write_csv`` wrote, with the columns of ``schema`` taken by their header names.
+
+    Quoted values may span lines, so a file is read by one task; exports should have many files.
+    """
+    empty = uuid.uuid4().hex  # stands for "" while NULL is the unquoted empty field
+    rows = (spark.read.options(**CSV_TEXT).option("emptyValue", empty)
+            .option("multiLine", True).option("enforceSchema", False).csv(path))
+    text = {f.name: F.when(F.col(f.name) != empty, F.col(f.name)).when(F.col(f.name) == empty, F.lit("")) for f in schema}
+    return rows.select(*[text[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+
 def query_tables(spark: SparkSession, sql: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run SQL over catalog tables plus the given DataFrames as temporary views."""
     for name, df in (views or {}).items():

@@ -49,6 +49,17 @@ def write_json(df: DataFrame, path: str, timestamp_format: str = JSON_TIMESTAMP_
     return path
 
 
+# Comma-separated text with a header line that keeps white space, quotes, backslashes and line breaks of values.
+CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Overwrite comma-separated files at ``path``; NULL is an empty field, empty text is quoted."""
+    df.write.mode("overwrite").options(**CSV_TEXT).option("timestampFormat", JSON_TIMESTAMP_FORMAT).csv(path)
+    return path
+
+
 def write_text(df: DataFrame, path: str, columns: list[str] | None = None, sep: str = "\t",
                codec: str | None = None) -> str:
     """Rows as text lines: the columns joined by ``sep``, NULL written as empty text."""

@@ -22,32 +22,32 @@ class VersionedTable:
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(conf)
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _numbers(self) -> list[int]:
+        """All version numbers, newest first, complete or not."""
+        _, root, fs = self._fs()
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted((int(m.group(1)) for m in map(_VERSION.match, names) if m), reverse=True)
+
+    def _complete(self, version: int) -> bool:
+        jvm, _, fs = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(version), "_SUCCESS"))
 
     def versions(self) -> list[int]:
-        jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        return [v for v in reversed(self._numbers()) if self._complete(v)]
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest complete version, of those below ``before`` if given."""
+        return next((v for v in self._numbers() if (before is None or v < before) and self._complete(v)), None)
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:010d}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest() if version is None else version
-        if version is None or version not in self.versions():
+        if version is None or not self._complete(version):
             return None
         return self.spark.read.parquet(self.path(version))
 

@@ -111,7 +111,7 @@ class RefreshingLookup:
 
 def run_alerting(spark: SparkSession, stream: DataFrame, keywords: RefreshingLookup, run: str,
                  size: str = "5 seconds") -> DataFrame:
-    """Per batch: count levels and keyword alerts per window, add them to the stored totals
+    """Per batch: count levels and keyword alerts per window, store them for the totals
     (idempotent per batch id), and emit the line-protocol points of the windows it touched."""
     totals = AdditiveTotals(spark, f"{run}/totals", COUNT_KEYS, ["count"])
 
@@ -119,7 +119,11 @@ def run_alerting(spark: SparkSession, stream: DataFrame, keywords: RefreshingLoo
         parsed = parse_service_logs(spread_for_cpu(batch))
         counts = alert_counts(parsed, keywords.get(), size).persist()  # feeds the totals and the points
         try:
-            current = totals.add_batch(counts, batch_id)
+            totals.write_batch(counts, batch_id)
+            at = F.unix_micros("window_start")
+            low, high = counts.agg(F.min(at), F.max(at)).first()  # bounds that reach the scan of the totals
+            current = totals.read().where(F.col("window_start").between(
+                F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))))
             touched = current.join(counts.select(*COUNT_KEYS),
                                    [current[k].eqNullSafe(counts[k]) for k in COUNT_KEYS], "left_semi")
             line_protocol(touched).write.mode("overwrite").text(f"{run}/points/batch_id={batch_id}")
@@ -127,7 +131,7 @@ def run_alerting(spark: SparkSession, stream: DataFrame, keywords: RefreshingLoo
             counts.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    out = totals.current()
+    out = totals.read()
     return out if out is not None else spark.createDataFrame([], COUNT_SCHEMA)
 
 
@@ -156,37 +160,31 @@ def token_stream_counts(stream: DataFrame) -> DataFrame:
 
 
 def run_running_counts(spark: SparkSession, stream: DataFrame, run: str,
-                       stop_after_batches: int | None = None, partitions: int | None = None,
-                       max_wait_seconds: float = 600.0) -> DataFrame:
+                       stop_after_batches: int | None = None, partitions: int | None = None) -> DataFrame:
     """Running count per token in complete mode; each batch's full result is a new version
     of the sink table (version = batch id + 1), so a replayed batch rewrites its own version.
 
     ``partitions`` sets the state partitions of a new checkpoint (default: the
-    cluster's parallelism). With ``stop_after_batches`` the query is stopped once that many batches with
-    input have completed, or after ``max_wait_seconds`` (the rest of the input
-    stays for a restart from the checkpoint).
+    cluster's parallelism). With ``stop_after_batches`` the query is stopped once that many
+    batches are written (the rest of the input stays for a restart from the checkpoint).
     """
     sink = VersionedTable(spark, f"{run}/counts")
     partitions = partitions or spark.sparkContext.defaultParallelism
-    writer = (token_stream_counts(stream).writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: sink.write(df, batch_id + 1)))
-    if stop_after_batches is None:
-        with state_partitions(spark, partitions):
-            run_to_end(writer, f"{run}/checkpoint")
-    else:
-        with state_partitions(spark, partitions):
-            q = writer.option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="0 seconds").start()
-        deadline = time.monotonic() + max_wait_seconds
-        try:
-            while q.isActive and time.monotonic() < deadline:
-                done = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
-                if len(done) >= stop_after_batches or q.exception() is not None:
-                    break
-                time.sleep(0.2)
-        finally:
-            q.stop()
-        if q.exception() is not None:
-            raise q.exception()
+    written = []
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        sink.write(df, batch_id + 1)
+        written.append(batch_id)
+
+    writer = (token_stream_counts(stream).writeStream.outputMode("complete").foreachBatch(per_batch)
+              .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True))
+    with state_partitions(spark, partitions):
+        query = writer.start()
+    while not query.awaitTermination(0.2):
+        if stop_after_batches is not None and len(written) >= stop_after_batches:
+            query.stop()
+    if query.exception() is not None:
+        raise query.exception()
     out = sink.read()
     return out if out is not None else spark.createDataFrame([], TOKEN_SCHEMA)
 
@@ -252,10 +250,10 @@ def counter_totals_sink(spark: SparkSession, folder: str) -> DataFrame:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_service_logs(batch)
-        totals.add_batch(parsed.groupBy("logtype").agg(F.count(F.lit(1)).alias("total")), batch_id)
+        totals.write_batch(parsed.groupBy("logtype").agg(F.count(F.lit(1)).alias("total")), batch_id)
 
     run_to_end(_log_stream(spark, folder).writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    out = totals.current()
+    out = totals.read()
     return out if out is not None else spark.createDataFrame([], "logtype string, total long")
 
 

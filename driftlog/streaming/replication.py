@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from driftlog.operators.changes import change_ops, decode_changes, fold_ops, live_cells, resolve_keys
+from driftlog.operators.changes import DECODED_COLUMNS, change_ops, decode_changes, fold_ops, live_cells, resolve_keys
 from driftlog.operators.sizing import spread_for_cpu
 from driftlog.plans.changes import ORDER, change_key_meta, write_bad_events
 from driftlog.session import fresh_path, table
@@ -37,7 +37,7 @@ def decode_stream(spark: SparkSession, folder: str) -> DataFrame:
         decoded = decode_changes(batch).persist()
         try:
             write_bad_events(decoded, f"{run}/rejects/batch_id={batch_id}", "change_decode")
-            decoded.write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
+            decoded.select(*DECODED_COLUMNS).write.mode("overwrite").parquet(f"{run}/out/batch_id={batch_id}")
         finally:
             decoded.unpersist()
 
@@ -55,19 +55,19 @@ def apply_batch(replica: FoldedDeltas, batch: DataFrame, meta: DataFrame, batch_
     decoded = decode_changes(spread_for_cpu(batch)).persist()
     try:
         write_bad_events(decoded, f"{rejects}/batch_id={batch_id}", "change_replication")
-        replica.write_batch(change_ops(resolve_keys(decoded, meta), ORDER), fold_ops, batch_id)
+        replica.write_batch(change_ops(resolve_keys(decoded, meta), ORDER), batch_id)
     finally:
         decoded.unpersist()
 
 
 def run_replication(spark: SparkSession, stream: DataFrame, meta_loader, run: str) -> DataFrame:
-    replica = FoldedDeltas(spark, f"{run}/replica")
+    replica = FoldedDeltas(spark, f"{run}/replica", fold_ops)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(replica, batch, meta_loader(), batch_id, f"{run}/rejects")
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    out = replica.read(fold_ops)
+    out = replica.read()
     return live_cells(out) if out is not None else spark.createDataFrame([], CELL_SCHEMA)
 
 

@@ -7,15 +7,13 @@ earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftlog.sources.versioned import VersionedTable
-
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
@@ -66,92 +64,60 @@ class KeyedChangelog:
         return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
-class AdditiveTotals:
-    """Running totals per key: version n+1 = version n plus the counts of batch n.
-
-    Replaying batch n re-reads version n and rewrites version n+1, so a batch
-    is never added twice.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str]):
-        self.table = VersionedTable(spark, root)
-        self.keys, self.measures = keys, measures
-
-    def add_batch(self, counts: DataFrame, batch_id: int) -> DataFrame:
-        prev = self.table.read(batch_id) if batch_id > 0 else None
-        if prev is None and batch_id > 0:
-            prev = self.table.read()
-        if prev is None:
-            merged = counts
-        else:
-            cond = reduce(lambda a, b: a & b, [prev[k].eqNullSafe(counts[k]) for k in self.keys])
-            j = prev.join(counts, cond, "full")
-            merged = j.select(
-                *[F.coalesce(prev[k], counts[k]).alias(k) for k in self.keys],
-                *[(F.coalesce(prev[m], F.lit(0)) + F.coalesce(counts[m], F.lit(0))).alias(m)
-                  for m in self.measures])
-        return self.table.write(merged, batch_id + 1)
-
-    def current(self) -> DataFrame | None:
-        return self.table.read()
-
-
 class FoldedDeltas:
     """State kept as one folded delta per micro-batch; the current state folds all deltas.
 
-    For a merge that is associative, commutative and idempotent (the change
-    fold is: newest write per column, newest delete per key), each batch only
-    writes its own folded rows under its batch id (a replay overwrites them),
-    and a reader folds the deltas with one partial aggregation. A batch's
-    write cost follows the batch, not the size of the state. ``compact``
-    folds all deltas up to a batch into a base, after which readers fold the
-    newest base with the later deltas only (older files are left in place).
+    ``fold`` merges rows and must give the same result when it is applied to parts first. Each batch
+    writes only its own folded rows under its batch id (a replay overwrites them). Once
+    ``compact_every`` deltas have gathered, the next batch first folds them into a base, sorted by
+    ``order`` if given; only batches before the running one enter it, as that one may be replayed.
+    Readers fold the newest base with the later deltas (older files are left in place).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, fold: Callable[[DataFrame], DataFrame],
+                 order: list[str] | None = None, compact_every: int = 20):
+        self.spark, self.fold, self.order, self.compact_every = spark, fold, order, compact_every
         self.deltas, self.bases = f"{root}/deltas", f"{root}/bases"
 
-    def write_batch(self, rows: DataFrame, fold, batch_id: int) -> None:
-        fold(rows).write.mode("overwrite").parquet(f"{self.deltas}/batch_id={batch_id}")
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        earlier = [b for b in self._parts()[1] if b < batch_id]
+        if len(earlier) >= self.compact_every:
+            self.compact(earlier[-1])
+        self.fold(rows).write.mode("overwrite").parquet(f"{self.deltas}/batch_id={batch_id}")
 
-    def _children(self, path: str, prefix: str) -> list[int]:
+    def _complete(self, path: str, prefix: str, after: int = -1) -> list[int]:
+        """Numbers above ``after`` of the completely written children ``<prefix><number>``, newest first."""
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-        return sorted(out)
-
-    def _parts(self) -> tuple[int | None, list[int]]:
-        bases = self._children(self.bases, "upto=")
-        base = bases[-1] if bases else None
-        deltas = [b for b in self._children(self.deltas, "batch_id=") if base is None or b > base]
-        return base, deltas
-
-    def read(self, fold) -> DataFrame | None:
-        base, deltas = self._parts()
-        frames = [self.spark.read.parquet(f"{self.deltas}/batch_id={b}") for b in deltas]
-        if base is not None:
-            frames.insert(0, self.spark.read.parquet(f"{self.bases}/upto={base}"))
-        if not frames:
-            return None
-        rows = frames[0]
-        for f in frames[1:]:
-            rows = rows.unionByName(f)
-        return fold(rows)
-
-    def compact(self, fold) -> int | None:
-        """Fold the newest base and all deltas into a new base; returns its batch id."""
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        numbers = sorted((int(n[len(prefix):]) for n in names if n.startswith(prefix)), reverse=True)
+        return [n for n in numbers if n > after
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{prefix}{n}/_SUCCESS"))]
+
+    def _parts(self) -> tuple[int, list[int]]:
+        """The newest base (-1 without one) and the deltas after it, oldest first."""
+        base = max(self._complete(self.bases, "upto="), default=-1)
+        return base, self._complete(self.deltas, "batch_id=", base)[::-1]
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The folded state, after batch ``upto`` if given; None before the first batch."""
         base, deltas = self._parts()
-        if not deltas:
-            return base
-        upto = deltas[-1]
-        self.read(fold).write.mode("overwrite").parquet(f"{self.bases}/upto={upto}")
-        return upto
+        paths = [f"{self.bases}/upto={base}"] if base >= 0 else []
+        paths += [f"{self.deltas}/batch_id={b}" for b in deltas if upto is None or b <= upto]
+        return self.fold(self.spark.read.parquet(*paths)) if paths else None
+
+    def compact(self, upto: int) -> None:
+        """Fold the newest base and the deltas up to batch ``upto`` into a new base."""
+        state = self.read(upto)
+        if self.order:
+            state = state.orderBy(*self.order)
+        state.write.mode("overwrite").parquet(f"{self.bases}/upto={upto}")
+
+
+class AdditiveTotals(FoldedDeltas):
+    """Running totals per key: each batch stores its own counts, readers add them up."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str], compact_every: int = 20):
+        super().__init__(spark, root, lambda rows: rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]),
+                         keys, compact_every)

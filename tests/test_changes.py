@@ -129,12 +129,28 @@ def test_folded_deltas_compaction(spark, tmp_path):
 
     schema = ("database string, table_name string, key_value string, column_name string, value string, "
               "pos struct<kafka_partition:int,kafka_offset:bigint>")
-    d = FoldedDeltas(spark, str(tmp_path / "state"))
-    d.write_batch(spark.createDataFrame([("db", "t", "1", "a", "1", (0, 1)), ("db", "t", "2", "a", "5", (0, 2))], schema), fold_ops, 0)
-    d.write_batch(spark.createDataFrame([("db", "t", "1", None, None, (0, 3))], schema), fold_ops, 1)
-    assert d.compact(fold_ops) == 1
-    d.write_batch(spark.createDataFrame([("db", "t", "1", "b", "7", (0, 4))], schema), fold_ops, 2)
-    d.write_batch(spark.createDataFrame([("db", "t", "1", "b", "7", (0, 4))], schema), fold_ops, 2)  # replay
+    d = FoldedDeltas(spark, str(tmp_path / "state"), fold_ops)
+    d.write_batch(spark.createDataFrame([("db", "t", "1", "a", "1", (0, 1)), ("db", "t", "2", "a", "5", (0, 2))], schema), 0)
+    d.write_batch(spark.createDataFrame([("db", "t", "1", None, None, (0, 3))], schema), 1)
+    d.compact(1)
+    d.write_batch(spark.createDataFrame([("db", "t", "1", "b", "7", (0, 4))], schema), 2)
+    d.write_batch(spark.createDataFrame([("db", "t", "1", "b", "7", (0, 4))], schema), 2)  # replay
     live = sorted((r.key_value, r.column_name, r.value)
-                  for r in d.read(fold_ops).collect() if r.column_name is not None)
+                  for r in d.read().collect() if r.column_name is not None)
     assert live == [("1", "b", "7"), ("2", "a", "5")]
+
+
+def test_billing_by_level(spark):
+    from driftlog.plans.changes import billing_by_level
+
+    rows = [("member", "1", "gold", None, None, None), ("member", "2", "gold", None, None, None),
+            ("member", "3", None, None, None, None), ("member", "4", "idle", None, None, None),
+            ("invoice", "10", None, "1", None, "5.10"), ("invoice", "11", None, "1", None, None),
+            ("invoice", "12", None, "2", None, "1.00"), ("invoice", "13", None, "99", None, "7.00"),
+            ("invoice", "14", None, "3", None, "2.00"), ("invoice", "15", None, None, None, "1.00"),
+            ("refund", "20", None, None, "10", "1.10"), ("refund", "21", None, None, "10", "2.00"),
+            ("refund", "22", None, None, "77", "9.00")]
+    rows = spark.createDataFrame(rows, "table_name string, key_value string, level string, member_id string, "
+                                       "invoice_id string, amount string")
+    got = {r.level: tuple(map(str, r[1:])) for r in billing_by_level(rows).collect()}
+    assert got == {"gold": ("2", "3", "6.10", "2", "3.10"), None: ("1", "3", "10.00", "0", "0.00")}

@@ -63,8 +63,8 @@ def test_hourly_etl_counts_and_partition_reruns(spark, tmp_path):
              "3\tCy\t2024-02-30 10:00:00\t5", "4\tDi", "5\tEd\t2024-03-01 09:59:59\t1,200.00\textra", ""]
     hour2 = ["6\tFay\t2024-03-01 11:00:00\t7"]
     src = tmp_path / "lines"
-    spark.createDataFrame([(line,) for line in hour1], "line string").write.parquet(str(src / "h1"))
-    spark.createDataFrame([(line,) for line in hour2], "line string").write.parquet(str(src / "h2"))
+    spark.createDataFrame([("2024030110", line) for line in hour1], "hour string, line string").write.parquet(str(src / "h1"))
+    spark.createDataFrame([("2024030111", line) for line in hour2], "hour string, line string").write.parquet(str(src / "h2"))
     out, rej = str(tmp_path / "out"), str(tmp_path / "rej")
     c1 = run_hourly_etl(spark, spark.read.parquet(str(src / "h1")), str(src / "h1"), out, rej)
     assert (c1["total"], c1["rejected"]) == (7, 4)
