@@ -1,12 +1,12 @@
 r"""Removal of boilerplate lines that many sites share.
 
 HyperLogLog sketches of the sites that carry each line are built per task and merged; lines whose
-estimate is close to the threshold get an exact count.  A boilerplate line stays in the document
-with the smallest id and goes from all others.
+estimate comes near the threshold get an exact count, which decides.  A boilerplate line stays in the
+document with the smallest id and goes from all others.
 
 Lines are split at ``\n`` and compared without surrounding white space.  Lines shorter than
-``min_chars`` repeat by chance and always stay.  A null source counts as one site of its own; null
-and empty texts stay as they are.
+``short_chars`` also repeat by chance, so they need twice as many sites; blank lines always stay.  A null
+source counts as one site of its own; null and empty texts stay as they are.
 """
 
 from __future__ import annotations
@@ -22,19 +22,19 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, *, min_sites: int = 10, min_chars: int = 15, lg_k: int = 12) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, *, min_sites: int = 10, short_chars: int = 15, lg_k: int = 12) -> DataFrame:
     """Hash (``line``) and smallest doc_id (``first_doc``) of each line on at least ``min_sites`` distinct sources."""
     lines = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), F.explode(F.split("text", "\n")).alias("l"))
-             .where(F.length(F.trim("l")) >= min_chars).select("doc_id", "site", _key(F.col("l")).alias("line")))
-    spread = (lines.groupBy("line")
+             .where(F.trim("l") != "")
+             .select("doc_id", "site", _key(F.col("l")).alias("line"),
+                     F.when(F.length(F.trim("l")) < short_chars, 2 * min_sites).otherwise(min_sites).alias("needed")))
+    spread = (lines.groupBy("line", "needed")
               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites"), F.min("doc_id").alias("first_doc")))
     margin = 4 * 1.04 / 2 ** (lg_k / 2)
-    spread = stored(spread.where(F.col("sites") >= min_sites * (1 - margin) - 1), "line_spread")
-    unsure = spread.where(F.col("sites") <= min_sites * (1 + margin) + 1)
-    exact = (lines.join(unsure.select("line"), "line", "left_semi").groupBy("line")
+    spread = stored(spread.where(F.col("sites") >= F.col("needed") * (1 - margin) - 1), "line_spread")
+    exact = (lines.join(spread.select("line"), "line", "left_semi").groupBy("line")
              .agg(F.countDistinct("site").alias("exact")))
-    return (spread.join(exact, "line", "left").where(F.coalesce("exact", "sites") >= min_sites)
-            .select("line", "first_doc"))
+    return spread.join(exact, "line").where(F.col("exact") >= F.col("needed")).select("line", "first_doc")
 
 
 def without_boilerplate(docs: DataFrame, **limits) -> DataFrame:

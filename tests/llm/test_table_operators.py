@@ -60,6 +60,13 @@ def test_lines_on_many_sites_stay_once(spark, make_docs, odd_docs):
     assert kept == {r["doc_id"]: r["text"] for r in odd_docs.collect()}
 
 
+def test_short_lines_on_twice_as_many_sites_stay_once(spark, make_docs):
+    docs = make_docs([f"{prose(k)}\n\nMenu\n" + "Top" * (k < 19) for k in range(20)], source=[f"site{k}" for k in range(20)])
+    found = {r["doc_id"]: r["text"] for r in without_boilerplate(docs, min_sites=10).collect()}
+    assert found[0] == f"{prose(0)}\n\nMenu\nTop" and found[19] == f"{prose(19)}\n\n"
+    assert all(found[k] == f"{prose(k)}\n\nTop" for k in range(1, 19))
+
+
 def test_repeated_passages_stay_once(spark, make_docs):
     passage = prose(99, 8)
     texts = [f"{prose(1)} {passage} {prose(2)}", f"{prose(3)}\n{passage}\n{prose(4)}", passage, prose(5), None, "", "Short one."]
