@@ -5,7 +5,9 @@ doc_id, then position) stays; sentences that any other occurrence covers go.
 
 A sentence ends at ``.``, ``!`` or ``?`` before white space, or at a line break.  A run is the shortest
 one that starts or ends at a sentence and has at least ``min_words`` words in two or more sentences;
-one sentence of twice that length also counts.  Runs compare by their words, with A-Z taken as a-z.
+one sentence of twice that length also counts.  This is mostly two or three sentences, so that a passage which
+begins and ends inside sentences is found by the whole ones between.  Runs compare by their words, with A-Z
+taken as a-z.
 Null, empty and shorter texts have no runs and stay as they are.
 """
 
@@ -46,7 +48,7 @@ def sentence_runs(data: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndar
     return run_hashes(words, edge[first], edge[last]), starts[edge[first]], ends[edge[last] - 1]
 
 
-def repeated_spans(docs: DataFrame, *, min_words: int = 25) -> DataFrame:
+def repeated_spans(docs: DataFrame, *, min_words: int = 10) -> DataFrame:
     """doc_id, start and end (byte offsets) of every run of sentences that repeats an earlier one."""
     def runs(batches):
         for batch in batches:

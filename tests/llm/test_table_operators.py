@@ -76,6 +76,14 @@ def test_repeated_passages_stay_once(spark, make_docs):
     assert [found[k] for k in (4, 5, 6)] == texts[4:]
 
 
+def test_whole_sentences_inside_a_repeated_passage_go(spark, make_docs):
+    whole = prose(98, 2, 11)
+    passage = f"{prose(97, 1, 16)} {whole} {prose(96, 1, 15)[:-1]}"
+    texts = [f"{prose(1)} One {passage} one.", f"{prose(2)} Two {passage} two."]
+    found = {r["doc_id"]: r["text"] for r in without_repeats(make_docs(texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1].replace(whole + " ", "")}
+
+
 def test_archives_round_trip(spark):
     htmls = ["", None, "a\r\nb\n", "x" * 300, "é\n" * 100, "a\r\nb\n", "\n", "WARC/1.1\r\n\r\n0\r\n\r\n", "y" * 64]
     pages = spark.createDataFrame([(k + 10, None if k == 3 else "http://a.b/c d\r\ne", h) for k, h in enumerate(htmls)],
