@@ -3,9 +3,10 @@
 A word classifier learned from a labelled table gives every document a probability for each domain.
 Nonnegative rates (how often training should see a document) then solve a least-squares problem:
 the expected tokens of each domain, summed over all documents, should equal the domain's target share of
-all tokens.  Projected gradient steps start from a rate of 1 for every document.  A step needs only one
-number per domain from the whole table, so the driver never holds anything by document; errors are
-weighed by the domain's current tokens, which makes a step length of 1 safe for any table.
+all tokens.  Of all rates that do so, those closest to 1 are taken.  Such a rate is 1 plus a weighted sum of the
+document's probabilities, or 0 where that is negative, so only one weight per domain has to be found.  Gradient
+steps scaled by the domain-by-domain matrix of probability products find them; a step needs only that matrix
+and one number per domain from the whole table, so the driver never holds anything by document.
 
 A text counts as having or lacking each telling word, so a null or empty text is one that lacks them all.  A
 document without words has rate 1.  Domains without labelled rows can't be told apart and are left out, and the others'
@@ -18,6 +19,7 @@ import functools
 import math
 import operator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,27 +76,54 @@ def domain_shares(docs: DataFrame, words: DataFrame, odds: dict[str, float]) ->
     return scored.select("doc_id", "n_words", *[(F.col(f"e{k}") / total).alias(f"p{k}") for k in domains])
 
 
-def fitted_rates(shares: DataFrame, targets: list[float], *, tolerance: float = 0.002, most_steps: int = 80) -> DataFrame:
-    """``shares`` with the ``rate`` of each document, for target shares of all words by domain."""
-    domains = range(len(targets))
-    table_, rate = shares.withColumn("rate", F.lit(1.0)), F.col("rate")
-    whole, before = None, float("inf")
-    for step in range(most_steps):
-        sums = table_.agg(*[F.coalesce(F.sum(F.col("n_words") * F.col(f"p{k}") * rate), F.lit(0.0)) for k in domains]).first()
-        whole = whole or list(sums)
-        total = sum(whole)
-        if not total or all(abs(s - t * total) <= tolerance * max(t * total, 1e-9) for s, t in zip(sums, targets)):
-            break
-        loss = sum((s - t * total) ** 2 / max(w, 1e-9) for s, t, w in zip(sums, targets, whole))
-        if loss > 0.98 * before:  # as close to the targets as the domains' overlap allows
+def fitted_rates(shares: DataFrame, targets: list[float], *, tolerance: float = 0.002, nearness: float = 1e-7,
+                 most_steps: int = 200) -> DataFrame:
+    """``shares`` with the ``rate`` of each document, for target shares of all words by domain.
+
+    Steps end when each share is met to ``tolerance``, or, where no rates meet the targets, is as close as rates can
+    bring it.  ``nearness`` is how much rates near 1 count against closer shares.
+    """
+    domains, goal = range(len(targets)), np.array(targets)
+    n_words = F.col("n_words")
+
+    def rates(weights):
+        return F.greatest(functools.reduce(operator.add, [F.col(f"p{k}") * float(w) for k, w in enumerate(weights)]) + 1.0,
+                          F.lit(0.0))
+
+    def measure(weights):
+        """The value to minimise, its gradient and its curvature."""
+        rate = rates(weights)
+        found = shares.agg(F.sum(n_words), F.sum(n_words * rate * rate), *[F.sum(n_words * F.col(f"p{k}") * rate) for k in domains],
+                           *[F.sum(F.when(rate > 0, n_words * F.col(f"p{j}") * F.col(f"p{k}")).otherwise(0.0))
+                             for j in domains for k in domains]).first()
+        if not found[0]:
+            return 0.0, np.zeros(len(goal)), np.eye(len(goal))
+        sums = np.array(found[1:], float) / found[0]
+        value = sums[0] / 2 - goal @ weights + nearness * weights @ weights / 2
+        slope = sums[1:len(goal) + 1] - goal + nearness * weights
+        return value, slope, sums[len(goal) + 1:].reshape(len(goal), -1) + nearness * np.eye(len(goal))
+
+    weights = np.zeros(len(goal))
+    value, slope, curvature = measure(weights)
+    length = 1.0
+    for _ in range(most_steps):
+        if (np.abs(slope) <= tolerance * np.maximum(goal, 0.001)).all():
             break
-        before = loss
-        slope = [(s - t * total) / max(w, 1e-9) for s, t, w in zip(sums, targets, whole)]
-        move = functools.reduce(operator.add, [F.col(f"p{k}") * slope[k] for k in domains])
-        rate = F.greatest(rate - move, F.lit(0.0))
-        if step % 10 == 9:  # keeps the expression short
-            table_, rate = stored(table_.withColumn("rate", rate), "rates"), F.col("rate")
-    return table_.withColumn("rate", F.when(F.col("n_words") > 0, rate).otherwise(1.0))
+        move = -np.linalg.solve(curvature, slope)
+        after = measure(weights + length * move)
+        if after[0] <= value + 1e-4 * length * (slope @ move) + 1e-12 * abs(value):
+            weights, (value, slope, curvature), length = weights + length * move, after, 1.0
+        else:
+            length /= 4
+    return shares.withColumn("rate", F.when(n_words > 0, rates(weights)).otherwise(1.0))
+
+
+def reached_shares(rates: DataFrame) -> DataFrame:
+    """The share of all words that each ``domain`` has under the rates that ``mixed_rates`` returns."""
+    total = rates.agg(F.sum("n_words").alias("total"))
+    return (rates.select("n_words", "rate", F.explode("domains").alias("domain", "p")).groupBy("domain")
+            .agg(F.sum(F.col("n_words") * F.col("rate") * F.col("p")).alias("words")).crossJoin(F.broadcast(total))
+            .select("domain", (F.col("words") / F.col("total")).alias("share")))
 
 
 def mixed_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *, features: int = 2000,

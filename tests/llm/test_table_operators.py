@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from driftlog.llm.domain_mix import mixed_rates
+from driftlog.llm.domain_mix import fitted_rates, mixed_rates, reached_shares
 from driftlog.llm.jaccard_join import similar_groups
 from driftlog.llm.sentence_spans import without_repeats
 from driftlog.llm.site_lines import without_boilerplate
@@ -113,3 +113,15 @@ def test_rates_bring_domains_to_their_targets(spark, make_docs, odd_docs):
     assert len(odd) == 9 and odd[0] == odd[1] == odd[2] == 1.0
     assert mixed_rates(docs, labels.limit(0), {"poor": 1.0}).where("rate != 1").count() == 0
     assert mixed_rates(docs.limit(0), labels, {"poor": 1.0}).count() == 0
+    assert {r["domain"]: r["share"] for r in reached_shares(rates).collect()} == pytest.approx({"poor": 0.1, "sound": 0.9}, rel=0.01)
+
+
+def test_rates_meet_targets_of_domains_that_overlap(spark):
+    rng = random.Random(6)
+    toxic = [0.95 if k % 10 == 0 else rng.betavariate(1, 8) for k in range(2000)]
+    shares = spark.createDataFrame([(k, 100, p, 1 - p) for k, p in enumerate(toxic)], "doc_id long, n_words long, p0 double, p1 double")
+    reached = fitted_rates(shares, [0.02, 0.98]).agg(F.sum(F.col("p0") * F.col("rate")), F.sum(F.col("p1") * F.col("rate"))).first()
+    assert [x / 2000 for x in reached] == pytest.approx([0.02, 0.98], rel=0.003)
+    far = spark.createDataFrame([(0, 100, 0.2, 0.8), (1, 100, 0.4, 0.6)], shares.schema)  # no rates reach a share of 0.1
+    rates = {r["doc_id"]: r["rate"] for r in fitted_rates(far, [0.1, 0.9]).collect()}
+    assert rates == pytest.approx({0: 2 * 0.74 / 0.68, 1: 0}, abs=0.01)
