@@ -2,10 +2,11 @@
 
 A random walk through the words of a text (each step repeats or passes a word, as random bits of the
 step and the word say) embeds edit distance in Hamming distance: texts that few edits separate agree at
-most steps of the walk.  Windows that start at each word and cover an item's length are walked, and a
-few sampled steps form a bucket key.  Independent walks are repeated until an item with the allowed
-share of edits meets its copy with probability ``recall``.  Pairs in a bucket are verified by their
-exact edit distance.
+most steps of the walk.  Walks start at each word of a text, and at the beginning, the first quarter and the
+middle of an item, so that edits crowded in one part of it leave another to meet.  A few sampled steps
+form a bucket key.  Independent walks are repeated until items of every length class with the allowed
+share of edits, be they spread or all in one third, meet their copies with probability ``recall``.  Pairs in
+a bucket are verified by their exact edit distance on both sides of where they met.
 
 Windows that can't hold an item are not walked: an edit changes at most as many short runs of words as
 a run has words, so a copy of an item keeps a known number of the item's runs.
@@ -87,22 +88,37 @@ class ItemIndex:
         self.reach = max([len(w) + e for w, e in zip(self.words, self.edits)], default=0)
         random = np.random.default_rng(5)
         self.steps: list[dict[int, np.ndarray]] = []
-        self.buckets: list[dict[int, dict[int, list[int]]]] = []
+        self.buckets: list[dict[int, dict[int, list[tuple[int, int]]]]] = []
         kinds = np.array(self.kinds, int)
-        tried = random.permutation(len(self.words))[:200].repeat(8)
-        edited = _side_by_side([_edited(self.words[i], self.edits[i], random) for i in tried])
-        own = _side_by_side(self.words)
+        # Without edits, the beginning is enough.
+        anchors = [(i, at) for i, (w, e) in enumerate(zip(self.words, self.edits))
+                   for at in sorted({0, len(w) // 4, len(w) // 2} if e else {0})]
+        anchored, offsets = np.array(anchors, int).reshape(-1, 2).T
+        self.shift = max([at + self.edits[i] for i, at in anchors], default=0)
+        own, firsts = _side_by_side(self.words)
+        tried = np.concatenate([random.permutation(np.flatnonzero(kinds == k))[:100] for k in np.unique(kinds)]
+                               or [np.zeros(0, int)]).repeat(16)
+        parts = np.arange(len(tried)) % 4
+        copies = [_edited(self.words[i], self.edits[i], random, None if part == 3 else int(part)) for i, part in zip(tried, parts)]
+        edited, starts = _side_by_side(copies)
+        copy = np.arange(len(copies)).repeat([len(c) for c in copies])
+        places = np.concatenate([start + np.arange(len(c)) for start, c in zip(starts, copies)] or [starts])
+        groups = 4 * kinds[tried] + parts
         missed = np.ones(len(tried), bool)
-        while self.words and (not self.steps or missed.mean() > 1 - recall) and len(self.steps) < 64:
+        marked = lambda keys, items: keys ^ mix(items.astype(np.uint64))
+        while self.words and len(self.steps) < 64 and (
+                np.bincount(groups, missed) > (1 - recall) * np.bincount(groups)).any():
             turn = len(self.steps)
             steps = {int(k): np.sort(random.choice(2 ** (k - 1), min(SAMPLED, 2 ** (k - 1)), replace=False))
                      for k in np.unique(kinds)}
-            buckets: dict[int, dict[int, list[int]]] = {k: {} for k in steps}
-            for k, keys, others in zip(steps, walk_keys(*own, turn, list(steps.values())),
-                                       walk_keys(*edited, turn, list(steps.values()))):
-                for i in np.flatnonzero(kinds == k).tolist():
-                    buckets[k].setdefault(int(keys[i]), []).append(i)
-                missed &= (kinds[tried] != k) | (others != keys[tried])
+            buckets: dict[int, dict[int, list[tuple[int, int]]]] = {k: {} for k in steps}
+            for k, keys, others in zip(steps, walk_keys(own, firsts[anchored] + offsets, turn, list(steps.values())),
+                                       walk_keys(edited, places, turn, list(steps.values()))):
+                of_kind, like = np.flatnonzero(kinds[anchored] == k), np.flatnonzero(kinds[tried[copy]] == k)
+                for i in of_kind.tolist():
+                    buckets[k].setdefault(int(keys[i]), []).append(anchors[i])
+                met = np.isin(marked(others[like], tried[copy[like]]), marked(keys[of_kind], anchored[of_kind]))
+                missed[copy[like[met]]] = False
             self.steps.append(steps)
             self.buckets.append(buckets)
         self.keys = [{k: np.sort(np.array(list(b), np.uint64)) for k, b in buckets.items()} for buckets in self.buckets]
@@ -119,27 +135,31 @@ class ItemIndex:
         total = np.zeros(len(words) + self.reach + 1, np.int32)
         total[hits + 1] = 1
         total = np.cumsum(total)
-        starts = np.flatnonzero(total[self.reach:self.reach + len(words)] - total[:len(words)] >= self.least)
+        begins = np.cumsum(np.append(0, total[self.reach:self.reach + len(words)] - total[:len(words)] >= self.least))
+        starts = np.arange(len(words))
+        starts = starts[begins[1:] > begins[np.maximum(starts - self.shift, 0)]]
         if not len(starts):
             return []
-        found: Counter[tuple[int, int]] = Counter()
+        found: Counter[tuple[int, int, int]] = Counter()
         for turn, steps in enumerate(self.steps):
             kinds = list(steps)
             for kind, keys in zip(kinds, walk_keys(words, starts, turn, [steps[k] for k in kinds])):
                 known = self.keys[turn][kind]
                 for k in np.flatnonzero(known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys):
-                    found.update((i, int(starts[k])) for i in self.buckets[turn][kind][int(keys[k])])
+                    found.update((i, int(starts[k]), at) for i, at in self.buckets[turn][kind][int(keys[k])])
         matches: list[tuple[int, int, int, int]] = []
-        for (i, start), _ in found.most_common():
+        for (i, met, at), _ in found.most_common():
             item, most = self.words[i], self.edits[i]
+            start = met - at
             if any(m[:2] == (i, 0) and start < m[3] and m[2] < start + len(item) for m in matches):
                 continue  # next to a whole copy, which is the better match
-            window = words[start:start + len(item) + most]
-            if np.isin(item, window, invert=True).sum() > most:
+            low, high = max(start - most, 0) if at else met, start + len(item) + most
+            if np.isin(item, words[low:high], invert=True).sum() > most:
                 continue  # each of these words needs an edit
-            edits, length = edit_distance(item, window)
-            if edits <= most:
-                matches.append((i, edits, start, start + length))
+            edits, length = edit_distance(item[at:], words[met:high])
+            before, back = edit_distance(item[:at][::-1], words[low:met][::-1])
+            if edits + before <= most:
+                matches.append((i, edits + before, met - back, met + length))
         best: list[tuple[int, int, int, int]] = []
         for i, edits, start, end in sorted(matches):
             if not any(m[0] == self.ids[i] and start < m[2] and m[1] < end for m in best):
@@ -159,11 +179,12 @@ def _side_by_side(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             np.cumsum([0, *(len(row) + 66 for row in rows)])[:-1])
 
 
-def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """``words`` after some random replacements, deletions and insertions."""
+def _edited(words: np.ndarray, edits: int, random: np.random.Generator, third: int | None = None) -> np.ndarray:
+    """``words`` after some random replacements, deletions and insertions, all in one ``third`` (0, 1 or 2) if given."""
     out = list(words)
     for _ in range(edits):
-        at, kind = int(random.integers(len(out))), random.integers(3)
+        at = int(random.integers(len(out)) if third is None else (third + random.random()) * len(out) / 3)
+        kind = random.integers(3)
         out[at:at + (kind != 2)] = [] if kind == 1 and len(out) > 1 else [np.uint64(random.integers(2**62))]
     return np.array(out, np.uint64)
 

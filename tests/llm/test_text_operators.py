@@ -76,6 +76,17 @@ def test_walks_reach_their_recall():
     assert hit >= 0.9 * len(rows)
 
 
+@pytest.mark.parametrize("third", [0, 1, 2])
+def test_items_are_found_when_their_edits_are_crowded(third):
+    rng = np.random.default_rng(4)
+    rows = [rng.integers(1, 2**62, n).astype(np.uint64) for n in rng.integers(15, 60, 150)]
+    index = edit_search.ItemIndex([(k, " ".join(map(str, r))) for k, r in enumerate(rows)], 0.15, 0.95)
+    around = rng.integers(1, 2**62, (2, 40)).astype(np.uint64)
+    hit = sum(k in [m[0] for m in index.search(np.concatenate((around[0], edit_search._edited(w, e, rng, third), around[1])))]
+              for k, (w, e) in enumerate(zip(index.words, index.edits)))
+    assert hit >= 0.9 * len(rows)
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
