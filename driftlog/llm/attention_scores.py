@@ -1,13 +1,14 @@
 """Log probabilities of whole texts under a causal self-attention model of subword ids.
 
 Every id belongs to a class: frequent ids have their own, others share one with ids of similar
-frequency.  Attention over the preceding tokens gives the class of the next token, and the counts of
-all training texts give the token within its class, so probabilities add up to one over all ids.
+frequency.  Attention over the preceding tokens gives the class of the next token.  The counts of all
+training texts give the token within its class, depending on the class of the token before it, so
+probabilities add up to one over all ids.
 A text is laid out in blocks of ``BLOCK`` tokens; a window is a block with the one before it as
 context, so windows overlap and each token is scored once.
 
-The attention weights are trained in numpy on a fixed share of the training texts, which grows with
-them: replicas train on a part each and their weights are averaged after every pass.
+The attention weights are trained in numpy on all training texts: every partition trains a replica, and
+the replicas' weights are averaged after each pass.
 
 Null and empty texts hold only the end token.  Without any training text the probabilities are uniform.
 """
@@ -56,12 +57,26 @@ class AttentionModel:
         weight = counts + 0.5
         total = np.bincount(self.classes, weight, CLASSES)
         self.within = np.log(weight / total[self.classes]).astype(np.float32)
+        self.after: np.ndarray | None = None
         random = np.random.default_rng(seed)
         start = lambda *shape: random.normal(0, 0.2, shape).astype(np.float32)
         self.weights = {"query": start(CLASSES, WIDTH), "key": start(CLASSES, WIDTH), "value": start(CLASSES, WIDTH),
                         "out": start(WIDTH, CLASSES), "place": np.zeros(2 * BLOCK, np.float32),
                         "last": np.tile(np.log((total + 1e-9) / total.sum()).astype(np.float32), (CLASSES, 1))}
 
+    def learn_pairs(self, before: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Let an id's share of its class depend on the class before it, from how often each pair occurs.
+
+        The more different ids follow a class, the more the share without context counts.
+        """
+        self.after = np.zeros((CLASSES, len(self.within)), np.float32)
+        self.after[before, ids] = counts
+        share = np.exp(self.within)
+        for row in self.after:
+            total = np.bincount(self.classes, row, CLASSES)
+            kinds = np.bincount(self.classes, row > 0, CLASSES) + 1
+            row[:] = np.log((row + kinds[self.classes] * share) / (total + kinds)[self.classes])
+
     def windows(self, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Classes that each window sees (``CLASSES`` for none), its targets, whether they count, and each text's first window."""
         sizes = np.array([-(-(len(x) - 1) // BLOCK) + 1 for x in ids], np.int64)
@@ -96,12 +111,12 @@ class AttentionModel:
         seen, target, real, firsts = self.windows(ids)
         total = np.zeros(len(seen) + 1)
         for k in range(0, len(seen), 512):
-            scores = self.forward(seen[k:k + 512])[4]
+            now, _, _, _, scores, _ = self.forward(seen[k:k + 512])
             scores -= scores.max(axis=2, keepdims=True)
             goal = target[k:k + 512]
             hit = np.take_along_axis(scores, self.classes[goal][:, :, None].astype(np.int64), 2)[:, :, 0]
             np.exp(scores, out=scores)
-            logs = hit - np.log(scores.sum(axis=2)) + self.within[goal]
+            logs = hit - np.log(scores.sum(axis=2)) + (self.within[goal] if self.after is None else self.after[now, goal])
             total[k + 1:k + 1 + len(logs)] = (logs * real[k:k + 512]).sum(axis=1)
         total = np.cumsum(total)
         return total[np.append(firsts[1:], len(seen))] - total[firsts]
@@ -147,8 +162,8 @@ def _ids(column: pa.Array, end: int) -> list[np.ndarray]:
     return [np.concatenate((edge, np.frombuffer(x.as_buffer(), np.uint16), edge)) for x in column]
 
 
-def fit_model(tokens: DataFrame, end: int, *, one_in: int = 64, replicas: int = 24, passes: int = 4) -> AttentionModel:
-    """Learn from ``tokens`` (doc_id, ids): token counts from all rows, attention weights from one in ``one_in``."""
+def fit_model(tokens: DataFrame, end: int, *, passes: int = 4) -> AttentionModel:
+    """Learn token counts and attention weights from all rows of ``tokens`` (doc_id, ids)."""
     def count(batches):
         total = np.zeros(end + 1, np.int64)
         for batch in batches:
@@ -162,8 +177,18 @@ def fit_model(tokens: DataFrame, end: int, *, one_in: int = 64, replicas: int =
     counts = np.zeros(end + 1)
     counts[found["id"].to_numpy(int)] = found["n"].to_numpy(float)
     model = AttentionModel(counts)
-    sample = stored(tokens.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("ids")
-                    .repartition(replicas), "training_texts")
+
+    def pairs(batches, classes=model.classes):
+        total = np.zeros(CLASSES * (end + 1), np.int64)
+        for batch in batches:
+            rows = _ids(batch.column("ids"), end)
+            for k in range(0, len(rows), 256):
+                total += np.bincount(np.concatenate([classes[x[:-1]].astype(np.int64) * (end + 1) + x[1:] for x in rows[k:k + 256]]),
+                                     minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
+
+    found = tokens.select("ids").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     for turn in range(passes):
         def learn(batches, model=model, turn=turn):
             moments: dict = {}
@@ -177,7 +202,7 @@ def fit_model(tokens: DataFrame, end: int, *, one_in: int = 64, replicas: int =
                 flat = np.concatenate([x.ravel() for x in model.weights.values()]).astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat.tobytes()])], ["n", "weights"])
 
-        parts = sample.mapInArrow(learn, "n long, weights binary").collect()
+        parts = tokens.select("ids").mapInArrow(learn, "n long, weights binary").collect()
         if not parts:
             break
         flat = np.average([np.frombuffer(p["weights"], np.float32) for p in parts], axis=0, weights=[p["n"] for p in parts])
@@ -185,6 +210,7 @@ def fit_model(tokens: DataFrame, end: int, *, one_in: int = 64, replicas: int =
         for name, x in model.weights.items():
             model.weights[name] = flat[at:at + x.size].reshape(x.shape).astype(np.float32)
             at += x.size
+    model.learn_pairs(*np.divmod(found["pair"].to_numpy(int), end + 1), found["n"].to_numpy(float))
     return model
 
 

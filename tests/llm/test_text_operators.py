@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftlog.llm import edit_search
-from driftlog.llm.attention_scores import AttentionModel, model_scores
+from driftlog.llm.attention_scores import AttentionModel, fit_model, model_scores
 from driftlog.llm.edit_counts import encoding, counts_after_edits
 from driftlog.llm.language_filters import LanguageFilters
 from driftlog.llm.quality_forest import FORESTS, STATISTICS, quality_verdicts, text_statistics
@@ -153,6 +153,20 @@ def test_attention_probabilities_add_up_and_gradients_are_right():
         assert (loss[0] - loss[1]) / 0.1 == pytest.approx(float(gradients[name][at]), abs=2e-3)
 
 
+def test_attention_learns_from_every_text(spark):
+    texts = [np.array([3, 150, 9, 160] * 20, np.uint16), np.array([5, 170, 7, 180] * 20, np.uint16)]
+    tokens = spark.createDataFrame([(k, bytearray(x.tobytes())) for k, x in enumerate(texts)], "doc_id long, ids binary")
+    model = fit_model(tokens, 199)
+    edge = np.array([199], np.uint16)
+    start = np.concatenate((edge, texts[0]))
+    whole = model.log_probabilities([start])[0]
+    following = np.exp(model.log_probabilities([np.append(start, k).astype(np.uint16) for k in range(200)]) - whole)
+    assert following.sum() == pytest.approx(1, abs=1e-3)
+    untrained = AttentionModel(np.bincount(np.concatenate([*texts, edge, edge]), minlength=200).astype(float))
+    assert all((model.log_probabilities([x]) > untrained.log_probabilities([x])).all() for x in texts)
+    assert not np.allclose(model.weights["out"], untrained.weights["out"])
+
+
 def test_attention_scores_of_odd_texts(spark, odd_docs, vocabulary):
     found = {r["doc_id"]: r["score"] for r in model_scores(odd_docs, F.lit(True), vocabulary).collect()}
     assert len(found) == 9 and found[0] == pytest.approx(found[1]) and found[6] == pytest.approx(found[7])
