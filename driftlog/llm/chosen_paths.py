@@ -1,13 +1,14 @@
 """Groups of documents that share most of their word shingles, by trees of chosen paths.
 
 Every document has a signature of ``COORDINATES`` minwise tokens.  A tree sends the documents of a node to its children
-by their tokens in ``BRANCHES`` coordinates, which the node chooses, so similar documents stay together on some path while
-others part.  Nodes are split until few comparisons are left in them, and these are made on whole shingle sets.  As many
-independent trees are used as the wanted recall takes.
+by their tokens in one or two coordinates, which the node chooses, so similar documents stay together on some path while
+others part.  Nodes are split until they are small, and what is left in a node is compared exhaustively: first by
+sketches, then on whole shingle sets.  As many independent trees are used as the wanted recall takes.
 
 Documents only have to be compared as long as they may be in different groups.  Those of a node are first compared with
 its most central one, which shares the most nodes with others and mostly is what near copies were made from.  Only nodes
-that this leaves in several groups are compared in full or split again.
+that this leaves in several groups are split or compared exhaustively.  A node that stays large at the greatest depth is
+cut into blocks, and every pair of blocks is compared by a task of its own.
 
 A text that is null, empty or without words has no shingles and links with nothing; one with fewer words than a shingle
 has one shingle, the whole text.  Equal sets are compared once.  Rows that share an id are one document with the links of
@@ -17,6 +18,7 @@ each; a row without an id only joins the group of an equal set.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,14 @@ from driftlog.llm.words import mix, shingles, texts
 from driftlog.session import table
 
 COORDINATES = 64
-BRANCHES = 2
-START = 2
-#: A node with at most this many documents outside its main group is compared in full.
-FEW = 64
-#: At this depth all nodes are.
-DEEPEST = 8
+#: Depth at which nodes are first looked at, and at which they are no longer split.
+START, DEEPEST = 2, 5
+#: Most documents of a node or block that one task compares.
+LEAF = 4096
+#: Bits of the sketch that tells how much two sets differ at least.
+BITS = 1024
+#: Sets with this many shingles are also judged by their signatures.
+LARGE = 1000
 _MASK = np.uint64(COORDINATES - 1)
 
 
@@ -53,89 +57,89 @@ def signature(tokens: np.ndarray) -> np.ndarray:
     return mix(least[source] + np.arange(COORDINATES, dtype=np.uint64))
 
 
-def children(nodes: np.ndarray, minwise: np.ndarray) -> np.ndarray:
-    """The next nodes of a document's ``nodes``, ``BRANCHES`` each."""
-    out = []
-    for branch in range(BRANCHES):
-        chosen = (mix(nodes, 101 + branch) & _MASK).astype(np.int64)
-        if branch:  # another coordinate than the first
-            chosen = np.where(chosen == first, (chosen + 1) % COORDINATES, chosen)
-        else:
-            first = chosen
-        out.append(mix(nodes ^ minwise[chosen], branch))
-    return np.concatenate(out)
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each of ``BITS`` hashed buckets, set for an odd number of tokens: sets differ in as many tokens at least."""
+    odd = np.bincount((mix(tokens, 77) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def children(nodes: np.ndarray, minwise: np.ndarray, branches: float) -> np.ndarray:
+    """The next nodes of a document's ``nodes``: one for each, and a second for some, ``branches`` on average."""
+    first, second = (mix(nodes, seed) & _MASK for seed in (101, 102))
+    more = mix(nodes, 103) < np.uint64((branches - 1) * 2**64)
+    return np.concatenate([mix(nodes ^ minwise[first.astype(np.int64)]), mix(nodes ^ minwise[second.astype(np.int64)], 1)[more]])
 
 
 def trees_for(recall: float, similarity: float) -> int:
     """Trees that keep a pair of this similarity together in at least one with probability ``recall``."""
-    together = 1.0
+    together, more = 1.0, 1 / similarity - 1
     for _ in range(DEEPEST):
-        together = 1 - (1 - similarity * together) ** BRANCHES
+        stays = similarity * together
+        together = stays + more * stays * (1 - stays)
     return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
 def chosen_path_groups(docs: DataFrame, *, size: int, percent: int, recall: float = 0.9999) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest id that links reach) of every row, for links of at least ``percent``
     Jaccard similarity between sets of ``size``-word shingles."""
-    trees = mix(np.arange(trees_for(recall, percent / 100), dtype=np.uint64), 7)
+    trees, branches = mix(np.arange(trees_for(recall, percent / 100), dtype=np.uint64), 7), 100 / percent
 
     def describe(batches):
         for batch in batches:
             sets = [shingles(text, size) for text in texts(batch.column("text"))]
             with np.errstate(over="ignore"):
                 keys = [np.array([mix(s, 91).sum(dtype=np.uint64), mix(s, 92).sum(dtype=np.uint64)]).tobytes() for s in sets]
-            minwise = [signature(s).tobytes() if len(s) else b"" for s in sets]
+            traits = [np.concatenate((signature(s), sketch(s))).tobytes() if len(s) else b"" for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(keys, pa.binary()), pa.array(minwise, pa.binary())], ["doc_id", "n", "key", "minwise"])
+                                              pa.array(keys, pa.binary()), pa.array(traits, pa.binary())], ["doc_id", "n", "key", "traits"])
 
     def start(batches):
         for batch in batches:
             nodes = []
-            for minwise in batch.column("minwise"):
-                own, minwise = trees, np.frombuffer(minwise.as_buffer(), np.uint64)
+            for minwise in _traits(batch):
+                own = trees
                 for _ in range(START):
-                    own = children(own, minwise)
+                    own = children(own, minwise, branches)
                 nodes.append(np.unique(own))
             yield _posts(batch, nodes)
 
     def split(batches):
         for batch in batches:
             nodes = batch.column("node").to_numpy().view(np.uint64)
-            yield _posts(batch, [children(nodes[k:k + 1], np.frombuffer(minwise.as_buffer(), np.uint64))
-                                 for k, minwise in enumerate(batch.column("minwise"))])
+            yield _posts(batch, [children(nodes[k:k + 1], minwise, branches) for k, minwise in enumerate(_traits(batch))])
 
-    described = stored(docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, key binary, minwise binary"), "signatures")
-    classes = stored(described.where("n > 0 and doc_id is not null").groupBy("n", "key")
-                     .agg(F.min("doc_id").alias("class"), F.first("minwise").alias("minwise")), "equal_sets")
-    signed = classes.select(F.col("class").alias("doc_id"), "n", "minwise")
+    described = stored(docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, key binary, traits binary"), "set_traits")
+    classes = (described.where("n > 0 and doc_id is not null").groupBy("n", "key").agg(F.min("doc_id").alias("class")))
+    members = stored(described.select("doc_id", "n", "key").join(classes, ["n", "key"], "left").select("doc_id", "n", "class"), "equal_sets")
+    described = described.where("n > 0").join(members.where("doc_id = class").select("doc_id").distinct(), "doc_id", "left_semi")
     post = "node long, doc_id long"
-    posts, links, depth = signed.mapInArrow(start, post), None, START
-    while True:
-        posts = _together(posts)
-        stars = matching_pairs(docs, _of_like_size(_central_pairs(posts), signed, percent), *_match(size, percent))
-        links = stored(stars if links is None else links.union(stars), "links")
-        posts = _apart(posts, components(links))
-        full = F.lit(True) if depth >= DEEPEST else F.col("others") <= FEW
-        pairs = _pairs_between_groups(posts.where(full))
-        links = stored(links.union(matching_pairs(docs, _of_like_size(pairs, signed, percent), *_match(size, percent))), "links")
-        posts = posts.where(~full).select("node", "doc_id")
+    verified = lambda pairs: matching_pairs(docs, pairs, lambda text: shingles(text, size), lambda x, y: similar(x, y, percent))
+
+    posts = _together(described.select("doc_id", "traits").mapInArrow(start, post))
+    links = stored(verified(_central_pairs(posts)), "central_links")
+    groups = stored(components(links).select(F.col("node").alias("doc_id"), "component"), "central_groups")
+    posts, leaves = _divided(posts, groups), []
+    for _ in range(START, DEEPEST):
+        leaves.append(posts.where(F.col("number") <= LEAF))
+        posts = posts.where(F.col("number") > LEAF)
         if posts.isEmpty():
             break
-        posts, depth = posts.join(signed, "doc_id").select("node", "doc_id", "minwise").mapInArrow(split, post), depth + 1
-    groups = components(links).withColumnRenamed("node", "class")
-    return (described.select("doc_id", "n", "key").join(classes.select("n", "key", "class"), ["n", "key"], "left")
-            .join(groups, "class", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class", "doc_id").alias("component_id")))
+        posts = posts.select("node", "doc_id").join(described.select("doc_id", "traits"), "doc_id").select("node", "doc_id", "traits")
+        posts = _divided(_together(posts.mapInArrow(split, post)), groups)
+    pairs = _close_pairs(reduce(DataFrame.unionByName, [*leaves, posts]), described, percent)
+    groups = components(links.union(stored(verified(pairs), "other_links"))).withColumnRenamed("node", "class")
+    return members.join(groups, "class", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class", "doc_id").alias("component_id"))
 
 
-def _posts(batch: pa.RecordBatch, nodes: list[np.ndarray]) -> pa.RecordBatch:
-    ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in nodes])
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([*nodes, np.zeros(0, np.uint64)]).view(np.int64)), pa.array(ids, pa.int64())],
-                                      ["node", "doc_id"])
+def _traits(batch: pa.RecordBatch):
+    return (np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("traits"))
 
 
-def _match(size: int, percent: int):
-    return (lambda text: shingles(text, size)), (lambda x, y: similar(x, y, percent))
+def _posts(batch: pa.RecordBatch, nodes: list[np.ndarray]) -> pa.RecordBatch:
+    ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in nodes])
+    nodes = np.concatenate([*nodes, np.zeros(0, np.uint64)]).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(ids, pa.int64())], ["node", "doc_id"])
 
 
 def _together(posts: DataFrame) -> DataFrame:
@@ -148,31 +152,71 @@ def _central_pairs(posts: DataFrame) -> DataFrame:
     """Each document with the most central one of each of its nodes."""
     central = posts.groupBy("doc_id").agg(F.sum("number").alias("weight"))
     best = posts.join(central, "doc_id").groupBy("node").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("b"))
-    return posts.join(best, "node").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
-
-
-def _of_like_size(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose numbers of shingles allow a link."""
-    side = lambda x: signed.select(F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b"))
-
-
-def _apart(posts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents of nodes that hold several groups, with ``main``, the largest group of the node, and the number of ``others``."""
-    placed = (posts.select("node", "doc_id", "number").join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    sizes = placed.groupBy("node", "component").agg(F.count("*").alias("size"), F.max("number").alias("number"))
-    main = (sizes.groupBy("node").agg(F.max(F.struct("size", "component")).alias("m"), F.max("number").alias("number"))
-            .select("node", F.col("m.component").alias("main"), (F.col("number") - F.col("m.size")).alias("others")).where("others > 0"))
-    return stored(placed.drop("number").join(main, "node"), "divided_nodes")
-
-
-def _pairs_between_groups(posts: DataFrame) -> DataFrame:
-    """All pairs of documents that are in one node and in different groups."""
-    left = posts.where("component != main").select("node", F.col("doc_id").alias("a"), F.col("component").alias("ca"))
-    right = posts.select("node", F.col("doc_id").alias("b"), F.col("component").alias("cb"), "main")
-    return left.join(right, "node").where("ca > cb or cb = main").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return posts.join(best, "node").select(F.col("doc_id").alias("a"), "b")
+
+
+def _divided(posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes whose documents are in several groups, with the ``component`` of each document and the largest, ``main``."""
+    placed = posts.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = placed.groupBy("node", "component").agg(F.count("*").alias("size"))
+    main = (sizes.groupBy("node").agg(F.max(F.struct("size", "component")).alias("m"), F.count("*").alias("groups"))
+            .where("groups > 1").select("node", F.col("m.component").alias("main")))
+    return stored(placed.join(main, "node"), "divided_nodes")
+
+
+def _close_pairs(posts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents that share a node, are in different groups, and whose sketches leave room for a link."""
+    blocks = F.ceil(F.col("number") / LEAF)
+    dealt = (posts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+                     "doc_id", "component", "main"))
+    keys = "node", "low", "high"
+    rows = dealt.join(described.select("doc_id", "n", "traits"), "doc_id")
+
+    def compare(batches):
+        rest = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*rest, batch]).combine_chunks()
+            starts = _changes(rows, keys)
+            yield _compared(rows.slice(0, starts[-1]), starts[:-1], percent)
+            rest = rows.slice(starts[-1]).to_batches()
+        if rest:
+            yield _compared(pa.Table.from_batches(rest), [0], percent)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+
+
+def _changes(rows: pa.Table, keys: tuple[str, ...]) -> list[int]:
+    """The rows at which a new key begins."""
+    values = [rows.column(key).to_numpy() for key in keys]
+    return np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in values], axis=0))).tolist()
+
+
+def _compared(rows: pa.Table, starts: list[int], percent: int) -> pa.RecordBatch:
+    """Pairs within each stretch of rows, from different groups and, of two blocks, from different ones."""
+    found = [np.zeros((2, 0), np.int64)]
+    if len(rows):
+        ids, group, main, block, low, high, n = (rows.column(c).to_numpy() for c in (
+            "doc_id", "component", "main", "block", "low", "high", "n"))
+        traits = np.array([np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("traits")])
+    for start, end in zip(starts, [*starts[1:], len(rows)]):
+        own = np.arange(start, end)
+        for left in np.array_split(own[group[own] != main[own]], len(own) // 64 + 1):
+            apart = (group[left][:, None] > group[own]) | (group[own] == main[own])
+            apart &= (low[start] == high[start]) | (block[left][:, None] != block[own])
+            apart &= 100 * np.minimum(n[left][:, None], n[own]) >= percent * np.maximum(n[left][:, None], n[own])
+            x, y = np.nonzero(apart)
+            x, y = left[x], own[y]
+            bits = np.bitwise_count(traits[x, COORDINATES:] ^ traits[y, COORDINATES:]).sum(1, dtype=np.int64)
+            near = (100 + percent) * bits <= (100 - percent) * (n[x] + n[y])
+            x, y = x[near], y[near]
+            # five standard deviations less than sets at the limit have in common
+            least = COORDINATES * percent / 100 - 5 * math.sqrt(COORDINATES * percent * (100 - percent)) / 100
+            near = (np.minimum(n[x], n[y]) < LARGE) | ((traits[x, :COORDINATES] == traits[y, :COORDINATES]).sum(1) >= least)
+            found.append(np.stack((np.maximum(ids[x], ids[y])[near], np.minimum(ids[x], ids[y])[near])))
+    pairs = np.unique(np.concatenate(found, 1), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
