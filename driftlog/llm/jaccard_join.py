@@ -24,17 +24,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from driftlog.llm.graph import components
+from driftlog.llm.set_pairs import BROADCAST_ROWS, matching_pairs, shared, similar
 from driftlog.llm.tables import stored
 from driftlog.llm.words import mix, shingles, texts
 from driftlog.session import table
 
 ORDERS = 3
 WORDS = 8
-#: Document ids that a join may send to every task: 16 MB.
-BROADCAST_IDS = 1_000_000
 _PARITY = "struct<" + ", ".join(f"w{k}: bigint" for k in range(WORDS)) + ">"
 _SLICES = 64
 
@@ -115,7 +113,9 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
                     .select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")), "shingle_classes")
     posts = (described.where("n > 0").join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
              .select("doc_id", F.explode("tokens").alias("token")))
-    pivots = posts.groupBy("token").agg(F.min("doc_id").alias("b"), F.count("*").alias("m")).where("m > 1").drop("m")
+    pivots = stored(posts.groupBy("token").agg(F.min("doc_id").alias("b"), F.count("*").alias("m")).where("m > 1").drop("m"), "pivots")
+    if pivots.count() <= BROADCAST_ROWS:  # spares the tokens another shuffle
+        pivots = F.broadcast(pivots)
     posts = stored(posts.join(pivots, "token"), "shared_tokens")
     side = lambda x: described.select(
         F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"), F.col("parity").alias(f"p{x}"))
@@ -139,51 +139,14 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
 
 def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     """The pairs (a, b) whose documents share a prefix token under every other order and are similar enough."""
-    def sets(batches):
-        for batch in batches:
-            found = [shingles(text, size) for text in texts(batch.column("text"))]
-            orders = [_binary([np.sort(prefix(s, percent, levels, k).astype(np.uint32)) for s in found])
-                      for k in range(1, ORDERS)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.StructArray.from_arrays(orders, [f"o{k}" for k in range(1, ORDERS)]),
-                 _binary(found)], ["doc_id", "orders", "shingles"])
-
-    @F.arrow_udf(T.BooleanType())
-    def meet(left: pa.Array, right: pa.Array) -> pa.Array:
-        keep = np.ones(len(left), bool)
-        for k in range(ORDERS - 1):
-            for i, (x, y) in enumerate(zip(left.field(k), right.field(k))):
-                keep[i] = keep[i] and _shared(x, y, np.uint32) > 0
-        return pa.array(keep)
-
-    @F.arrow_udf(T.BooleanType())
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(left, right):
-            both = _shared(x, y, np.uint64)
-            found.append(100 * both >= percent * ((x.as_buffer().size + y.as_buffer().size) // 8 - both))
-        return pa.array(found, pa.bool_())
-
-    pairs = stored(pairs, "candidates")
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate_ids")
-    if needed.count() <= BROADCAST_IDS:  # spares the other texts a shuffle
-        needed = F.broadcast(needed)
-    orders = ", ".join(f"o{k}: binary" for k in range(1, ORDERS))
-    found = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-                   .mapInArrow(sets, f"doc_id long, orders struct<{orders}>, shingles binary"), "candidate_sets")
-    side = lambda id_, value: found.select(F.col("doc_id").alias(id_), F.col(value).alias(f"{value}_{id_}"))
-    kept = (pairs.join(side("a", "orders"), "a").join(side("b", "orders"), "b")
-            .where(meet("orders_a", "orders_b")).select("a", "b"))
-    return (kept.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-            .where(similar("shingles_a", "shingles_b")).select("a", "b").distinct())
-
-
-def _shared(x: pa.BinaryScalar, y: pa.BinaryScalar, kind: type) -> int:
-    """Number of common values of two sorted sets."""
-    x, y = np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind)
-    if not len(x) or not len(y):
-        return 0
-    return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    def prepare(text: np.ndarray) -> list[np.ndarray]:
+        tokens = shingles(text, size)
+        return [tokens, *[np.sort(prefix(tokens, percent, levels, k)) for k in range(1, ORDERS)]]
+
+    def match(x: list[np.ndarray], y: list[np.ndarray]) -> bool:
+        return all(shared(*both) for both in zip(x[1:], y[1:])) and similar(x[0], y[0], percent)
+
+    return matching_pairs(docs, pairs, prepare, match)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
