@@ -126,9 +126,13 @@ def chosen_path_groups(docs: DataFrame, *, size: int, percent: int, recall: floa
             break
         posts = posts.select("node", "doc_id").join(described.select("doc_id", "traits"), "doc_id").select("node", "doc_id", "traits")
         posts = _divided(_together(posts.mapInArrow(split, post)), groups)
-    pairs = _close_pairs(reduce(DataFrame.unionByName, [*leaves, posts]), described, percent)
-    groups = components(links.union(stored(verified(pairs), "other_links"))).withColumnRenamed("node", "class")
-    return members.join(groups, "class", "left").select(
+    posts = reduce(DataFrame.unionByName, [*leaves, posts])
+    for nearest in (True, False):  # most groups grow together by nearest pairs, which spares their other pairs
+        links = links.union(stored(verified(_close_pairs(posts, described, percent, nearest)), "leaf_links"))
+        groups = stored(components(links).select(F.col("node").alias("doc_id"), "component"), "leaf_groups")
+        if nearest:
+            posts = _divided(posts.select("node", "doc_id", "number"), groups)
+    return members.join(groups.withColumnRenamed("doc_id", "class"), "class", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class", "doc_id").alias("component_id"))
 
 
@@ -164,8 +168,11 @@ def _divided(posts: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(placed.join(main, "node"), "divided_nodes")
 
 
-def _close_pairs(posts: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents that share a node, are in different groups, and whose sketches leave room for a link."""
+def _close_pairs(posts: DataFrame, described: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of documents that share a node, are in different groups, and whose sketches leave room for a link.
+
+    ``nearest`` takes only the one for each document and node whose sketches differ least.
+    """
     blocks = F.ceil(F.col("number") / LEAF)
     dealt = (posts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -179,10 +186,10 @@ def _close_pairs(posts: DataFrame, described: DataFrame, percent: int) -> DataFr
         for batch in batches:
             rows = pa.Table.from_batches([*rest, batch]).combine_chunks()
             starts = _changes(rows, keys)
-            yield _compared(rows.slice(0, starts[-1]), starts[:-1], percent)
+            yield _compared(rows.slice(0, starts[-1]), starts[:-1], percent, nearest)
             rest = rows.slice(starts[-1]).to_batches()
         if rest:
-            yield _compared(pa.Table.from_batches(rest), [0], percent)
+            yield _compared(pa.Table.from_batches(rest), [0], percent, nearest)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
@@ -193,7 +200,7 @@ def _changes(rows: pa.Table, keys: tuple[str, ...]) -> list[int]:
     return np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in values], axis=0))).tolist()
 
 
-def _compared(rows: pa.Table, starts: list[int], percent: int) -> pa.RecordBatch:
+def _compared(rows: pa.Table, starts: list[int], percent: int, nearest: bool) -> pa.RecordBatch:
     """Pairs within each stretch of rows, from different groups and, of two blocks, from different ones."""
     found = [np.zeros((2, 0), np.int64)]
     if len(rows):
@@ -210,11 +217,16 @@ def _compared(rows: pa.Table, starts: list[int], percent: int) -> pa.RecordBatch
             x, y = left[x], own[y]
             bits = np.bitwise_count(traits[x, COORDINATES:] ^ traits[y, COORDINATES:]).sum(1, dtype=np.int64)
             near = (100 + percent) * bits <= (100 - percent) * (n[x] + n[y])
-            x, y = x[near], y[near]
+            x, y, bits = x[near], y[near], bits[near]
             # five standard deviations less than sets at the limit have in common
             least = COORDINATES * percent / 100 - 5 * math.sqrt(COORDINATES * percent * (100 - percent)) / 100
             near = (np.minimum(n[x], n[y]) < LARGE) | ((traits[x, :COORDINATES] == traits[y, :COORDINATES]).sum(1) >= least)
-            found.append(np.stack((np.maximum(ids[x], ids[y])[near], np.minimum(ids[x], ids[y])[near])))
+            x, y, bits = x[near], y[near], bits[near]
+            if nearest:
+                order = np.lexsort((y, bits / (n[x] + n[y]), x))
+                order = order[np.unique(x[order], return_index=True)[1]]
+                x, y = x[order], y[order]
+            found.append(np.stack((np.maximum(ids[x], ids[y]), np.minimum(ids[x], ids[y]))))
     pairs = np.unique(np.concatenate(found, 1), axis=1)
     return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
