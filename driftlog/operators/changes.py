@@ -1,8 +1,7 @@
 """Change-data-capture: decode binlog change messages and fold them into replicas.
 
-Payloads stay as Variant values from parsing to output, so long decimals keep
-every digit and explicit nulls survive (a string map would round numbers and
-drop the difference between an absent column and a null one).
+Payloads stay as Variant values from parsing to output, so explicit nulls are told
+apart from absent columns; numbers are kept as they were written (1.50 stays 1.50).
 
 Folding is an aggregation, not a per-key scan: for every (table, key, column)
 the value of the newest event carrying that column is kept together with its
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftlog.functions.logs import json_object
+from driftlog.functions.written import mark_numbers, written_json, written_text
 from driftlog.operators.sizing import broadcast_if_small
 
 UPSERT_TYPES = ["insert", "update", "bootstrap-insert"]
@@ -43,17 +43,18 @@ def decode_changes(records: DataFrame, value: str = "value",
     Adds ``database``, ``table_name``, ``event_type`` (lower-cased; NULL when
     the message is not a JSON object), ``action``, ``bad`` (not an object with
     database, table, type and an object ``data``), ``data`` (map of
-    lower-cased column name to Variant; NULL for skipped events) and
-    ``payload`` (``data`` as JSON text).
+    lower-cased column name to Variant; NULL for skipped events),
+    ``payload`` (``data`` as JSON text) and ``changed_at`` (from the epoch seconds ``ts``).
     """
     skip_db = [d.lower() for d in (skip_databases if skip_databases is not None else SKIP_DATABASES)]
-    v = json_object(F.col(value))
+    v = json_object(mark_numbers(F.col(value)))
     rows = records.withColumn("__v", v)
     db = F.lower(F.try_variant_get("__v", "$.database", "string"))
     tbl = F.lower(F.try_variant_get("__v", "$.table", "string"))
     typ = F.lower(F.try_variant_get("__v", "$.type", "string"))
     data = F.try_variant_get("__v", "$.data", "map<string,variant>")
-    rows = rows.withColumns({"database": db, "table_name": tbl, "event_type": typ, "__data": data})
+    at = F.timestamp_seconds(written_text(F.try_variant_get("__v", "$.ts", "variant")).try_cast("long"))
+    rows = rows.withColumns({"database": db, "table_name": tbl, "event_type": typ, "__data": data, "changed_at": at})
     bad = (F.col("__v").isNull() | F.col("database").isNull() | F.col("table_name").isNull()
            | F.col("event_type").isNull() | F.col("__data").isNull())
     action = (F.when(bad, F.lit("skip"))
@@ -64,30 +65,30 @@ def decode_changes(records: DataFrame, value: str = "value",
     rows = rows.withColumn("bad", bad).withColumn("action", action)
     kept = F.col("action") != "skip"
     rows = rows.withColumn("data", F.when(kept, _lower_keys(F.col("__data"))))
-    return rows.withColumn("payload", F.to_json("data")).drop("__v", "__data")
+    return rows.withColumn("payload", written_json(F.to_json("data"))).drop("__v", "__data")
 
 
 def enabled_keys(meta: DataFrame) -> DataFrame:
-    """(database_table, key_column) of enabled entries, both lower-cased; one per table."""
+    """Per table the sorted names of its enabled key columns, all lower-cased."""
     return (meta.where(F.col("enabled") == 1)
-                .select(F.lower("database_table").alias("database_table"),
-                        F.lower("key_column").alias("key_column"))
-                .groupBy("database_table").agg(F.min("key_column").alias("key_column")))
+                .groupBy(F.lower("database_table").alias("database_table"))
+                .agg(F.array_sort(F.collect_set(F.lower("key_column"))).alias("__keys")))
 
 
 def resolve_keys(decoded: DataFrame, meta: DataFrame, max_meta_rows: int = 1_000_000) -> DataFrame:
-    """Upsert and delete events with their table's key column and the key value as text.
+    """Upsert and delete events with their key column and the key value as text, as it was written.
 
-    The key value is the text of the data value under the key column, exactly
-    as written (numbers unrounded); NULL when the table has no enabled entry or
-    the column is absent.
+    Of several enabled columns of a table, an event's key is the first by name that has a value in its
+    data (without any, the first by name, with a NULL value). Both are NULL for a table without one.
     """
     keys = broadcast_if_small(enabled_keys(meta), max_meta_rows)
     events = decoded.where(F.col("action").isin("upsert", "delete")).withColumn(
         "database_table", F.concat_ws(".", "database", "table_name"))
+    text = lambda name: written_text(F.try_element_at(F.col("data"), name))
     joined = events.join(keys, "database_table", "left").drop("database_table")
-    value = F.try_element_at(F.col("data"), F.col("key_column"))
-    return joined.withColumn("key_value", F.try_variant_get(value, "$", "string"))
+    present = F.filter("__keys", lambda name: text(name).isNotNull())
+    return (joined.withColumn("key_column", F.coalesce(F.get(present, F.lit(0)), F.get("__keys", F.lit(0))))
+            .withColumn("key_value", text(F.col("key_column"))).drop("__keys"))
 
 
 def change_ops(resolved: DataFrame, order: list[str]) -> DataFrame:
@@ -102,7 +103,7 @@ def change_ops(resolved: DataFrame, order: list[str]) -> DataFrame:
     writes = F.when(F.col("action") == "upsert",
                     F.transform(F.map_entries("data"),
                                 lambda e: F.struct(e["key"].alias("column_name"),
-                                                   F.to_json(e["value"]).alias("value"))))
+                                                   written_json(F.to_json(e["value"])).alias("value"))))
     delete = F.when(F.col("action") == "delete",
                     F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
                                      F.lit(None).cast("string").alias("value"))))
@@ -135,17 +136,51 @@ def live_cells(state: DataFrame) -> DataFrame:
     return state.where(F.col("column_name").isNotNull())
 
 
+def json_row(cells: Column) -> Column:
+    """An array of (column_name, value as JSON text) as one JSON object, names sorted."""
+    quoted = lambda name: F.regexp_replace(F.to_json(F.array(name)), r"^\[|\]$", "")
+    members = F.transform(F.array_sort(cells), lambda e: F.concat(quoted(e["column_name"]), F.lit(":"), e["value"]))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
 def rows_from_cells(cells: DataFrame) -> DataFrame:
-    """One row per replica row: its live columns as one JSON object text (names sorted).
+    """One row per replica row: its live columns as one JSON object text.
 
     The list per row is bounded by the table's column count.
     """
+    return (cells.groupBy("database", "table_name", "key_value")
+            .agg(F.collect_list(F.struct("column_name", "value")).alias("__c"))
+            .select("database", "table_name", "key_value", json_row(F.col("__c")).alias("row")))
+
+
+def row_versions(resolved: DataFrame, order: list[str]) -> DataFrame:
+    """Every version that the resolved events made of each row, with the time it was valid.
+
+    An upsert makes a version of the live row's columns overlaid by its own; a delete ends the row, and a later
+    upsert starts with its own columns alone. ``order`` tells the events of a key apart. A column's value is carried
+    forward as a span of versions, up to the next write of that column or the end of the row, and the spans are
+    laid out per version, so the work is in proportion to the rows that come out.
+
+    Columns: database, table_name, key_value, version (from 1, continuing after deletes), valid_from, valid_to (the
+    time of the key's next event, NULL without one) and row_json.
+    """
     ids = ["database", "table_name", "key_value"]
-    grouped = cells.groupBy(*ids).agg(
-        F.array_sort(F.collect_list(F.struct("column_name", "value"))).alias("__c"))
-    quoted = lambda name: F.regexp_replace(F.to_json(F.array(name)), r"^\[|\]$", "")
-    members = F.transform("__c", lambda e: F.concat(quoted(e["column_name"]), F.lit(":"), e["value"]))
-    return grouped.select(*ids, F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("row"))
+    key = Window.partitionBy(*ids).orderBy(*order)
+    count = lambda action: F.sum(F.when(F.col("action") == action, 1).otherwise(0)).over(key)
+    events = (resolved.where(F.col("key_value").isNotNull())
+              .select(*ids, *order, "action", "data", F.col("changed_at").alias("valid_from"))
+              .withColumns({"version": count("upsert").cast("long"), "life": count("delete"),
+                            "valid_to": F.lead("valid_from").over(key)}).where("action = 'upsert'"))
+    life = Window.partitionBy(*ids, "life")
+    column = Window.partitionBy(*ids, "life", "column_name").orderBy("version")
+    spans = (events.withColumn("last", F.max("version").over(life))
+             .select(*ids, "life", "version", "last", F.explode("data").alias("column_name", "value"))
+             .withColumn("until", F.coalesce(F.lead("version").over(column) - 1, "last")))
+    cells = spans.select(*ids, "column_name", written_json(F.to_json("value")).alias("value"),
+                         F.explode(F.sequence("version", "until")).alias("version"))
+    rows = cells.groupBy(*ids, "version").agg(F.collect_list(F.struct("column_name", "value")).alias("__c"))
+    return (events.join(rows, [*ids, "version"])
+            .select(*ids, "version", "valid_from", "valid_to", json_row(F.col("__c")).alias("row_json")))
 
 
 def apply_changes(target: DataFrame, ops: DataFrame, key: str, database: str, table: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlog.operators.changes import (DECODED_COLUMNS, change_ops, decode_changes, fold_ops,
-                                        live_cells, resolve_keys, rows_from_cells)
+                                        live_cells, resolve_keys, row_versions, rows_from_cells)
 from driftlog.operators.sizing import spread_for_cpu
 from driftlog.session import fresh_path, table, work_path
 from driftlog.sources.rejects import write_rejects
@@ -53,6 +53,15 @@ def change_apply(spark: SparkSession, folder: str) -> DataFrame:
     return rows_from_cells(cells)
 
 
+def change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every replicated row with the time it was valid; redelivered events count once."""
+    events = change_events(spark, folder).dropDuplicates(["topic", *ORDER])
+    resolved = resolve_keys(decode_changes(events), change_key_meta(spark, folder))
+    return row_versions(spark.read.parquet(write_snapshot(
+        resolved.select("database", "table_name", "key_value", *ORDER, "action", "data", "changed_at"),
+        fresh_path(spark, "replicas", "history"))), ORDER)
+
+
 def billing_by_level(rows: DataFrame) -> DataFrame:
     """Invoices and refunds per member level.
 
@@ -121,10 +130,15 @@ a AS (
   WHERE database IS NOT NULL AND table_name IS NOT NULL AND event_type IS NOT NULL
     AND json_type(data) = 'OBJECT' AND database <> 'maxwell'),
 m AS (
-  SELECT lower(database_table) AS database_table, min(lower(key_column)) AS key_column
-  FROM change_key_meta WHERE enabled = 1 GROUP BY 1)
-SELECT a.kafka_partition, a.kafka_offset, a.database, a.table_name, a.action, m.key_column,
-  json_extract_string(a.data, '$."' || list_filter(json_keys(a.data), lambda k: lower(k) = m.key_column)[1] || '"')
-    AS key_value
-FROM a LEFT JOIN m ON m.database_table = a.database || '.' || a.table_name
-WHERE a.action IS NOT NULL"""
+  SELECT lower(database_table) AS database_table, list_sort(list(DISTINCT lower(key_column))) AS names
+  FROM change_key_meta WHERE enabled = 1 GROUP BY 1),
+k AS (
+  SELECT a.*, names,
+    list_filter(json_keys(a.data), lambda c: list_contains(names, lower(c)) AND
+      json_extract_string(a.data, '$."' || c || '"') IS NOT NULL) AS present
+  FROM a LEFT JOIN m ON m.database_table = a.database || '.' || a.table_name
+  WHERE a.action IS NOT NULL),
+c AS (SELECT *, coalesce(list_sort(list_transform(present, lambda c: lower(c)))[1], names[1]) AS key_column FROM k)
+SELECT kafka_partition, kafka_offset, database, table_name, action, key_column,
+  json_extract_string(data, '$."' || list_filter(present, lambda c: lower(c) = key_column)[1] || '"') AS key_value
+FROM c"""

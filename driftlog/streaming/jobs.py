@@ -22,7 +22,7 @@ from driftlog.plans.servicelogs import LOG_WORD_COUNT_SQL, PARSED_COLUMNS, parse
 from driftlog.session import fresh_path, table
 from driftlog.sources.tables import ACCESS_LOG, TOPIC_RECORDS
 from driftlog.sources.versioned import VersionedTable
-from driftlog.streaming.sinks import AdditiveTotals, KeyedChangelog, run_to_end, state_partitions
+from driftlog.streaming.sinks import KeyedChangelog, run_to_end, running_totals, state_partitions
 from driftlog.streaming.sources import folder_stream, table_stream
 
 COUNT_KEYS = ["window_start", "hostname", "servicename", "logtype"]
@@ -30,6 +30,7 @@ COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("hostname", T.StringType()),
     T.StructField("servicename", T.StringType()), T.StructField("logtype", T.StringType()),
     T.StructField("count", T.LongType())])
+LEVEL_TOTALS = T.StructType([T.StructField("logtype", T.StringType()), T.StructField("total", T.LongType())])
 
 
 def _log_stream(spark, folder, max_files=None):
@@ -113,7 +114,7 @@ def run_alerting(spark: SparkSession, stream: DataFrame, keywords: RefreshingLoo
                  size: str = "5 seconds") -> DataFrame:
     """Per batch: count levels and keyword alerts per window, store them for the totals
     (idempotent per batch id), and emit the line-protocol points of the windows it touched."""
-    totals = AdditiveTotals(spark, f"{run}/totals", COUNT_KEYS, ["count"])
+    totals = running_totals(spark, f"{run}/totals", COUNT_SCHEMA, ["count"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_service_logs(spread_for_cpu(batch))
@@ -131,8 +132,7 @@ def run_alerting(spark: SparkSession, stream: DataFrame, keywords: RefreshingLoo
             counts.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    out = totals.read()
-    return out if out is not None else spark.createDataFrame([], COUNT_SCHEMA)
+    return totals.read()
 
 
 def log_alerting(spark: SparkSession, folder: str, ttl_seconds: float = 60.0) -> DataFrame:
@@ -246,15 +246,14 @@ def stream_drop_blocked(spark: SparkSession, folder: str) -> DataFrame:
 def counter_totals_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Add each batch's per-level counts of parsed records to stored running totals."""
     run = fresh_path(spark, "streams", "counter_totals_sink")
-    totals = AdditiveTotals(spark, f"{run}/totals", ["logtype"], ["total"])
+    totals = running_totals(spark, f"{run}/totals", LEVEL_TOTALS, ["total"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_service_logs(batch)
         totals.write_batch(parsed.groupBy("logtype").agg(F.count(F.lit(1)).alias("total")), batch_id)
 
     run_to_end(_log_stream(spark, folder).writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    out = totals.read()
-    return out if out is not None else spark.createDataFrame([], "logtype string, total long")
+    return totals.read()
 
 
 # DuckDB statements -------------------------------------------------------

@@ -19,7 +19,7 @@ from driftlog.operators.sizing import spread_for_cpu
 from driftlog.plans.changes import ORDER, change_key_meta, write_bad_events
 from driftlog.session import fresh_path, table
 from driftlog.sources.tables import TOPIC_RECORDS
-from driftlog.streaming.sinks import FoldedDeltas, run_to_end
+from driftlog.streaming.sinks import BatchTable, run_to_end
 from driftlog.streaming.sources import table_stream
 
 CELL_SCHEMA = T.StructType([
@@ -46,7 +46,7 @@ def decode_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
-def apply_batch(replica: FoldedDeltas, batch: DataFrame, meta: DataFrame, batch_id: int,
+def apply_batch(replica: BatchTable, batch: DataFrame, meta: DataFrame, batch_id: int,
                 rejects: str) -> None:
     """Write the batch's bad events, then the batch's folded change ops under its batch id.
 
@@ -61,14 +61,13 @@ def apply_batch(replica: FoldedDeltas, batch: DataFrame, meta: DataFrame, batch_
 
 
 def run_replication(spark: SparkSession, stream: DataFrame, meta_loader, run: str) -> DataFrame:
-    replica = FoldedDeltas(spark, f"{run}/replica", fold_ops)
+    replica = BatchTable(spark, f"{run}/replica", CELL_SCHEMA, fold_ops)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(replica, batch, meta_loader(), batch_id, f"{run}/rejects")
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{run}/checkpoint")
-    out = replica.read()
-    return live_cells(out) if out is not None else spark.createDataFrame([], CELL_SCHEMA)
+    return live_cells(replica.read())
 
 
 def replicate(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

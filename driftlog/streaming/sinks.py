@@ -64,60 +64,25 @@ class KeyedChangelog:
         return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
-class FoldedDeltas:
-    """State kept as one folded delta per micro-batch; the current state folds all deltas.
-
-    ``fold`` merges rows and must give the same result when it is applied to parts first. Each batch
-    writes only its own folded rows under its batch id (a replay overwrites them). Once
-    ``compact_every`` deltas have gathered, the next batch first folds them into a base, sorted by
-    ``order`` if given; only batches before the running one enter it, as that one may be replayed.
-    Readers fold the newest base with the later deltas (older files are left in place).
+class BatchTable:
+    """A Parquet table with the folded rows of each micro-batch in a partition of its own.
+
+    A replayed batch overwrites its partition. ``fold`` merges rows and must give the same result when it is
+    applied to parts first; readers apply it to the whole table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fold: Callable[[DataFrame], DataFrame],
-                 order: list[str] | None = None, compact_every: int = 20):
-        self.spark, self.fold, self.order, self.compact_every = spark, fold, order, compact_every
-        self.deltas, self.bases = f"{root}/deltas", f"{root}/bases"
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.schema, self.fold = spark, root, schema, fold
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/batch_id=-1")  # readable before the first batch
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = [b for b in self._parts()[1] if b < batch_id]
-        if len(earlier) >= self.compact_every:
-            self.compact(earlier[-1])
-        self.fold(rows).write.mode("overwrite").parquet(f"{self.deltas}/batch_id={batch_id}")
+        self.fold(rows).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
-    def _complete(self, path: str, prefix: str, after: int = -1) -> list[int]:
-        """Numbers above ``after`` of the completely written children ``<prefix><number>``, newest first."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-        numbers = sorted((int(n[len(prefix):]) for n in names if n.startswith(prefix)), reverse=True)
-        return [n for n in numbers if n > after
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{prefix}{n}/_SUCCESS"))]
-
-    def _parts(self) -> tuple[int, list[int]]:
-        """The newest base (-1 without one) and the deltas after it, oldest first."""
-        base = max(self._complete(self.bases, "upto="), default=-1)
-        return base, self._complete(self.deltas, "batch_id=", base)[::-1]
-
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """The folded state, after batch ``upto`` if given; None before the first batch."""
-        base, deltas = self._parts()
-        paths = [f"{self.bases}/upto={base}"] if base >= 0 else []
-        paths += [f"{self.deltas}/batch_id={b}" for b in deltas if upto is None or b <= upto]
-        return self.fold(self.spark.read.parquet(*paths)) if paths else None
-
-    def compact(self, upto: int) -> None:
-        """Fold the newest base and the deltas up to batch ``upto`` into a new base."""
-        state = self.read(upto)
-        if self.order:
-            state = state.orderBy(*self.order)
-        state.write.mode("overwrite").parquet(f"{self.bases}/upto={upto}")
-
-
-class AdditiveTotals(FoldedDeltas):
-    """Running totals per key: each batch stores its own counts, readers add them up."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str], compact_every: int = 20):
-        super().__init__(spark, root, lambda rows: rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]),
-                         keys, compact_every)
+    def read(self) -> DataFrame:
+        return self.fold(self.spark.read.schema(self.schema).parquet(self.root))
+
+
+def running_totals(spark: SparkSession, root: str, schema: T.StructType, measures: list[str]) -> BatchTable:
+    """Totals of ``measures`` by the other columns: each batch stores its own, readers add them up."""
+    keys = [name for name in schema.fieldNames() if name not in measures]
+    return BatchTable(spark, root, schema, lambda rows: rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]))

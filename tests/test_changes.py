@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftlog.plans import changes
 from driftlog.sources.tables import TOPIC_RECORDS
@@ -16,29 +17,35 @@ from driftlog.streaming.sources import folder_stream
 UPSERTS = {"insert", "update", "bootstrap-insert"}
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
 def _load(text):
     try:
-        doc = json.loads(text, parse_float=Decimal)
+        doc = json.loads(text, parse_float=Number, parse_int=Number)
     except (TypeError, ValueError):
         return None
     return doc if isinstance(doc, dict) else None
 
 
 def _text(v):
-    if isinstance(v, str):
-        return v
     if isinstance(v, bool):
         return "true" if v else "false"
     return None if v is None else str(v)
 
 
-def model(spark, folder):
+def _json(v):
+    return str(v) if isinstance(v, Number) else json.dumps(v, ensure_ascii=False)
+
+
+def applied(spark, folder):
+    """The events that apply, in order: key (database, table, value), whether it is a delete, time and data."""
     meta = {}
     for r in spark.read.parquet(f"{folder}/change_key_meta.parquet").collect():
         if r.enabled == 1:
-            t, k = r.database_table.lower(), r.key_column.lower()
-            meta[t] = min(meta.get(t, k), k)
-    seen, replicas = set(), {}
+            meta.setdefault(r.database_table.lower(), set()).add(r.key_column.lower())
+    seen = set()
     rows = spark.read.parquet(f"{folder}/change_events.parquet").collect()
     for r in sorted(rows, key=lambda r: (r.kafka_partition, r.kafka_offset)):
         ident = (r.topic, r.kafka_partition, r.kafka_offset)
@@ -55,20 +62,39 @@ def model(spark, folder):
         data = {}
         for k, v in doc["data"].items():
             data.setdefault(k.lower(), v)
-        key_col = meta.get(f"{db}.{tbl}")
-        if key_col is None or _text(data.get(key_col)) is None:
-            continue
-        key = (db, tbl, _text(data[key_col]))
-        if typ == "delete":
+        key = next((k for k in sorted(meta.get(f"{db}.{tbl}", [])) if data.get(k) is not None), None)
+        if key is not None:
+            yield (db, tbl, _text(data[key])), typ == "delete", int(doc["ts"]) if doc.get("ts") else None, data
+
+
+def model(spark, folder):
+    replicas = {}
+    for key, delete, _, data in applied(spark, folder):
+        if delete:
             replicas.pop(key, None)
         else:
             replicas.setdefault(key, {}).update(data)
-    return {(*k, c): v for k, row in replicas.items() for c, v in row.items()}
+    return {(*k, c): _json(v) for k, row in replicas.items() for c, v in row.items()}
+
+
+def history(spark, folder):
+    live, versions, numbers = {}, {}, {}
+    for key, delete, at, data in applied(spark, folder):
+        last = versions.get((*key, numbers.get(key)))
+        if last and last[1] is None:
+            last[1] = at
+        if delete:
+            live.pop(key, None)
+            continue
+        row = live.setdefault(key, {})
+        row.update(data)
+        numbers[key] = numbers.get(key, 0) + 1
+        versions[(*key, numbers[key])] = [at, None, "{" + ",".join(f"{_json(c)}:{_json(row[c])}" for c in sorted(row)) + "}"]
+    return versions
 
 
 def _as_map(df):
-    return {(r.database, r.table_name, r.key_value, r.column_name): json.loads(r.value, parse_float=Decimal)
-            for r in df.collect()}
+    return {(r.database, r.table_name, r.key_value, r.column_name): r.value for r in df.collect()}
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -78,6 +104,26 @@ def test_replication_matches_sequential_model(spark, request, which):
     assert got == model(spark, folder)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_history_matches_sequential_model(spark, request, which):
+    folder = request.getfixturevalue(which)
+    seconds = lambda t: F.unix_timestamp(t).alias(t)
+    rows = changes.change_history(spark, folder).select("*", seconds("valid_from"), seconds("valid_to")).collect()
+    got = {tuple(r[:4]): [r[7], r[8], r["row_json"]] for r in rows}
+    assert len(got) == len(rows) and got == history(spark, folder)
+
+
+def test_values_stay_as_written(spark):
+    # made-up change messages for the test
+    data = '{"B":1.50,"A":-0.0,"c":"2.50, 7","d":[1.10,{"e":1E+5}],"f":"\\"3.0","g":007}'
+    event = '{"database":"d","table":"t","type":"insert","ts":5,"data":%s}'
+    rows = [("t", 0, k, None, event % x) for k, x in enumerate((data, data.replace("007", "7"), '{"b":null,"a":2.0}', '{"b":"x"}'))]
+    meta = spark.createDataFrame([("D.T", k, 1) for k in "BA"], "database_table string, key_column string, enabled int")
+    found = changes.resolve_keys(changes.decode_changes(spark.createDataFrame(rows, TOPIC_RECORDS)), meta).orderBy("kafka_offset").collect()
+    assert [(r.key_column, r.key_value) for r in found] == [("a", "-0.0"), ("a", "2.0"), ("b", "x")]
+    assert found[0].payload == '{"a":-0.0,"b":1.50,"c":"2.50, 7","d":[1.10,{"e":1E+5}],"f":"\\"3.0","g":7}'
+
+
 def test_replication_over_batches_with_restart(spark, odd):
     src = tempfile.mkdtemp(prefix="changes-")
     (spark.read.parquet(f"{odd}/change_events.parquet").orderBy("kafka_offset").repartition(3)
@@ -88,7 +134,7 @@ def test_replication_over_batches_with_restart(spark, odd):
     assert first is not None
     again = run_replication(spark, folder_stream(spark, src, TOPIC_RECORDS, 1), meta, run)  # restart
     assert _as_map(again) == model(spark, odd)
-    assert len([d for d in os.listdir(f"{run}/replica/deltas") if d.startswith("batch_id=")]) >= 3
+    assert len([d for d in os.listdir(f"{run}/replica") if d.startswith("batch_id=")]) >= 4
 
 
 def test_decode_keeps_exact_decimals_and_nulls(spark):
@@ -123,23 +169,6 @@ def test_apply_changes_to_typed_replica(spark):
     assert got == [(1, None, 10.5), (3, "cy", 2.5)]
 
 
-def test_folded_deltas_compaction(spark, tmp_path):
-    from driftlog.operators.changes import fold_ops
-    from driftlog.streaming.sinks import FoldedDeltas
-
-    schema = ("database string, table_name string, key_value string, column_name string, value string, "
-              "pos struct<kafka_partition:int,kafka_offset:bigint>")
-    d = FoldedDeltas(spark, str(tmp_path / "state"), fold_ops)
-    d.write_batch(spark.createDataFrame([("db", "t", "1", "a", "1", (0, 1)), ("db", "t", "2", "a", "5", (0, 2))], schema), 0)
-    d.write_batch(spark.createDataFrame([("db", "t", "1", None, None, (0, 3))], schema), 1)
-    d.compact(1)
-    d.write_batch(spark.createDataFrame([("db", "t", "1", "b", "7", (0, 4))], schema), 2)
-    d.write_batch(spark.createDataFrame([("db", "t", "1", "b", "7", (0, 4))], schema), 2)  # replay
-    live = sorted((r.key_value, r.column_name, r.value)
-                  for r in d.read().collect() if r.column_name is not None)
-    assert live == [("1", "b", "7"), ("2", "a", "5")]
-
-
 def test_billing_by_level(spark):
     from driftlog.plans.changes import billing_by_level
 
