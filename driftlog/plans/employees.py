@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,22 +50,28 @@ def run_hourly_etl(spark: SparkSession, lines: DataFrame, input_path: str, out:
     """Load hourly folders (``hour``, ``line``) and return the line counts.
 
     Accepted rows are partitioned by day, hour and the folder they came from, so loading a folder
-    again replaces its own rows only, also where it holds lines of a neighbouring hour. Rejects are
-    kept in the same way. Each partition gets at most floor(input MiB / target_mb) + 1 files.
+    again replaces its own rows only, also where it holds lines of a neighbouring hour. Rejects
+    are kept by folder, with a row that tells how many ``lines`` the folder has, so a corrected folder
+    loses its old rejects; both are counted while they are written. Each partition gets at most floor(input MiB / target_mb) + 1 files.
     """
     files = compaction_files(input_megabytes(spark, input_path), target_mb)
     parsed = parse_employee_lines(lines.withColumnRenamed("hour", "folder"), zone=zone, keep=["folder"])
-    accepted = parsed.where(F.col("reject_reason").isNull()).select(*OUTPUT_SCHEMA.fieldNames(), "folder")
-    write_partitioned(accepted, out, ["day", "hour", "folder"], files_per_partition=files)
-    rejected = (parsed.where(F.col("reject_reason").isNotNull())
-                .select("line", "reject_reason", F.lit("hourly_employee_etl").alias("job"),
-                        F.current_timestamp().alias("rejected_at"), "folder"))
-    write_partitioned(rejected, rejects, ["folder"])
-    folders = lines.groupBy("hour").agg(F.count("*").alias("n"))
-    known = spark.read.schema(rejected.schema).parquet(rejects)
-    counts = folders.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    bad = known.join(folders, known["folder"] == folders["hour"], "left_semi").count()
-    return {"total": counts, "rejected": bad, "files": files}
+    rejected = F.col("reject_reason").isNotNull()
+    write_partitioned(parsed.where(~rejected).select(*OUTPUT_SCHEMA.fieldNames(), "folder"), out, ["day", "hour", "folder"],
+                      files_per_partition=files)
+    tallies = parsed.groupBy("folder").agg(F.count("*").alias("lines"))
+    rejects_and_tallies = (parsed.where(rejected).select("line", "reject_reason", "folder").unionByName(tallies, allowMissingColumns=True)
+                           .withColumns({"job": F.lit("hourly_employee_etl"), "rejected_at": F.current_timestamp()}))
+    counts = Observation()
+    counted = rejects_and_tallies.repartition("folder").observe(
+        counts, F.coalesce(F.sum("lines"), F.lit(0)).alias("total"), F.count("reject_reason").alias("rejected"))
+    write_partitioned(counted, rejects, ["folder"])
+    return {**counts.get, "files": files}
+
+
+def read_employee_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of all folders as they were last loaded."""
+    return spark.read.parquet(path).where("reject_reason is not null").drop("lines")
 
 
 def hourly_employee_etl(spark: SparkSession, folder: str) -> DataFrame:

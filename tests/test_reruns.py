@@ -6,7 +6,7 @@ from driftlog.functions.logs import json_object
 from driftlog.operators.relational import explode_tokens, left_join
 from driftlog.operators.skew import replicate_rows
 from driftlog.plans.alerts import alert_counts
-from driftlog.plans.employees import read_employees, run_hourly_etl
+from driftlog.plans.employees import read_employee_rejects, read_employees, run_hourly_etl
 from driftlog.plans.site import attendance_clean
 from driftlog.plans.web import routed_access_write
 from driftlog.session import fresh_path, result_path
@@ -23,7 +23,10 @@ def test_loading_folders_one_by_one_keeps_every_row(spark):
         counts = run_hourly_etl(spark, lines.where(F.col("hour") == hour), source, out, rejects)
         assert (counts["total"], counts["rejected"]) == (sum(h == hour for h, _ in rows), {"2": 1, "3": 1}.get(hour[-1], 0))
     assert sorted(r["id"] for r in read_employees(spark, out).collect()) == [1, 2, 3]
-    assert spark.read.parquet(rejects).count() == 2
+    assert read_employee_rejects(spark, rejects).count() == 2
+    corrected = spark.createDataFrame([("2024030102", line(4, "02"))], lines.schema)
+    assert run_hourly_etl(spark, corrected, source, out, rejects)["rejected"] == 0
+    assert [r["line"] for r in read_employee_rejects(spark, rejects).collect()] == ["only rejects"]
 
 
 def test_running_a_cleaner_again_keeps_the_number_of_rejects(spark, odd):
