@@ -8,7 +8,12 @@ one that starts or ends at a sentence and has at least ``min_words`` words in tw
 one sentence of twice that length also counts.  This is mostly two or three sentences, so that a passage which
 begins and ends inside sentences is found by the whole ones between.  Runs compare by their words, with A-Z
 taken as a-z.
-Null, empty and shorter texts have no runs and stay as they are.
+
+Two short sentences also repeat by chance, so a stretch of repeated sentences only goes if it has ``least_words`` words
+in all; any longer passage has that many in its whole sentences.
+
+Null, empty and shorter texts have no runs and stay as they are, as do rows without a doc_id.  Rows that share a doc_id
+are cut each by its own text; equal ones count as one document.
 """
 
 from __future__ import annotations
@@ -49,50 +54,53 @@ def sentence_runs(data: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndar
 
 
 def repeated_spans(docs: DataFrame, *, min_words: int = 10) -> DataFrame:
-    """doc_id, start and end (byte offsets) of every run of sentences that repeats an earlier one."""
+    """doc_id, a hash of the text, and start and end (byte offsets) of every run of sentences that repeats an earlier one."""
     def runs(batches):
         for batch in batches:
             found = [sentence_runs(text, min_words) for text in texts(batch.column("text"))]
-            ids = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]), pa.int64())
             hashes, starts, ends = (np.concatenate([f[i] for f in found] or [np.zeros(0)]) for i in range(3))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.astype(np.uint64).view(np.int64)), batch.column("doc_id").take(pa.array(ids, pa.int64())),
-                 pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], ["run", "doc_id", "start", "end"])
+                [pa.array(hashes.astype(np.uint64).view(np.int64)), batch.column("doc_id").take(rows), batch.column("copy").take(rows),
+                 pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], ["run", "doc_id", "copy", "start", "end"])
 
-    spans = docs.select("doc_id", "text").mapInArrow(runs, "run long, doc_id long, start int, end int")
-    firsts = (spans.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    spans = (docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("copy"))
+             .mapInArrow(runs, "run long, doc_id long, copy long, start int, end int"))
+    firsts = (spans.groupBy("run").agg(F.min(F.struct("doc_id", "copy", "start")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("run", "first"))
-    return (spans.join(firsts, "run").where(F.struct("doc_id", "start") != F.col("first"))
-            .select("doc_id", "start", "end"))
+    return (spans.join(firsts, "run").where(F.struct("doc_id", "copy", "start") != F.col("first"))
+            .select("doc_id", "copy", "start", "end"))
 
 
 @F.arrow_udf(REMOVED)
-def _cut(column: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text without its spans and the white space after them, and the number of bytes removed."""
+def _cut(column: pa.Array, spans: pa.Array, least_words: pa.Array) -> pa.Array:
+    """Each text without the stretches that its spans cover and the white space after them, and the number of bytes removed."""
     left, removed = [], []
-    for data, cuts in zip(texts(column), spans.to_pylist()):
-        inside = np.zeros(len(data) + 1, np.int32)
-        for cut in cuts:
-            inside[cut["start"]] += 1
-            inside[cut["end"]] -= 1
-        keep = np.cumsum(inside)[:-1] == 0
+    for data, cuts, least in zip(texts(column), spans.to_pylist(), least_words.to_pylist()):
+        keep = np.ones(len(data), bool)
         starts, _ = word_spans(data)
-        after = {c["end"] for c in cuts}
-        for end in after:
-            k = np.searchsorted(starts, end)
-            keep[end:starts[k] if k < len(starts) else len(data)] = False
+        stretches = []
+        for cut in sorted((c["start"], c["end"]) for c in cuts):
+            if stretches and np.searchsorted(starts, cut[0]) <= np.searchsorted(starts, stretches[-1][1]):  # no word between
+                stretches[-1][1] = max(stretches[-1][1], cut[1])
+            else:
+                stretches.append([*cut])
+        for start, end in stretches:
+            first, after = np.searchsorted(starts, (start, end))
+            if after - first >= least:
+                keep[start:starts[after] if after < len(starts) else len(data)] = False
         left.append(data[keep].tobytes().decode("utf-8", "replace"))
         removed.append(int(len(data) - keep.sum()))
     return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
 
 
-def without_repeats(docs: DataFrame, **limits) -> DataFrame:
+def without_repeats(docs: DataFrame, *, least_words: int = 20, **limits) -> DataFrame:
     """``docs`` with cleaned ``text`` and the number of bytes taken out of it as ``bytes_removed``."""
-    spans = (repeated_spans(docs, **limits).groupBy(F.col("doc_id").alias("__doc"))
+    spans = (repeated_spans(docs, **limits).groupBy(F.col("doc_id").alias("__doc"), F.col("copy").alias("__copy"))
              .agg(F.collect_set(F.struct("start", "end")).alias("__spans")))
     hit = F.col("__spans").isNotNull()
-    joined = docs.join(spans, docs["doc_id"] == spans["__doc"], "left")
-    cut = _cut("text", F.coalesce("__spans", F.array().cast("array<struct<start: int, end: int>>")))
+    joined = docs.join(spans, (docs["doc_id"] == spans["__doc"]) & (F.xxhash64(docs["text"]) == spans["__copy"]), "left")
+    cut = _cut("text", F.coalesce("__spans", F.array().cast("array<struct<start: int, end: int>>")), F.lit(least_words))
     return (joined.withColumn("__cut", cut).withColumn("text", F.when(hit, F.col("__cut.text")).otherwise(F.col("text")))
             .withColumn("bytes_removed", F.when(hit, F.col("__cut.removed")).otherwise(0))
             .select(*[c for c in docs.columns if c != "bytes_removed"], "bytes_removed"))

@@ -18,16 +18,24 @@ from driftlog.llm.tables import stored
 from driftlog.session import table
 
 
+SPACE = " \t\r\v\f"
+
+
+def _bare(line) -> Column:
+    """A line without the white space around it; in CRLF texts each line ends with a carriage return."""
+    return F.trim(line, F.lit(SPACE))
+
+
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
 def boilerplate_lines(docs: DataFrame, *, min_sites: int = 10, short_chars: int = 15, lg_k: int = 12) -> DataFrame:
     """Hash (``line``) and smallest doc_id (``first_doc``) of each line on at least ``min_sites`` distinct sources."""
     lines = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), F.explode(F.split("text", "\n")).alias("l"))
-             .where(F.trim("l") != "")
+             .where(_bare("l") != "")
              .select("doc_id", "site", _key(F.col("l")).alias("line"),
-                     F.when(F.length(F.trim("l")) < short_chars, 2 * min_sites).otherwise(min_sites).alias("needed")))
+                     F.when(F.length(_bare("l")) < short_chars, 2 * min_sites).otherwise(min_sites).alias("needed")))
     spread = (lines.groupBy("line", "needed")
               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites"), F.min("doc_id").alias("first_doc")))
     margin = 4 * 1.04 / 2 ** (lg_k / 2)

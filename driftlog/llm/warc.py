@@ -43,9 +43,9 @@ def write_archives(pages: DataFrame, path: str, *, revisit_bytes: int = 0, chunk
     digests = pages.select("page_id", sha1_base32(payload).alias("digest"), F.octet_length(payload).alias("size"))
     firsts = digests.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"))
     revisits = (digests.where(F.col("size") >= revisit_bytes).join(firsts, "digest").where("page_id > refers_to")
-                .select("page_id", "refers_to").distinct())
-    rows = (pages.select("page_id", "url", payload.alias("payload")).join(revisits, "page_id", "left")
-            .withColumn("size", F.octet_length("payload")).withColumn("digest", sha1_base32(F.col("payload")))
+                .select("page_id", "digest", "refers_to").distinct())
+    rows = (pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", sha1_base32(F.col("payload")))
+            .join(revisits, ["page_id", "digest"], "left").withColumn("size", F.octet_length("payload"))
             .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))))
     chunks = F.when(F.col("refers_to").isNull(), F.ceil(F.col("size") / chunk_bytes)).otherwise(0)
     last = F.col("size") - (chunks - 1) * chunk_bytes

@@ -125,3 +125,39 @@ def test_rates_meet_targets_of_domains_that_overlap(spark):
     far = spark.createDataFrame([(0, 100, 0.2, 0.8), (1, 100, 0.4, 0.6)], shares.schema)  # no rates reach a share of 0.1
     rates = {r["doc_id"]: r["rate"] for r in fitted_rates(far, [0.1, 0.9]).collect()}
     assert rates == pytest.approx({0: 2 * 0.74 / 0.68, 1: 0}, abs=0.01)
+
+
+def test_blank_lines_of_crlf_texts_stay(make_docs):
+    texts = [f"{prose(k)}\r\n\r\nShared by all of them\r\nend {k}" for k in range(12)]
+    found = {r["doc_id"]: r["text"] for r in without_boilerplate(make_docs(texts, source=[f"s{k}" for k in range(12)])).collect()}
+    assert found == {k: t if k == 0 else t.replace("Shared by all of them\r\n", "") for k, t in enumerate(texts)}
+
+
+def test_texts_that_share_an_id_are_cut_each_by_its_own_repeats(spark):
+    passage = prose(99, 8)
+    rows = [(1, f"{passage} {prose(1)}"), (2, f"{prose(2)} {passage}"), (2, passage), (2, None), (None, passage)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), (r["text"] or "").strip()) for r in found) == sorted(
+        [("1", rows[0][1]), ("2", prose(2)), ("2", ""), ("2", ""), ("None", passage)])
+
+
+def test_two_short_sentences_may_repeat(make_docs):
+    short = "We saw the old house again. It was still there."
+    texts = [f"{prose(1)} {short} {prose(2)}", f"{prose(3)} {short} {prose(4)}"]
+    assert [r["text"] for r in without_repeats(make_docs(texts)).orderBy("doc_id").collect()] == texts
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    pages = spark.createDataFrame([(1, None, "same"), (2, None, "same"), (2, None, "other")], "page_id long, url string, html string")
+    path = fresh_path(spark, "tests", "warc")
+    write_archives(pages, path)
+    found = sorted((r["page_id"], r["refers_to"] or 0, bytes(r["data"] or b"")) for r in read_chunks(spark, path).where("data is not null or last").collect()
+                   if r["data"] or r["refers_to"])
+    assert found == [(1, 0, b"same"), (2, 0, b"other"), (2, 1, b"")]
+
+
+def test_empty_tables(spark, make_docs):
+    docs = make_docs(["x"]).limit(0)
+    assert without_boilerplate(docs).count() == without_repeats(docs).count() == 0
+    path = fresh_path(spark, "tests", "warc")
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)

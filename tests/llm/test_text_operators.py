@@ -40,7 +40,7 @@ def test_forest_rejects_labelled_anomalies_and_keeps_the_rest(spark, make_docs):
     assert sum(found[k]["kept"] for k in range(120)) >= 118
     assert found[132]["base_failed"] and found[133]["n_words"] == 0
     unlabelled = quality_verdicts(docs, labels.limit(0))
-    assert unlabelled.where("kept != not base_failed").count() == 0
+    assert unlabelled.where("kept = base_failed").count() == 0
     assert quality_verdicts(docs.limit(0), labels).columns == ["doc_id", *STATISTICS, *[f"path_{name}" for name in FORESTS], "base_failed", "kept"]
 
 
