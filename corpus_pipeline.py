@@ -18,24 +18,35 @@ from driftlog.llm.site_lines import without_boilerplate
 from driftlog.llm.tables import stored
 from driftlog.session import table
 
+#: Texts that the filters didn't learn from score 0.63 or more in their language, random letters below 0.03.
+LEAST_SCORE = 0.3
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that hold nothing of any language in the table."""
+    """Drop documents without letters and those whose n-grams are mostly foreign to every language in the table."""
     filters = LanguageFilters.fit(docs)
     found = docs.withColumn("__language", filters.column("text"))
-    return found.where((F.col("__language.lang") != UNDETERMINED) & (F.col("__language.score") > 0)).select(*docs.columns)
+    return found.where((F.col("__language.lang") != UNDETERMINED) & (F.col("__language.score") >= LEAST_SCORE)).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines that many sites share out of all documents but one; documents that this empties go."""
-    found = without_boilerplate(docs).where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    found = without_boilerplate(docs).where((F.col("lines_removed") == 0) | (F.trim("text", F.lit(" \t\n\v\f\r")) != ""))
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = similar_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Of rows that share an id, one stays; rows without an id all stay.
+    """
+    groups = stored(similar_groups(docs, size=5, percent=80), "near_copies")
+    left = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    again = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    if again.isEmpty():
+        return left
+    return left.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
