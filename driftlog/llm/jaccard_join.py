@@ -7,7 +7,8 @@ last (judged by a table of hashed document counts, whose errors cost time but no
 in a different way each.
 
 Before any set is fetched, a bit for each of ``64 * WORDS`` hashed buckets, set if the bucket has an odd number
-of tokens, bounds how much two sets differ: by at least as many tokens as they differ in bits.
+of tokens, bounds how much two sets differ: by at least as many tokens as they differ in bits.  Pairs that pass are
+held to larger sketches, which grow with the sets, before any text is sent.
 
 Equal sets are one class, of which one document takes part.  Within the documents that share a token,
 all are first compared with one of them, not with each other; only documents that this leaves in
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlog.llm.graph import components
-from driftlog.llm.set_pairs import BROADCAST_ROWS, matching_pairs, shared, similar
+from driftlog.llm.set_pairs import BROADCAST_ROWS, matching_pairs, pairs_in_reach, shared, similar, sketch
 from driftlog.llm.tables import stored
 from driftlog.llm.words import mix, shingles, texts
 from driftlog.session import table
@@ -103,11 +104,12 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
             odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, WORDS)
             odd = pa.StructArray.from_arrays([pa.array(odd[:, k]) for k in range(WORDS)], [f"w{k}" for k in range(WORDS)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), _binary(keys), tokens, odd],
-                ["doc_id", "n", "key", "tokens", "parity"])
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), _binary(keys), tokens, odd,
+                 pa.array([sketch(s) for s in sets], pa.binary())], ["doc_id", "n", "key", "tokens", "parity", "sketch"])
 
     described = stored(docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id long, n long, key binary, tokens array<long>, parity {_PARITY}"), "shingle_prefixes")
+        describe, f"doc_id long, n long, key binary, tokens array<long>, parity {_PARITY}, sketch binary"), "shingle_prefixes")
+    near = lambda pairs: pairs_in_reach(stored(pairs.distinct(), "candidates"), described, percent)
     classes = described.where("n > 0").groupBy("n", "key").agg(F.min("doc_id").alias("class"))
     member = stored(described.select("doc_id", "n", "key").join(classes, ["n", "key"], "left")
                     .select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")), "shingle_classes")
@@ -120,9 +122,8 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
     side = lambda x: described.select(
         F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"), F.col("parity").alias(f"p{x}"))
 
-    pairs = (posts.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-             .join(side("a"), "a").join(side("b"), "b").where(_may_link(percent)).select("a", "b"))
-    links = stored(verified(docs, pairs, size, percent, levels), "first_links")
+    pairs = posts.where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
+    links = stored(verified(docs, near(pairs), size, percent, levels), "first_links")
     placed = (posts.select("token", F.col("doc_id").alias("a"))
               .join(components(links).select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
               .withColumn("ca", F.coalesce("ca", "a")))
@@ -131,7 +132,7 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
     other = placed.drop("low").toDF("b", "token", "cb", "nb", "pb")
     apart = placed.where("ca != low")  # the larger component of a pair is never the lowest one
     rest = apart.join(other, (apart["token"] == other["token"]) & (F.col("ca") > F.col("cb")) & _may_link(percent))
-    links = links.union(stored(verified(docs, rest.select("a", "b").distinct(), size, percent, levels), "other_links"))
+    links = links.union(stored(verified(docs, near(rest.select("a", "b")), size, percent, levels), "other_links"))
     parts = components(links).withColumnRenamed("node", "class")
     return (member.join(parts, "class", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class").alias("component_id")))

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftlog.llm.tables import stored
-from driftlog.llm.words import texts
+from driftlog.llm.words import mix, texts
 
 #: Texts that are compared with one copy of another.
 PART = 64
@@ -31,6 +32,35 @@ def shared(x: np.ndarray, y: np.ndarray) -> int:
     return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """A bit for each of two to four times as many hashed buckets as tokens, set for an odd number of tokens in it."""
+    bits = 1 << max((2 * len(tokens)).bit_length(), 6)
+    odd = np.bincount((mix(tokens, 78) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_apart(x: np.ndarray, y: np.ndarray) -> int:
+    """Of two sketches: a number of tokens that at least are in one set only."""
+    while len(x) != len(y):  # the larger one is folded: two buckets become one
+        if len(x) < len(y):
+            x, y = y, x
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def pairs_in_reach(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches leave room for this Jaccard similarity; ``sketches`` has doc_id, n (tokens) and sketch."""
+    @F.arrow_udf(T.BooleanType())
+    def near(x: pa.Array, y: pa.Array, total: pa.Array) -> pa.Array:
+        bytes_of = lambda value: np.frombuffer(value.as_buffer(), np.uint8)
+        return pa.array([(100 + percent) * least_apart(bytes_of(a), bytes_of(b)) <= (100 - percent) * n
+                         for a, b, n in zip(x, y, total.to_pylist())], pa.bool_())
+
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n").alias(f"n{name}"), F.col("sketch").alias(f"s{name}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(near("sa", "sb", F.col("na") + F.col("nb"))).select("a", "b"))
+
+
 def matching_pairs(docs: DataFrame, pairs: DataFrame, prepare: Callable, match: Callable) -> DataFrame:
     """The pairs (a, b) for which ``match(prepare(text of a), prepare(text of b))`` holds; texts are UTF-8 bytes.
 
