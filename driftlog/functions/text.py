@@ -55,6 +55,12 @@ def keep_numeric(col) -> Column:
     return F.when(digits_only(c), c.try_cast("bigint"))
 
 
+def plain_number(col) -> Column:
+    """Digits with an optional decimal part as double, else NULL."""
+    c = _col(col)
+    return F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?\z"), c.try_cast("double"))
+
+
 def split_region(col) -> dict[str, Column]:
     """Province, city, ISP from parts 3-5 of a five-part pipe string; otherwise empty."""
     parts = F.split(_col(col), r"\|", -1)

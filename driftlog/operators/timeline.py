@@ -36,6 +36,20 @@ def last_before(events: DataFrame, time: str, earlier: DataFrame, at: str, key:
     return matched.unionByName(events.where(~placed), allowMissingColumns=True)
 
 
+def with_previous(rows: DataFrame, key: str, time: str, value: str, name: str, seconds: int = 86_400) -> DataFrame:
+    """Every row with the ``value`` of the key's row before it in time, as ``name``; NULL for the first one.
+
+    There must be one row for a key and time at most, and no NULL value. Only one row for each key and step of
+    ``seconds`` is put in order over all time.
+    """
+    stepped = rows.withColumn("__step", _step(F.col(time), seconds))
+    ends = stepped.groupBy(key, "__step").agg(F.max_by(value, time).alias("__end"))
+    ends = ends.select(key, "__step", F.lag("__end").over(Window.partitionBy(key).orderBy("__step")).alias("__before"))
+    inside = F.lag(value).over(Window.partitionBy(key, "__step").orderBy(time))
+    return (stepped.withColumn("__inside", inside).join(ends, [key, "__step"])
+            .withColumn(name, F.coalesce("__inside", "__before")).select(*rows.columns, name))
+
+
 def visits(requests: DataFrame, key: str, time: str, seconds: int, sums: list[str], sets: list[str]) -> DataFrame:
     """Visits of each key: stretches of requests at most ``seconds`` apart.
 

@@ -48,6 +48,33 @@ def latest_version(rows: DataFrame, key: str = "id", ts: str = "last_modify_time
                .select(*rows.columns)
 
 
+def name_paths(spark: SparkSession, areas: DataFrame, sep: str = "/") -> DataFrame:
+    """(id, name, depth, root_id, path) of a tree of any depth, given one row (id, pid, name) for each node.
+
+    Each node knows the names up to some ancestor; a round appends what that ancestor knows, so the stretch
+    doubles and a tree of depth d takes log2(d) joins. Nodes in a circle, and those below one, never reach a
+    root: once a round brings no node to its root, they are what is left, and get NULLs.
+    """
+    parents = areas.select(F.col("id").alias("pid"), F.lit(True).alias("__found"))
+    nodes = areas.join(parents, "pid", "left").select(
+        "id", "name", F.when(F.col("__found") & (F.col("pid") != 0), F.col("pid")).alias("next"),
+        F.col("id").alias("top"), F.lit(1).alias("depth"), F.col("name").alias("path"))
+    waiting = None
+    while True:
+        nodes = spark.read.parquet(write_snapshot(nodes, fresh_path(spark, "staging", "area_paths")))
+        still = nodes.where(F.col("next").isNotNull()).count()
+        if still == 0 or still == waiting:
+            break
+        waiting = still
+        above = nodes.select(F.col("id").alias("next"), F.struct("next", "top", "depth", "path").alias("up"))
+        nodes = nodes.join(above, "next", "left").select(
+            "id", "name", F.col("up.next").alias("next"), F.coalesce("up.top", "top").alias("top"),
+            (F.col("depth") + F.coalesce("up.depth", F.lit(0))).alias("depth"), F.concat_ws(sep, "up.path", "path").alias("path"))
+    rooted = F.col("next").isNull()
+    return nodes.select("id", "name", F.when(rooted, F.col("depth")).alias("depth"), F.when(rooted, F.col("top")).alias("root_id"),
+                        F.when(rooted, F.col("path")).alias("path"))
+
+
 def area_cells(rows: DataFrame, family: str = "info") -> DataFrame:
     return to_cells(latest_version(rows), "id", family)
 
@@ -113,6 +140,13 @@ def latest_area_version(spark: SparkSession, folder: str) -> DataFrame:
                                                            "is_deleted")
 
 
+def area_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area with the names from its top-level area down to itself."""
+    newest = F.max(F.struct("last_modify_time", "pid", "name")).alias("now")
+    areas = area_rows(spark, folder).groupBy("id").agg(newest).select("id", "now.pid", "now.name")
+    return name_paths(spark, areas)
+
+
 def area_cells_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """Unpivot the newest area rows into 'info' cells, range-partitioned and sorted by (row_key, family, qualifier) for a bulk load."""
     return to_sorted_cells(latest_version(area_rows(spark, folder)), "id", "info")
@@ -268,3 +302,10 @@ SELECT * FROM (
                                      AND pc.qualifier = bc.qualifier)
   UNION ALL SELECT * FROM pc)
 WHERE row_key NOT IN (SELECT CAST(id AS VARCHAR) FROM al WHERE is_deleted = 1)""")
+
+AREA_PATHS_SQL = """WITH RECURSIVE a AS (SELECT id, r.pid AS pid, r.name AS name FROM (
+    SELECT id, arg_max({'pid': pid, 'name': name}, (coalesce(last_modify_time, TIMESTAMPTZ '0001-01-01'), pid, name)) AS r
+    FROM area_rows GROUP BY id)),
+t AS (SELECT id, 1 AS depth, id AS root_id, name AS path FROM a WHERE pid = 0 OR pid NOT IN (SELECT id FROM a)
+  UNION ALL SELECT a.id, t.depth + 1, t.root_id, t.path || '/' || a.name FROM a JOIN t ON a.pid = t.id AND a.pid <> 0)
+SELECT id, name, depth, root_id, path FROM a LEFT JOIN t USING (id)"""

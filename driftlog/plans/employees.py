@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftlog.functions.text import digits_only, plain_number
 from driftlog.functions.times import format_time, parse_time
+from driftlog.operators.timeline import with_previous
 from driftlog.session import result_path, table, table_path
+from driftlog.sources.readers import read_delimited
 from driftlog.sources.rejects import with_reject_reason
 from driftlog.sources.sinks import compaction_files, input_megabytes, write_partitioned
 
@@ -87,6 +90,23 @@ def read_employees(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType([*OUTPUT_SCHEMA.fields, T.StructField("folder", T.StringType())])).parquet(path).drop("folder")
 
 
+LINE_FIELDS = T.StructType([T.StructField(name, T.StringType()) for name in ("id", "name", "time", "salary")])
+
+
+def pay_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Every change of an employee's salary in the tab-separated employee files at ``path``.
+
+    Lines without a numeric id, a valid time or a plain salary don't count; of several salaries at one time
+    the highest does.
+    """
+    fields = read_delimited(spark, path, "\t", LINE_FIELDS, keep_trailing=True)
+    paid = fields.select(F.when(digits_only("id"), F.col("id").try_cast("int")).alias("id"),
+                         parse_time("time", "yyyy-MM-dd HH:mm:ss").alias("changed_at"), plain_number("salary").alias("new_salary"))
+    latest = paid.dropna().groupBy("id", "changed_at").agg(F.max("new_salary").alias("new_salary"))
+    return (with_previous(latest, "id", "changed_at", "new_salary", "old_salary").where("old_salary != new_salary")
+            .select("id", "changed_at", "old_salary", "new_salary"))
+
+
 HOURLY_EMPLOYEE_ETL_SQL = """WITH s AS (SELECT string_split(line, chr(9)) AS f FROM employee_lines),
 t AS (SELECT f, try_strptime(f[3], '%Y-%m-%d %H:%M:%S') AS ts FROM s
       WHERE len(f) >= 4 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL)
