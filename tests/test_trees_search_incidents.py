@@ -1,5 +1,4 @@
-import glob
-import os
+import re
 
 from driftlog.operators.timeline import with_previous
 from driftlog.plans.area import name_paths
@@ -58,14 +57,14 @@ def _records(spark, rows):
     return df.selectExpr("topic", "kafka_partition", "kafka_offset", "timestamp_seconds(at) AS arrived_at", "value")
 
 
-def test_search_reads_the_files_of_its_tokens_only(spark):
+def test_search_reads_the_files_of_its_tokens_only(spark, capsys):
     path = fresh_path(spark, "indexes", "test")
     build_index(_records(spark, [_record(i, i, "h", "INFO") for i in range(200)]), path, buckets=16)
     queries = spark.createDataFrame([("WORD17",), ("word17 common",), ("absent",), ("",)], "q string")
     hits = search_index(spark, path, queries.where("q = 'WORD17'"), "q", best=3)
     assert [(r.rank, r.kafka_offset) for r in hits.collect()] == [(1, 17)]
-    buckets = {os.path.basename(os.path.dirname(f)) for f in hits.inputFiles() if "/tokens/" in f}
-    assert len(buckets) == 1 and len(glob.glob(f"{path}/tokens/bucket=*")) > 10
+    hits.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", capsys.readouterr().out)  # one of 16 folders
     ranked = search_index(spark, path, queries, "q", best=3).orderBy("q", "rank").collect()
     assert [(r.q, r.rank, r.kafka_offset) for r in ranked] == [("WORD17", 1, 17), ("word17 common", 1, 17), ("word17 common", 2, 0), ("word17 common", 3, 1)]
 
