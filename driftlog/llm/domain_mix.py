@@ -3,10 +3,10 @@
 A word classifier learned from a labelled table gives every document a probability for each domain.
 Nonnegative rates (how often training should see a document) then solve a least-squares problem:
 the expected tokens of each domain, summed over all documents, should equal the domain's target share of
-all tokens.  Of all rates that do so, those closest to 1 are taken.  Such a rate is 1 plus a weighted sum of the
-document's probabilities, or 0 where that is negative, so only one weight per domain has to be found.  Gradient
-steps scaled by the domain-by-domain matrix of probability products find them; a step needs only that matrix
-and one number per domain from the whole table, so the driver never holds anything by document.
+all tokens.  Projected gradient steps find them: all rates start at 1, each step moves every document's rate
+against the gradient, and rates below 0 become 0.  The gradient of a document's rate is its probabilities times one
+number per domain, so a step needs only the domains' totals from the whole table, and the driver never holds
+anything by document.
 
 A text counts as having or lacking each telling word, so a null or empty text is one that lacks them all.  A
 document without words has rate 1.  Domains without labelled rows can't be told apart and are left out, and the others'
@@ -76,46 +76,42 @@ def domain_shares(docs: DataFrame, words: DataFrame, odds: dict[str, float]) ->
     return scored.select("doc_id", "n_words", *[(F.col(f"e{k}") / total).alias(f"p{k}") for k in domains])
 
 
-def fitted_rates(shares: DataFrame, targets: list[float], *, tolerance: float = 0.002, nearness: float = 1e-7,
-                 most_steps: int = 200) -> DataFrame:
+def fitted_rates(shares: DataFrame, targets: list[float], *, tolerance: float = 0.002, most_steps: int = 100) -> DataFrame:
     """``shares`` with the ``rate`` of each document, for target shares of all words by domain.
 
-    Steps end when each share is met to ``tolerance``, or, where no rates meet the targets, is as close as rates can
-    bring it.  ``nearness`` is how much rates near 1 count against closer shares.
+    Each step tries the plain gradient and some lengths of the gradient scaled by the products of the domains'
+    probabilities over documents with a rate above 0, which reaches far where domains overlap, too. The one that brings
+    the shares closest is taken. Steps end when each share is met to ``tolerance``, or, where no rates meet the
+    targets, when the squared distance falls by less than a thousandth.
     """
-    domains, goal = range(len(targets)), np.array(targets)
-    n_words = F.col("n_words")
-
-    def rates(weights):
-        return F.greatest(functools.reduce(operator.add, [F.col(f"p{k}") * float(w) for k, w in enumerate(weights)]) + 1.0,
-                          F.lit(0.0))
-
-    def measure(weights):
-        """The value to minimise, its gradient and its curvature."""
-        rate = rates(weights)
-        found = shares.agg(F.sum(n_words), F.sum(n_words * rate * rate), *[F.sum(n_words * F.col(f"p{k}") * rate) for k in domains],
-                           *[F.sum(F.when(rate > 0, n_words * F.col(f"p{j}") * F.col(f"p{k}")).otherwise(0.0))
-                             for j in domains for k in domains]).first()
-        if not found[0]:
-            return 0.0, np.zeros(len(goal)), np.eye(len(goal))
-        sums = np.array(found[1:], float) / found[0]
-        value = sums[0] / 2 - goal @ weights + nearness * weights @ weights / 2
-        slope = sums[1:len(goal) + 1] - goal + nearness * weights
-        return value, slope, sums[len(goal) + 1:].reshape(len(goal), -1) + nearness * np.eye(len(goal))
-
-    weights = np.zeros(len(goal))
-    value, slope, curvature = measure(weights)
-    length = 1.0
-    for _ in range(most_steps):
-        if (np.abs(slope) <= tolerance * np.maximum(goal, 0.001)).all():
+    domains, goal, n, rate = range(len(targets)), np.array(targets), F.col("n_words"), F.col("rate")
+    words = shares.agg(F.sum(n)).first()[0] or 1
+
+    def moved(step):
+        return F.greatest(rate - functools.reduce(operator.add, [F.col(f"p{k}") * float(x) for k, x in enumerate(step)]), F.lit(0.0))
+
+    def sums(rated, values):
+        """The totals of ``values`` for each word of the table."""
+        return np.array([x or 0.0 for x in rated.agg(*[F.sum(n * v) for v in values]).first()]) / words
+
+    rated, plain = shares.withColumn("rate", F.lit(1.0)), None
+    for count in range(1, most_steps + 1):
+        now = sums(rated, [F.col(f"p{k}") * rate for k in domains]
+                   + [F.when(rate > 0, F.col(f"p{j}") * F.col(f"p{k}")).otherwise(0.0) for j in domains for k in domains])
+        miss, products = now[:len(goal)] - goal, now[len(goal):].reshape(len(goal), -1)
+        if (np.abs(miss) <= tolerance * np.maximum(goal, 0.001)).all() or not products.any():
             break
-        move = -np.linalg.solve(curvature, slope)
-        after = measure(weights + length * move)
-        if after[0] <= value + 1e-4 * length * (slope @ move) + 1e-12 * abs(value):
-            weights, (value, slope, curvature), length = weights + length * move, after, 1.0
-        else:
-            length /= 4
-    return shares.withColumn("rate", F.when(n_words > 0, rates(weights)).otherwise(1.0))
+        plain = plain or 1 / np.linalg.eigvalsh(products)[-1]  # over all documents: the longest step that can't overshoot
+        steps = [np.linalg.solve(products + least * np.eye(len(goal)), miss) / part for least in (1e-6, 1e-3) for part in (1, 4, 16, 64)]
+        steps += [plain * miss, 8 * plain * miss]
+        tried = sums(rated, [F.col(f"p{k}") * moved(step) for step in steps for k in domains]).reshape(len(steps), -1) - goal
+        best = int(np.argmin((tried**2).sum(axis=1)))
+        if (tried[best]**2).sum() > 0.999 * (miss**2).sum():
+            break
+        rated = rated.withColumn("rate", moved(steps[best]))
+        if count % 8 == 0:
+            rated = stored(rated, "document_rates")  # keeps the expression of a rate short
+    return rated.withColumn("rate", F.when(n > 0, rate).otherwise(1.0))
 
 
 def reached_shares(rates: DataFrame) -> DataFrame:
