@@ -7,8 +7,8 @@ probabilities add up to one over all ids.
 A text is laid out in blocks of ``BLOCK`` tokens; a window is a block with the one before it as
 context, so windows overlap and each token is scored once.
 
-The attention weights are trained in numpy on all training texts: every partition trains a replica, and
-the replicas' weights are averaged after each pass.
+The attention weights are trained in numpy on all training texts, in one pass that starts from the counts of
+class pairs: every partition trains a replica, and Spark averages the replicas' weights.
 
 Null and empty texts hold only the end token.  Without any training text the probabilities are uniform.
 """
@@ -44,6 +44,16 @@ def encoding(path: str) -> tiktoken.Encoding:
     return _encodings[path]
 
 
+def _sums(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The rows of each class added up; those of class ``CLASSES`` are left out."""
+    order = np.argsort(classes, kind="stable")
+    ordered = classes[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    total = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
+    total[ordered[starts]] = np.add.reduceat(rows[order], starts)
+    return total[:CLASSES]
+
+
 class AttentionModel:
     """One layer of causal attention over token classes; all weights are tables by class."""
 
@@ -65,10 +75,13 @@ class AttentionModel:
                         "last": np.tile(np.log((total + 1e-9) / total.sum()).astype(np.float32), (CLASSES, 1))}
 
     def learn_pairs(self, before: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
-        """Let an id's share of its class depend on the class before it, from how often each pair occurs.
+        """Let the next class, and an id's share of its class, start from how often each pair of a class and an id occurs.
 
         The more different ids follow a class, the more the share without context counts.
         """
+        follows = np.bincount(before * CLASSES + self.classes[ids], counts, CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+        alone = np.exp(self.weights["last"])
+        self.weights["last"] = np.log((follows + CLASSES * alone) / (follows.sum(axis=1, keepdims=True) + CLASSES)).astype(np.float32)
         self.after = np.zeros((CLASSES, len(self.within)), np.float32)
         self.after[before, ids] = counts
         share = np.exp(self.within)
@@ -130,18 +143,17 @@ class AttentionModel:
         rows = error.reshape(-1, CLASSES)
         rows[np.arange(len(rows)), self.classes[target].ravel()] -= 1
         error *= real[:, :, None] / np.float32(max(real.sum(), 1))
-        of_now = np.eye(CLASSES, dtype=np.float32)[now.ravel()].T
-        of_seen = np.eye(CLASSES + 1, dtype=np.float32)[seen.ravel()].T[:CLASSES]
+        of_now, of_seen = now.ravel().astype(np.int16), seen.ravel().astype(np.int16)
         d_read = (rows @ w["out"].T).reshape(read.shape)
         d_attention = d_read @ value.transpose(0, 2, 1)
         d_match = attention * (d_attention - (attention * d_attention).sum(axis=2, keepdims=True))
         key = np.vstack((w["key"], np.zeros((1, WIDTH), np.float32)))[seen]
         scale = np.float32(WIDTH**-0.5)
         return {
-            "out": read.reshape(-1, WIDTH).T @ rows, "last": of_now @ rows,
-            "value": of_seen @ (attention.transpose(0, 2, 1) @ d_read).reshape(-1, WIDTH),
-            "query": of_now @ (d_match @ key).reshape(-1, WIDTH) * scale,
-            "key": of_seen @ (d_match.transpose(0, 2, 1) @ w["query"][now]).reshape(-1, WIDTH) * scale,
+            "out": read.reshape(-1, WIDTH).T @ rows, "last": _sums(of_now, rows),
+            "value": _sums(of_seen, (attention.transpose(0, 2, 1) @ d_read).reshape(-1, WIDTH)),
+            "query": _sums(of_now, (d_match @ key).reshape(-1, WIDTH)) * scale,
+            "key": _sums(of_seen, (d_match.transpose(0, 2, 1) @ w["query"][now]).reshape(-1, WIDTH)) * scale,
             "place": np.bincount(np.maximum(apart, 0).ravel(), (d_match.sum(axis=0) * (apart >= 0)).ravel(),
                                  2 * BLOCK).astype(np.float32)}
 
@@ -162,7 +174,7 @@ def _ids(column: pa.Array, end: int) -> list[np.ndarray]:
     return [np.concatenate((edge, np.frombuffer(x.as_buffer(), np.uint16), edge)) for x in column]
 
 
-def fit_model(tokens: DataFrame, end: int, *, passes: int = 4) -> AttentionModel:
+def fit_model(tokens: DataFrame, end: int) -> AttentionModel:
     """Learn token counts and attention weights from all rows of ``tokens`` (doc_id, ids)."""
     def count(batches):
         total = np.zeros(end + 1, np.int64)
@@ -189,28 +201,30 @@ def fit_model(tokens: DataFrame, end: int, *, passes: int = 4) -> AttentionModel
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
 
     found = tokens.select("ids").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    for turn in range(passes):
-        def learn(batches, model=model, turn=turn):
-            moments: dict = {}
-            n = 0
-            for batch in batches:
-                rows = _ids(batch.column("ids"), end)
-                for k in range(0, len(rows), 64):
-                    model.train(rows[k:k + 64], moments, 0.02 / (1 + turn))
-                n += sum(map(len, rows))
-            if n:
-                flat = np.concatenate([x.ravel() for x in model.weights.values()]).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat.tobytes()])], ["n", "weights"])
-
-        parts = tokens.select("ids").mapInArrow(learn, "n long, weights binary").collect()
-        if not parts:
-            break
-        flat = np.average([np.frombuffer(p["weights"], np.float32) for p in parts], axis=0, weights=[p["n"] for p in parts])
-        at = 0
-        for name, x in model.weights.items():
-            model.weights[name] = flat[at:at + x.size].reshape(x.shape).astype(np.float32)
-            at += x.size
     model.learn_pairs(*np.divmod(found["pair"].to_numpy(int), end + 1), found["n"].to_numpy(float))
+    after, model.after = model.after, None  # attention learns classes only; tasks don't need the table of ids
+
+    def learn(batches, model=model):
+        moments: dict = {}
+        n = 0
+        for batch in batches:
+            rows = _ids(batch.column("ids"), end)
+            for k in range(0, len(rows), 64):
+                model.train(rows[k:k + 64], moments, 0.01)
+            n += sum(map(len, rows))
+        if n:
+            flat = np.concatenate([x.ravel() for x in model.weights.values()]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), float(n)))],
+                                             ["place", "weight", "n"])
+
+    replicas = tokens.select("ids").mapInArrow(learn, "place long, weight double, n double")
+    mean = replicas.groupBy("place").agg((F.sum("weight") / F.sum("n")).alias("weight")).toPandas().sort_values("place")
+    at = 0
+    for name, x in model.weights.items():
+        if len(mean):
+            model.weights[name] = mean["weight"].to_numpy()[at:at + x.size].reshape(x.shape).astype(np.float32)
+        at += x.size
+    model.after = after
     return model
 
 
