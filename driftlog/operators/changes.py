@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftlog.functions.logs import json_object
 from driftlog.functions.written import mark_numbers, written_json, written_text
-from driftlog.operators.sizing import broadcast_if_small
+from driftlog.operators.sizing import broadcast_if_small, computed_once
 
 UPSERT_TYPES = ["insert", "update", "bootstrap-insert"]
 DELETE_TYPES = ["delete"]
@@ -47,14 +47,13 @@ def decode_changes(records: DataFrame, value: str = "value",
     ``payload`` (``data`` as JSON text) and ``changed_at`` (from the epoch seconds ``ts``).
     """
     skip_db = [d.lower() for d in (skip_databases if skip_databases is not None else SKIP_DATABASES)]
-    v = json_object(mark_numbers(F.col(value)))
-    rows = records.withColumn("__v", v)
+    rows = records.withColumn("__text", mark_numbers(F.col(value))).withColumn("__v", json_object("__text"))
     db = F.lower(F.try_variant_get("__v", "$.database", "string"))
     tbl = F.lower(F.try_variant_get("__v", "$.table", "string"))
     typ = F.lower(F.try_variant_get("__v", "$.type", "string"))
     data = F.try_variant_get("__v", "$.data", "map<string,variant>")
     at = F.timestamp_seconds(written_text(F.try_variant_get("__v", "$.ts", "variant")).try_cast("long"))
-    rows = rows.withColumns({"database": db, "table_name": tbl, "event_type": typ, "__data": data, "changed_at": at})
+    rows = rows.withColumns({"database": db, "table_name": tbl, "event_type": typ, "__data": data})
     bad = (F.col("__v").isNull() | F.col("database").isNull() | F.col("table_name").isNull()
            | F.col("event_type").isNull() | F.col("__data").isNull())
     action = (F.when(bad, F.lit("skip"))
@@ -65,7 +64,10 @@ def decode_changes(records: DataFrame, value: str = "value",
     rows = rows.withColumn("bad", bad).withColumn("action", action)
     kept = F.col("action") != "skip"
     rows = rows.withColumn("data", F.when(kept, _lower_keys(F.col("__data"))))
-    return rows.withColumn("payload", written_json(F.to_json("data"))).drop("__v", "__data")
+    rows = computed_once(rows, "__event", F.struct("database", "table_name", "event_type", "bad", "action", "data"))
+    return rows.select(*records.columns, "__event.database", "__event.table_name", "__event.event_type", at.alias("changed_at"),
+                       "__event.bad", "__event.action", "__event.data",
+                       written_json(F.to_json("__event.data")).alias("payload"))
 
 
 def enabled_keys(meta: DataFrame) -> DataFrame:

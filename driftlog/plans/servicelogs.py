@@ -11,7 +11,7 @@ from driftlog.functions.logs import (has_level_word, insert_closing_quote, json_
                                      tokens)
 from driftlog.functions.times import hour_start, parse_time
 from driftlog.operators.upsert import upsert
-from driftlog.operators.sizing import spread_for_cpu
+from driftlog.operators.sizing import computed_once, spread_for_cpu
 from driftlog.session import table, work_path
 from driftlog.sources.tables import TOPIC_RECORDS
 from driftlog.sources.versioned import VersionedTable
@@ -30,9 +30,8 @@ def parse_service_logs(records: DataFrame, zone: str = "UTC", gate: bool = True)
 
     Redelivered records are kept (each delivery is a record).
     """
-    v = json_object("value")
     rows = records.where(has_level_word("value")) if gate else records
-    rows = rows.withColumn("__v", v).where(F.col("__v").isNotNull())
+    rows = computed_once(rows, "__v", json_object("value")).where(F.col("__v").isNotNull())
     return rows.withColumns(log_fields(F.col("__v"), zone)).drop("__v")
 
 
