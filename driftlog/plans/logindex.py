@@ -35,18 +35,32 @@ def _bucket(token: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(token), F.lit(buckets)).cast("int")
 
 
+def count_tokens(messages: DataFrame) -> DataFrame:
+    """One row per message and distinct token of its ``tokens``: how often it occurs, and whether it comes first.
+
+    Each message is counted in its own row: equal tokens stand side by side once they are sorted.
+    """
+    differs = lambda i: (i == 0) | (F.get("ordered", i) != F.get("ordered", i - 1))
+    counts = lambda at, k: F.struct(F.get("ordered", at).alias("token"),
+                                    (F.coalesce(F.get("starts", k + 1), F.col("length")) - at).cast("long").alias("times"))
+    return (messages.select(*RECORD, F.size("tokens").alias("length"), F.get("tokens", F.lit(0)).alias("head"),
+                            F.sort_array("tokens").alias("ordered"))
+            .withColumn("starts", F.filter(F.sequence(F.lit(0), F.col("length") - 1), differs))
+            .select(*RECORD, "length", "head", F.inline(F.transform("starts", counts)))
+            .select(*RECORD, "length", "token", "times", (F.col("token") == F.col("head")).alias("first")))
+
+
 def build_index(records: DataFrame, path: str, buckets: int = 32, files_per_bucket: int = 4) -> None:
     """Index the messages of valid log records under ``path``; redelivered records count once.
 
-    A token's messages are spread over up to ``files_per_bucket`` tasks, so a very common one is no bottleneck.
+    A token's messages are spread over at least ``files_per_bucket`` parts, and over more where these get large, so
+    neither a very common token nor a long log makes a task sort much at once.
     """
     messages = (records.select(*RECORD, field_text(json_object("value"), "loginfo").alias("text")).where(F.col("text").isNotNull())
                 .dropDuplicates(RECORD).select(*RECORD, search_tokens("text").alias("tokens")).where(F.size("tokens") > 0))
-    found = (messages.select(*RECORD, F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
-             .groupBy(*RECORD, "length", "token").agg(F.count("*").alias("times"), (F.min("place") == 0).alias("first"))
-             .withColumn("bucket", _bucket("token", buckets)))
+    found = count_tokens(messages).withColumn("bucket", _bucket("token", buckets))
     spread = F.pmod(F.xxhash64(*RECORD), F.lit(files_per_bucket))
-    (found.repartition("bucket", spread).sortWithinPartitions("bucket", "token")
+    (found.withColumn("spread", spread).hint("rebalance", "bucket", "spread").sortWithinPartitions("bucket", "token").drop("spread")
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/tokens"))
     # Each message has one token that comes first, so counting messages needs no second look at the texts.
     stored = records.sparkSession.read.schema(INDEX_ROWS).parquet(f"{path}/tokens")

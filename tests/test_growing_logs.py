@@ -1,6 +1,16 @@
 """Jobs over long logs: parts of the work that must not grow faster than the log."""
 
 from driftlog.operators.changes import decode_changes
+from driftlog.plans.logindex import count_tokens
+
+
+def test_tokens_are_counted_within_their_message(spark):
+    messages = spark.createDataFrame([("t", 0, 1, ["b", "a", "b", "é"]), ("t", 0, 2, ["a"])],
+                                     "topic string, kafka_partition int, kafka_offset long, tokens array<string>")
+    counted = count_tokens(messages)
+    assert sorted(tuple(r)[2:] for r in counted.collect()) == [
+        (1, 4, "a", 1, False), (1, 4, "b", 2, True), (1, 4, "é", 1, False), (2, 1, "a", 1, True)]
+    assert "Aggregate" not in counted._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_filters_do_not_parse_change_events_again(spark):
