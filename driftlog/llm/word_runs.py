@@ -183,4 +183,4 @@ def _found(column: pa.Array, run: pa.DataType) -> list[pa.Array]:
         parts = text.tobytes().split()
         keep = kept[start:start + size]
         collapsed.append(b" ".join(parts if keep.all() else [x for x, k in zip(parts, keep.tolist()) if k]))
-    return [pa.array(sizes), lists, pa.array(collapsed, pa.binary()).cast(pa.string())]
+    return [pa.array(sizes), lists, pa.array(collapsed, pa.binary()).view(pa.string())]  # bytes that are no valid UTF-8 stay

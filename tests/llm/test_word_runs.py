@@ -43,3 +43,10 @@ def test_texts_with_and_without_runs(odd_docs, make_docs):
     odd = find_runs(odd_docs.withColumnRenamed("lang", "runs")).orderBy("doc_id").collect()
     assert [tuple(r) for r in odd[5]["runs"]] == [(0, 200_000, 1)] and odd[5]["collapsed"] == "a" and len(odd) == 9
     assert find_runs(odd_docs.limit(0)).count() == 0
+
+
+def test_damaged_characters_do_not_stop_the_search(spark):
+    # Made up for the test: a byte that no UTF-8 text holds.
+    docs = spark.sql("select 1L as doc_id, cast(concat(X'61FF20', cast(repeat('b ', 12) as binary)) as string) as text")
+    found = find_runs(docs).selectExpr("n_words", "size(runs) as n", "hex(collapsed) as collapsed").first()
+    assert tuple(found) == (13, 1, "61FF2062")
