@@ -13,7 +13,8 @@ held to larger sketches, which grow with the sets, before any text is sent.
 Equal sets are one class, of which one document takes part.  Within the documents that share a token,
 all are first compared with one of them, not with each other; only documents that this leaves in
 different components are compared pairwise.  No link is lost: a pair is left out only if its documents
-are connected already.
+are connected already, or at a token that can't be the first that both have: each token before it would be
+in one set only, and these would be too many for a link.
 
 A null, empty or wordless text has no shingles and links with nothing; a text with fewer words than a
 shingle has one shingle, the whole text.
@@ -23,13 +24,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlog.llm.graph import components
-from driftlog.llm.set_pairs import BROADCAST_ROWS, matching_pairs, pairs_in_reach, shared, similar, sketch
+from driftlog.llm.set_pairs import matching_pairs, pairs_in_reach, shared, similar, sketch
 from driftlog.llm.tables import stored
-from driftlog.llm.words import mix, shingles, texts
+from driftlog.llm.words import mix, portions, shingles, texts
 from driftlog.session import table
 
 ORDERS = 3
@@ -63,13 +64,14 @@ def document_counts(docs: DataFrame, size: int, bits: int = 20) -> np.ndarray:
 
 
 def prefix(tokens: np.ndarray, percent: int, levels: np.ndarray, order: int) -> np.ndarray:
-    """The first tokens under an order: as many as leave too few others for a link."""
+    """The first tokens under an order, in that order: as many as leave too few others for a link."""
     size = len(tokens) - -(-percent * len(tokens) // 100) + 1
     if not len(tokens):
         return tokens
     shift = np.uint64(64 - (len(levels).bit_length() - 1))
     rank = levels[tokens >> shift] << np.uint64(58) | mix(tokens, order + 1) >> np.uint64(6)
-    return tokens[np.argpartition(rank, size - 1)[:size]]
+    first = np.argpartition(rank, size - 1)[:size]
+    return tokens[first[np.argsort(rank[first])]]
 
 
 def parities(tokens: np.ndarray) -> np.ndarray:
@@ -78,11 +80,16 @@ def parities(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the sizes and parities of two sets (na, pa, nb, pb) leave room for a link."""
-    apart = sum(F.bit_count(F.col(f"pa.w{k}").bitwiseXOR(F.col(f"pb.w{k}"))) for k in range(WORDS))
+def _apart() -> Column:
+    """A number of tokens that at least are in one of two sets only, by their parities (pa, pb)."""
+    return sum(F.bit_count(F.col(f"pa.w{k}").bitwiseXOR(F.col(f"pb.w{k}"))) for k in range(WORDS))
+
+
+def _in_place(percent: int) -> Column:
+    """Whether two sets of ``na`` and ``nb`` tokens may link and have their first common token at the places ``ia`` and
+    ``ib``: no token before it is in both."""
     return ((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))))
+            & ((100 + percent) * (F.col("ia") + F.col("ib")) <= (100 - percent) * (F.col("na") + F.col("nb"))))
 
 
 def _binary(rows: list[np.ndarray]) -> pa.Array:
@@ -95,17 +102,23 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
 
     def describe(batches):
         for batch in batches:
-            sets = [shingles(text, size) for text in texts(batch.column("text"))]
-            with np.errstate(over="ignore"):
-                keys = [np.array([mix(s, 91).sum(dtype=np.uint64), mix(s, 92).sum(dtype=np.uint64)]) for s in sets]
-            first = [prefix(s, percent, levels, 0).view(np.int64) for s in sets]
-            tokens = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, first)]), pa.int32()),
-                                              pa.array(np.concatenate([*first, np.zeros(0, np.int64)])))
-            odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, WORDS)
-            odd = pa.StructArray.from_arrays([pa.array(odd[:, k]) for k in range(WORDS)], [f"w{k}" for k in range(WORDS)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), _binary(keys), tokens, odd,
-                 pa.array([sketch(s) for s in sets], pa.binary())], ["doc_id", "n", "key", "tokens", "parity", "sketch"])
+            start = 0
+            for column in portions(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(column)), *facts(column)],
+                                                 ["doc_id", "n", "key", "tokens", "parity", "sketch"])
+                start += len(column)
+
+    def facts(column):
+        sets = [shingles(text, size) for text in texts(column)]
+        with np.errstate(over="ignore"):
+            keys = [np.array([mix(s, 91).sum(dtype=np.uint64), mix(s, 92).sum(dtype=np.uint64)]) for s in sets]
+        first = [prefix(s, percent, levels, 0).view(np.int64) for s in sets]
+        tokens = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, first)]), pa.int32()),
+                                          pa.array(np.concatenate([*first, np.zeros(0, np.int64)])))
+        odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, WORDS)
+        odd = pa.StructArray.from_arrays([pa.array(odd[:, k]) for k in range(WORDS)], [f"w{k}" for k in range(WORDS)])
+        return [pa.array([len(s) for s in sets], pa.int64()), _binary(keys), tokens, odd,
+                pa.array([sketch(s) for s in sets], pa.binary())]
 
     described = stored(docs.select("doc_id", "text").mapInArrow(
         describe, f"doc_id long, n long, key binary, tokens array<long>, parity {_PARITY}, sketch binary"), "shingle_prefixes")
@@ -113,25 +126,26 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
     classes = described.where("n > 0").groupBy("n", "key").agg(F.min("doc_id").alias("class"))
     member = stored(described.select("doc_id", "n", "key").join(classes, ["n", "key"], "left")
                     .select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")), "shingle_classes")
+    group = Window.partitionBy("token").orderBy("a")
+    first = lambda name: F.first(name).over(group)
     posts = (described.where("n > 0").join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-             .select("doc_id", F.explode("tokens").alias("token")))
-    pivots = stored(posts.groupBy("token").agg(F.min("doc_id").alias("b"), F.count("*").alias("m")).where("m > 1").drop("m"), "pivots")
-    if pivots.count() <= BROADCAST_ROWS:  # spares the tokens another shuffle
-        pivots = F.broadcast(pivots)
-    posts = stored(posts.join(pivots, "token"), "shared_tokens")
-    side = lambda x: described.select(
-        F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"), F.col("parity").alias(f"p{x}"))
-
-    pairs = posts.where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
+             .select(F.col("doc_id").alias("a"), F.col("n").alias("na"), F.posexplode("tokens").alias("ia", "token"))
+             .select("*", first("a").alias("b"), first("na").alias("nb"), first("ia").alias("ib"),
+                     F.row_number().over(group).alias("k"), F.lead("a").over(group).alias("next")))
+    posts = stored(posts.where("k > 1 or next is not null").drop("k", "next"), "shared_tokens")
+
+    pairs = posts.where((F.col("a") != F.col("b")) & _in_place(percent)).select("a", "b")
     links = stored(verified(docs, near(pairs), size, percent, levels), "first_links")
-    placed = (posts.select("token", F.col("doc_id").alias("a"))
+    placed = (posts.select("token", "a", "na", "ia")
               .join(components(links).select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
               .withColumn("ca", F.coalesce("ca", "a")))
     split = placed.groupBy("token").agg(F.min("ca").alias("low"), F.max("ca").alias("high")).where("low != high")
-    placed = stored(placed.join(split.select("token", "low"), "token").join(side("a"), "a"), "split_tokens")
-    other = placed.drop("low").toDF("b", "token", "cb", "nb", "pb")
+    parity = described.select(F.col("doc_id").alias("a"), F.col("parity").alias("pa"))
+    placed = stored(placed.join(split.select("token", "low"), "token").join(parity, "a"), "split_tokens")
+    other = placed.drop("low").withColumnsRenamed({"a": "b", "na": "nb", "ia": "ib", "ca": "cb", "pa": "pb"})
     apart = placed.where("ca != low")  # the larger component of a pair is never the lowest one
-    rest = apart.join(other, (apart["token"] == other["token"]) & (F.col("ca") > F.col("cb")) & _may_link(percent))
+    rest = apart.join(other, (apart["token"] == other["token"]) & (F.col("ca") > F.col("cb")) & _in_place(percent)
+                      & ((100 + percent) * _apart() <= (100 - percent) * (F.col("na") + F.col("nb"))))
     links = links.union(stored(verified(docs, near(rest.select("a", "b")), size, percent, levels), "other_links"))
     parts = components(links).withColumnRenamed("node", "class")
     return (member.join(parts, "class", "left")

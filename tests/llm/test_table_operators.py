@@ -5,11 +5,12 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from driftlog.llm.domain_mix import fitted_rates, mixed_rates, reached_shares
-from driftlog.llm.jaccard_join import similar_groups
+from driftlog.llm.jaccard_join import prefix, similar_groups
 from driftlog.llm.sentence_spans import without_repeats
 from driftlog.llm.site_lines import without_boilerplate
 from driftlog.llm.warc import read_chunks, write_archives
@@ -161,3 +162,17 @@ def test_empty_tables(spark, make_docs):
     assert without_boilerplate(docs).count() == without_repeats(docs).count() == 0
     path = fresh_path(spark, "tests", "warc")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+
+
+def test_first_common_token_leaves_room_for_a_link():
+    rng = np.random.default_rng(5)
+    levels = rng.integers(0, 3, 2**8).astype(np.uint64)
+    for size in (1, 7, 40, 300):
+        for _ in range(50):
+            tokens = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+            gone = rng.integers(0, int(0.15 * size) + 1)
+            part = np.delete(tokens, rng.choice(len(tokens), gone, replace=False))
+            a, b = (prefix(x, 85, levels, 0).tolist() for x in (tokens, part))
+            assert [x for x in a if x in b] == [x for x in b if x in a]
+            first = next(x for x in a if x in b)
+            assert 185 * (a.index(first) + b.index(first)) <= 15 * (len(tokens) + len(part))
