@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 SIZE = 5
 PROBES = 3
 PLANE = 63
+#: Bytes of text that are looked up at a time; their n-grams and slots take some sixty times as much memory.
+AT_ONCE = 2**18
 PREDICTION = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 #: ASCII letters and all bytes of longer characters stay; anything else separates words.
 _LETTER = np.arange(256, dtype=np.uint64)
@@ -54,7 +56,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             for k, lang in enumerate(langs.dictionary):
-                for part in portions(batch.column("text").filter(pc.equal(langs.indices, k))):
+                for part in portions(batch.column("text").filter(pc.equal(langs.indices, k)), 2**20):
                     grams, _ = ngrams(part)
                     values, counts = np.unique(grams[grams > 0], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
@@ -99,6 +101,10 @@ class LanguageFilters:
 
     def predict(self, column: pa.Array) -> pa.Array:
         """Language and score (the corrected share of known n-grams, 0 to 1) of each text."""
+        found = [self._predicted(part) for part in portions(column, AT_ONCE)]
+        return pa.concat_arrays(found) if found else self._predicted(column)
+
+    def _predicted(self, column: pa.Array) -> pa.Array:
         n = len(column)
         if not self.langs:
             return pa.StructArray.from_arrays([pa.array([UNDETERMINED] * n, pa.string()), pa.array(np.zeros(n))],
@@ -129,8 +135,7 @@ class LanguageFilters:
 
         @F.arrow_udf(PREDICTION)
         def predict(column: pa.Array) -> pa.Array:
-            found = [model.predict(part) for part in portions(column)]
-            return pa.concat_arrays(found) if found else model.predict(column)
+            return model.predict(column)
 
         return predict(text)
 
@@ -140,7 +145,7 @@ _FACTORS = [int(x) >> 41 | 1 for x in mix(np.arange(PROBES, dtype=np.uint64))]
 
 
 def _slot(gram: Column, probe: int, slots: int) -> Column:
-    """The same slot as in ``predict``."""
+    """The same slot as in predictions."""
     return gram * F.lit(_FACTORS[probe]) % slots
 
 

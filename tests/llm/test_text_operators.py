@@ -2,9 +2,11 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +173,18 @@ def test_attention_scores_of_odd_texts(spark, odd_docs, vocabulary):
     found = {r["doc_id"]: r["score"] for r in model_scores(odd_docs, F.lit(True), vocabulary).collect()}
     assert len(found) == 9 and found[0] == pytest.approx(found[1]) and found[6] == pytest.approx(found[7])
     assert all(s < 0 and np.isfinite(s) for s in found.values())
+
+
+def _peak_memory(call):
+    call()
+    tracemalloc.start()
+    call()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak / 2**20
+
+
+def test_languages_of_many_texts_take_little_memory():
+    filters = LanguageFilters(["xx", "yy"], "xx", np.zeros((1, 1009), np.uint64))
+    column = pa.array([prose(1)] * 4000)  # 3 MB
+    assert _peak_memory(lambda: filters.predict(column)) < 40
