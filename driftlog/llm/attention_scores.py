@@ -16,6 +16,7 @@ Null and empty texts hold only the end token.  Without any training text the pro
 from __future__ import annotations
 
 import base64
+import math
 import os
 
 import numpy as np
@@ -31,8 +32,11 @@ from driftlog.session import table
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK, CLASSES, WIDTH = 16, 96, 16
-_NEVER = np.float32(-1e9)
+#: How far behind each token of a block the tokens of its window are.
+_APART = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)
+_ONES, _LEAST = np.ones(CLASSES, np.float32), np.float32(1e-30)
 _encodings: dict[str, tiktoken.Encoding] = {}
+_rooms: dict[str, np.ndarray] = {}
 
 
 def encoding(path: str) -> tiktoken.Encoding:
@@ -44,13 +48,22 @@ def encoding(path: str) -> tiktoken.Encoding:
     return _encodings[path]
 
 
+def _room(name: str, *shape: int, kind: type = np.float32) -> np.ndarray:
+    """An array for intermediate values, which the next call with this name uses again: new memory for every batch
+    takes longer than the arithmetic."""
+    size = math.prod(shape)
+    if name not in _rooms or _rooms[name].size < size:
+        _rooms[name] = np.empty(size, kind)
+    return _rooms[name][:size].reshape(shape)
+
+
 def _sums(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The rows of each class added up; those of class ``CLASSES`` are left out."""
     order = np.argsort(classes, kind="stable")
     ordered = classes[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    starts = np.append(0, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1)
     total = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
-    total[ordered[starts]] = np.add.reduceat(rows[order], starts)
+    total[ordered[starts]] = np.add.reduceat(rows.take(order, axis=0, out=_room("ordered", *rows.shape), mode="clip"), starts)
     return total[:CLASSES]
 
 
@@ -106,55 +119,65 @@ class AttentionModel:
         return np.hstack((seen[keep - 1], seen[keep])), target[keep], real[keep], firsts[:-1] - np.arange(len(ids))
 
     def forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each token (rows; windows have ``BLOCK``): its class, its attention and where that stands in a table of
+        class pairs, the values seen, what attention reads of them, and the scores of the next class.
+
+        The next call overwrites them."""
         w = self.weights
-        match = np.hstack((w["query"] @ w["key"].T / np.float32(WIDTH**0.5), np.full((CLASSES, 1), _NEVER)))
-        apart = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)
-        place = np.where(apart < 0, _NEVER, w["place"][np.maximum(apart, 0)])
+        match = w["query"] @ w["key"].T / np.float32(WIDTH**0.5)
+        match = np.hstack((np.exp(match - match.max(axis=1, keepdims=True)), np.zeros((CLASSES, 1), np.float32)))
+        place = np.where(_APART < 0, np.float32(0), np.exp(w["place"] - w["place"].max())[np.maximum(_APART, 0)])
+        seen = seen.astype(np.intp)
         now = np.minimum(seen[:, BLOCK:], CLASSES - 1)
-        attention = match[now[:, :, None], seen[:, None, :]] + place
-        np.exp(attention - attention.max(axis=2, keepdims=True), out=attention)
-        attention /= attention.sum(axis=2, keepdims=True)
-        value = np.vstack((w["value"], np.zeros((1, WIDTH), np.float32)))[seen]
-        read = attention @ value
-        scores = (read.reshape(-1, WIDTH) @ w["out"]).reshape(*now.shape, CLASSES) + w["last"][now]
-        return now, attention, value, read, scores, apart
+        shape = len(seen), BLOCK, 2 * BLOCK
+        pair = np.add(now[:, :, None] * (CLASSES + 1), seen[:, None, :], out=_room("pair", *shape, kind=np.intp))
+        attention = match.ravel().take(pair, out=_room("attention", *shape), mode="clip")
+        attention *= place
+        attention /= np.maximum(attention.reshape(-1, 2 * BLOCK) @ _ONES[:2 * BLOCK], _LEAST).reshape(-1, BLOCK, 1)
+        value = np.vstack((w["value"], np.zeros((1, WIDTH), np.float32))).take(
+            seen, axis=0, out=_room("value", *seen.shape, WIDTH), mode="clip")
+        read = np.matmul(attention, value, out=_room("read", *shape[:2], WIDTH)).reshape(-1, WIDTH)
+        now = now.ravel()
+        scores = np.matmul(read, w["out"], out=_room("scores", len(now), CLASSES))
+        scores += w["last"].take(now, axis=0, out=_room("last", len(now), CLASSES), mode="clip")
+        return now, attention, pair, value, read, np.clip(scores, -80, 80, out=scores)  # their exponentials add up safely
 
     def log_probabilities(self, ids: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each text: ids with an end token before and after."""
         seen, target, real, firsts = self.windows(ids)
         total = np.zeros(len(seen) + 1)
-        for k in range(0, len(seen), 512):
-            now, _, _, _, scores, _ = self.forward(seen[k:k + 512])
-            scores -= scores.max(axis=2, keepdims=True)
-            goal = target[k:k + 512]
-            hit = np.take_along_axis(scores, self.classes[goal][:, :, None].astype(np.int64), 2)[:, :, 0]
-            np.exp(scores, out=scores)
-            logs = hit - np.log(scores.sum(axis=2)) + (self.within[goal] if self.after is None else self.after[now, goal])
-            total[k + 1:k + 1 + len(logs)] = (logs * real[k:k + 512]).sum(axis=1)
+        for k in range(0, len(seen), 128):
+            now, _, _, _, _, scores = self.forward(seen[k:k + 128])
+            goal = target[k:k + 128].ravel()
+            logs = scores.ravel().take(np.arange(0, scores.size, CLASSES) + self.classes[goal])
+            logs -= np.log(np.exp(scores, out=scores) @ _ONES)
+            logs += self.within[goal] if self.after is None else self.after[now, goal]
+            total[k + 1:k + 129] = (logs * real[k:k + 128].ravel()).reshape(-1, BLOCK).sum(axis=1)
         total = np.cumsum(total)
         return total[np.append(firsts[1:], len(seen))] - total[firsts]
 
     def gradients(self, seen: np.ndarray, target: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean loss of the windows' real targets."""
         w = self.weights
-        now, attention, value, read, scores, apart = self.forward(seen)
-        error = np.exp(scores - scores.max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        rows = error.reshape(-1, CLASSES)
-        rows[np.arange(len(rows)), self.classes[target].ravel()] -= 1
-        error *= real[:, :, None] / np.float32(max(real.sum(), 1))
-        of_now, of_seen = now.ravel().astype(np.int16), seen.ravel().astype(np.int16)
-        d_read = (rows @ w["out"].T).reshape(read.shape)
-        d_attention = d_read @ value.transpose(0, 2, 1)
-        d_match = attention * (d_attention - (attention * d_attention).sum(axis=2, keepdims=True))
-        key = np.vstack((w["key"], np.zeros((1, WIDTH), np.float32)))[seen]
-        scale = np.float32(WIDTH**-0.5)
+        now, attention, pair, value, read, rows = self.forward(seen)
+        np.exp(rows, out=rows)
+        part = real.ravel() / np.float32(max(real.sum(), 1))
+        rows *= (part / (rows @ _ONES))[:, None]
+        rows.ravel()[np.arange(0, rows.size, CLASSES) + self.classes[target.ravel()]] -= part
+        d_read = np.matmul(rows, w["out"].T, out=_room("d_read", *read.shape)).reshape(-1, BLOCK, WIDTH)
+        d_match = np.matmul(d_read, value.transpose(0, 2, 1), out=_room("d_match", *attention.shape))
+        d_match -= ((d_read.reshape(-1, WIDTH) * read) @ _ONES[:WIDTH]).reshape(-1, BLOCK, 1)
+        d_match *= attention
+        weight = _room("weight", d_match.size, kind=float)
+        weight[:] = d_match.ravel()
+        pairs = np.bincount(pair.ravel(), weight, CLASSES * (CLASSES + 1)).reshape(CLASSES, CLASSES + 1)
+        pairs = pairs[:, :CLASSES].astype(np.float32) * np.float32(WIDTH**-0.5)
+        d_value = np.matmul(attention.transpose(0, 2, 1), d_read, out=_room("d_value", *value.shape))
         return {
-            "out": read.reshape(-1, WIDTH).T @ rows, "last": _sums(of_now, rows),
-            "value": _sums(of_seen, (attention.transpose(0, 2, 1) @ d_read).reshape(-1, WIDTH)),
-            "query": _sums(of_now, (d_match @ key).reshape(-1, WIDTH)) * scale,
-            "key": _sums(of_seen, (d_match.transpose(0, 2, 1) @ w["query"][now]).reshape(-1, WIDTH)) * scale,
-            "place": np.bincount(np.maximum(apart, 0).ravel(), (d_match.sum(axis=0) * (apart >= 0)).ravel(),
+            "out": read.T @ rows, "last": _sums(now.astype(np.uint8), rows),
+            "value": _sums(seen.ravel(), d_value.reshape(-1, WIDTH)),
+            "query": pairs @ w["key"], "key": pairs.T @ w["query"],
+            "place": np.bincount(np.maximum(_APART, 0).ravel(), (d_match.sum(axis=0) * (_APART >= 0)).ravel(),
                                  2 * BLOCK).astype(np.float32)}
 
     def train(self, ids: list[np.ndarray], moments: dict, rate: float, batch: int = 128) -> None:

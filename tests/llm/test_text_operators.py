@@ -188,3 +188,9 @@ def test_languages_of_many_texts_take_little_memory():
     filters = LanguageFilters(["xx", "yy"], "xx", np.zeros((1, 1009), np.uint64))
     column = pa.array([prose(1)] * 4000)  # 3 MB
     assert _peak_memory(lambda: filters.predict(column)) < 40
+
+
+def test_training_uses_its_memory_again():
+    model = AttentionModel(np.arange(200, dtype=float))
+    windows = model.windows([np.arange(128 * 16 + 1, dtype=np.uint16) % 200])[:3]
+    assert _peak_memory(lambda: model.gradients(*windows)) < 1
