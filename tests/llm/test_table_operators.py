@@ -167,7 +167,7 @@ def test_empty_tables(spark, make_docs):
 def test_first_common_token_leaves_room_for_a_link():
     rng = np.random.default_rng(5)
     levels = rng.integers(0, 3, 2**8).astype(np.uint64)
-    for size in (1, 7, 40, 300):
+    for size in (1, 7, 40, 5000):
         for _ in range(50):
             tokens = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
             gone = rng.integers(0, int(0.15 * size) + 1)
