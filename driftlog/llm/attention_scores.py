@@ -57,14 +57,14 @@ def _room(name: str, *shape: int, kind: type = np.float32) -> np.ndarray:
     return _rooms[name][:size].reshape(shape)
 
 
-def _sums(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The rows of each class added up; those of class ``CLASSES`` are left out."""
-    order = np.argsort(classes, kind="stable")
-    ordered = classes[order]
-    starts = np.append(0, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1)
-    total = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
-    total[ordered[starts]] = np.add.reduceat(rows.take(order, axis=0, out=_room("ordered", *rows.shape), mode="clip"), starts)
-    return total[:CLASSES]
+def _sums(weight: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The weighted rows of each class added up; ``classes`` ascend."""
+    total = np.zeros((CLASSES, rows.shape[1]), np.float32)
+    ends = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
+    for k, (first, end) in enumerate(zip(ends, ends[1:])):
+        if first < end:
+            np.dot(weight[first:end], rows[first:end], out=total[k])
+    return total
 
 
 class AttentionModel:
@@ -118,36 +118,47 @@ class AttentionModel:
         keep = np.flatnonzero(keep)
         return np.hstack((seen[keep - 1], seen[keep])), target[keep], real[keep], firsts[:-1] - np.arange(len(ids))
 
-    def forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each token (rows; windows have ``BLOCK``): its class, its attention and where that stands in a table of
-        class pairs, the values seen, what attention reads of them, and the scores of the next class.
+    def attend(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each token (rows; windows have ``BLOCK``): its class, its attention before it is divided by its sum, where
+        that stands in a table of class pairs, the values seen (and a one), the sum, and what attention reads of the values.
 
         The next call overwrites them."""
         w = self.weights
-        match = w["query"] @ w["key"].T / np.float32(WIDTH**0.5)
-        match = np.hstack((np.exp(match - match.max(axis=1, keepdims=True)), np.zeros((CLASSES, 1), np.float32)))
-        place = np.where(_APART < 0, np.float32(0), np.exp(w["place"] - w["place"].max())[np.maximum(_APART, 0)])
+        match = w["query"] @ w["key"].T
+        match -= match.max(axis=1, keepdims=True)
+        match *= np.float32(WIDTH**-0.5)
+        table = np.zeros((CLASSES, CLASSES + 1), np.float32)
+        np.exp(match, out=table[:, :CLASSES])
+        place = np.exp(w["place"] - w["place"].max())[np.maximum(_APART, 0)] * (_APART >= 0)
         seen = seen.astype(np.intp)
         now = np.minimum(seen[:, BLOCK:], CLASSES - 1)
         shape = len(seen), BLOCK, 2 * BLOCK
-        pair = np.add(now[:, :, None] * (CLASSES + 1), seen[:, None, :], out=_room("pair", *shape, kind=np.intp))
-        attention = match.ravel().take(pair, out=_room("attention", *shape), mode="clip")
+        pair = np.add((now * (CLASSES + 1))[:, :, None], seen[:, None, :], out=_room("pair", *shape, kind=np.intp))
+        attention = table.ravel().take(pair, out=_room("attention", *shape), mode="clip")
         attention *= place
-        attention /= np.maximum(attention.reshape(-1, 2 * BLOCK) @ _ONES[:2 * BLOCK], _LEAST).reshape(-1, BLOCK, 1)
-        value = np.vstack((w["value"], np.zeros((1, WIDTH), np.float32))).take(
-            seen, axis=0, out=_room("value", *seen.shape, WIDTH), mode="clip")
-        read = np.matmul(attention, value, out=_room("read", *shape[:2], WIDTH)).reshape(-1, WIDTH)
-        now = now.ravel()
+        values = np.ones((CLASSES + 1, WIDTH + 1), np.float32)  # the ones add up the attention
+        values[:CLASSES, :WIDTH] = w["value"]
+        value = values.take(seen, axis=0, out=_room("value", *seen.shape, WIDTH + 1), mode="clip")
+        both = np.matmul(attention, value, out=_room("both", *shape[:2], WIDTH + 1)).reshape(-1, WIDTH + 1)
+        total = np.maximum(both[:, WIDTH:], _LEAST)
+        return now.ravel(), attention, pair, value, total, np.divide(both[:, :WIDTH], total, out=_room("read", len(both), WIDTH))
+
+    def class_scores(self, now: np.ndarray, read: np.ndarray) -> np.ndarray:
+        """Scores of the next class of each token; the next call overwrites them."""
+        w = self.weights
         scores = np.matmul(read, w["out"], out=_room("scores", len(now), CLASSES))
         scores += w["last"].take(now, axis=0, out=_room("last", len(now), CLASSES), mode="clip")
-        return now, attention, pair, value, read, np.clip(scores, -80, 80, out=scores)  # their exponentials add up safely
+        if (np.abs(w["value"]).max(axis=0) @ np.abs(w["out"])).max() + np.abs(w["last"]).max() > 80:
+            np.clip(scores, -80, 80, out=scores)  # their exponentials add up safely
+        return scores
 
     def log_probabilities(self, ids: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each text: ids with an end token before and after."""
         seen, target, real, firsts = self.windows(ids)
         total = np.zeros(len(seen) + 1)
         for k in range(0, len(seen), 128):
-            now, _, _, _, _, scores = self.forward(seen[k:k + 128])
+            now, *_, read = self.attend(seen[k:k + 128])
+            scores = self.class_scores(now, read)
             goal = target[k:k + 128].ravel()
             logs = scores.ravel().take(np.arange(0, scores.size, CLASSES) + self.classes[goal])
             logs -= np.log(np.exp(scores, out=scores) @ _ONES)
@@ -157,39 +168,66 @@ class AttentionModel:
         return total[np.append(firsts[1:], len(seen))] - total[firsts]
 
     def gradients(self, seen: np.ndarray, target: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean loss of the windows' real targets."""
-        w = self.weights
-        now, attention, pair, value, read, rows = self.forward(seen)
+        """Gradients of the mean loss of the real targets of consecutive windows."""
+        now, attention, pair, value, total, read = self.attend(seen)
+        # Tokens in the order of their classes, so that sums by class add neighbouring rows.
+        order = np.argsort(now.astype(np.uint8), kind="stable")
+        now, near = now[order], read.take(order, axis=0, out=_room("near", *read.shape), mode="clip")
+        rows = self.class_scores(now, near)
         np.exp(rows, out=rows)
-        part = real.ravel() / np.float32(max(real.sum(), 1))
-        rows *= (part / (rows @ _ONES))[:, None]
-        rows.ravel()[np.arange(0, rows.size, CLASSES) + self.classes[target.ravel()]] -= part
-        d_read = np.matmul(rows, w["out"].T, out=_room("d_read", *read.shape)).reshape(-1, BLOCK, WIDTH)
-        d_match = np.matmul(d_read, value.transpose(0, 2, 1), out=_room("d_match", *attention.shape))
-        d_match -= ((d_read.reshape(-1, WIDTH) * read) @ _ONES[:WIDTH]).reshape(-1, BLOCK, 1)
+        sums = rows @ _ONES
+        part = real.ravel()[order] / (sums * np.float32(max(real.sum(), 1)))
+        rows.ravel()[np.arange(0, rows.size, CLASSES) + self.classes[target.ravel()[order]]] -= sums
+        # The gradient of a token's scores is its row times its part.
+        last = _sums(part, now, rows)
+        d_near = np.matmul(rows, self.weights["out"].T, out=_room("d_near", *near.shape))
+        d_near *= part[:, None]
+        near *= part[:, None]
+        parts = len(seen) // 8 * 8 * BLOCK  # short products stay in the processor's cache
+        out = near[parts:].T @ rows[parts:] + np.matmul(
+            near[:parts].reshape(-1, 8 * BLOCK, WIDTH).transpose(0, 2, 1), rows[:parts].reshape(-1, 8 * BLOCK, CLASSES)).sum(axis=0)
+        d_both = _room("d_both", len(read), WIDTH + 1)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        np.divide(d_near.take(back, axis=0, out=near, mode="clip"), total, out=d_both[:, :WIDTH])
+        np.einsum("ij,ij->i", d_both[:, :WIDTH], read, out=d_both[:, WIDTH])
+        np.negative(d_both[:, WIDTH], out=d_both[:, WIDTH])
+        d_both = d_both.reshape(-1, BLOCK, WIDTH + 1)
+        across = _room("across", len(seen), WIDTH + 1, 2 * BLOCK)
+        across[:] = value.transpose(0, 2, 1)
+        d_match = np.matmul(d_both, across, out=_room("d_match", *attention.shape))
         d_match *= attention
-        weight = _room("weight", d_match.size, kind=float)
-        weight[:] = d_match.ravel()
-        pairs = np.bincount(pair.ravel(), weight, CLASSES * (CLASSES + 1)).reshape(CLASSES, CLASSES + 1)
-        pairs = pairs[:, :CLASSES].astype(np.float32) * np.float32(WIDTH**-0.5)
-        d_value = np.matmul(attention.transpose(0, 2, 1), d_read, out=_room("d_value", *value.shape))
+        pairs = np.zeros(CLASSES * (CLASSES + 1), np.float32)
+        np.add.at(pairs, pair.ravel(), d_match.ravel())
+        pairs = pairs.reshape(CLASSES, CLASSES + 1)[:, :CLASSES] * np.float32(WIDTH**-0.5)
+        d_value = np.matmul(attention.transpose(0, 2, 1), d_both, out=_room("d_value", *value.shape))
+        # A block's values are seen in its own window and in the next one; blocks before a text get no attention.
+        d_value[:-1, BLOCK:] += d_value[1:, :BLOCK]
+        narrow = np.ascontiguousarray(d_value[:, BLOCK:].reshape(-1, WIDTH + 1).take(order, axis=0)[:, :WIDTH].T)
+        starts = np.append(0, np.flatnonzero(now[1:] != now[:-1]) + 1)
+        values = np.zeros((CLASSES + 1, WIDTH), np.float32)
+        values[now[starts]] = np.add.reduceat(narrow, starts, axis=1).T
+        np.add.at(values, seen[0, :BLOCK], d_value[0, :BLOCK, :WIDTH])
         return {
-            "out": read.T @ rows, "last": _sums(now.astype(np.uint8), rows),
-            "value": _sums(seen.ravel(), d_value.reshape(-1, WIDTH)),
-            "query": pairs @ w["key"], "key": pairs.T @ w["query"],
+            "out": out, "last": last, "value": values[:CLASSES],
+            "query": pairs @ self.weights["key"], "key": pairs.T @ self.weights["query"],
             "place": np.bincount(np.maximum(_APART, 0).ravel(), (d_match.sum(axis=0) * (_APART >= 0)).ravel(),
                                  2 * BLOCK).astype(np.float32)}
 
     def train(self, ids: list[np.ndarray], moments: dict, rate: float, batch: int = 128) -> None:
         """One pass over the texts with adaptive moment steps."""
         seen, target, real, _ = self.windows(ids)
+        flat = np.concatenate([x.ravel() for x in self.weights.values()])
+        ends = np.cumsum([x.size for x in self.weights.values()])
+        self.weights = {name: part.reshape(x.shape) for (name, x), part in zip(self.weights.items(), np.split(flat, ends[:-1]))}
+        m, v = moments.setdefault("m", np.zeros_like(flat)), moments.setdefault("v", np.zeros_like(flat))
         for k in range(0, len(seen), batch):
-            moments["step"] = moments.get("step", 0) + 1
-            for name, g in self.gradients(seen[k:k + batch], target[k:k + batch], real[k:k + batch]).items():
-                m, v = moments.get(name, (0.0, 0.0))
-                m, v = moments[name] = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-                m, v = m / (1 - 0.9 ** moments["step"]), v / (1 - 0.99 ** moments["step"])
-                self.weights[name] = (self.weights[name] - rate * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
+            step = moments["step"] = moments.get("step", 0) + 1
+            found = self.gradients(seen[k:k + batch], target[k:k + batch], real[k:k + batch])
+            g = np.concatenate([found[name].ravel() for name in self.weights])
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            flat -= rate / (1 - 0.9**step) * m / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
 
 def _ids(column: pa.Array, end: int) -> list[np.ndarray]:
@@ -202,8 +240,8 @@ def fit_model(tokens: DataFrame, end: int) -> AttentionModel:
     def count(batches):
         total = np.zeros(end + 1, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), np.uint16), minlength=end + 1)
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.uint16)
+            total += np.bincount(ids, minlength=end + 1)
             total[end] += len(batch)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
@@ -218,8 +256,7 @@ def fit_model(tokens: DataFrame, end: int) -> AttentionModel:
         for batch in batches:
             rows = _ids(batch.column("ids"), end)
             for k in range(0, len(rows), 256):
-                total += np.bincount(np.concatenate([classes[x[:-1]].astype(np.int64) * (end + 1) + x[1:] for x in rows[k:k + 256]]),
-                                     minlength=len(total))
+                np.add.at(total, np.concatenate([classes[x[:-1]].astype(np.int64) * (end + 1) + x[1:] for x in rows[k:k + 256]]), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
 

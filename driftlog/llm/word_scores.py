@@ -13,22 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftlog.llm.tables import stored
-from driftlog.llm.words import span_hashes, texts, word_spans
+from driftlog.llm.words import portions, word_hashes
 
 END = -1
 
 
-def _counted(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(span_hashes(text, *word_spans(text), lower=True).view(np.int64), return_counts=True)
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """Number of times each word (by hash) or end is in the texts."""
     def count(batches):
         for batch in batches:
-            words = [span_hashes(text, *word_spans(text), lower=True).view(np.int64) for text in texts(batch.column("text"))]
-            found, counts = np.unique(np.concatenate([*words, np.full(len(batch), END)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts)], ["word", "n"])
+            words = word_hashes(batch.column("text"))[1].view(np.int64)
+            found, counts = np.unique(np.append(words, np.full(len(batch), END)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -42,23 +38,27 @@ def word_scores(docs: DataFrame, training: Column, *, frequent: int = 200_000) -
 
     def look_up(batches):
         for batch in batches:
-            ids, words, numbers, found, sums = [], [], [], [], []
-            for k, text in enumerate(texts(batch.column("text"))):
-                own, n = _counted(text)
-                own, n = np.append(own, END), np.append(n, 1)
+            first = 0
+            for part in portions(batch.column("text")):
+                size = len(part)
+                texts, words = word_hashes(part)
+                texts, words = np.append(texts, np.arange(size)), np.append(words.view(np.int64), np.full(size, END))
+                own, place = np.unique(words, return_inverse=True)
                 at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
                 hit = known[at] == own if len(known) else np.zeros(len(own), bool)
-                # The first row of a text sums up its frequent words; the others are its rare words.
-                ids.append(np.full(1 + (~hit).sum(), k))
-                words.append(np.append(0, own[~hit]))
-                numbers.append(np.append(n[hit].sum(), n[~hit]))
-                found.append(np.append(True, np.zeros((~hit).sum(), bool)))
-                sums.append(np.append((logs[at[hit]] * n[hit]).sum() if hit.any() else 0.0, np.zeros((~hit).sum())))
-            flat = lambda parts, kind: pa.array(np.concatenate([*parts, np.zeros(0)]).astype(kind))
-            words = np.concatenate([*words, np.zeros(0, np.int64)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(flat(ids, np.int64)), pa.array(words), flat(numbers, np.int64), flat(found, bool),
-                 flat(sums, float)], ["doc_id", "word", "n", "summed", "logs"])
+                worth = np.where(hit, logs[at], 0) if len(known) else np.zeros(len(own))
+                hit = hit[place]
+                # One row of each text sums up its frequent words; the others are its rare words.
+                rare, n = np.unique(texts[~hit] * len(own) + place[~hit], return_counts=True)
+                rare_texts, rare_words = np.divmod(rare, len(own))
+                summed = np.arange(size + len(rare)) < size
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(first + np.append(np.arange(size), rare_texts))),
+                     pa.array(np.append(np.zeros(size, np.int64), own[rare_words])),
+                     pa.array(np.append(np.bincount(texts[hit], minlength=size), n)), pa.array(summed),
+                     pa.array(np.append(np.bincount(texts, worth[place], size), np.zeros(len(rare))))],
+                    ["doc_id", "word", "n", "summed", "logs"])
+                first += size
 
     rows = docs.select("doc_id", "text").mapInArrow(look_up, "doc_id long, word long, n long, summed boolean, logs double")
     rows = stored(rows, "document_words")

@@ -64,6 +64,23 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Of all words of a text column: the number of the text, and the hash in lower case."""
+    numbers, hashes, first = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for part in portions(column, 2**18):
+        data, offsets = text_slices(part)
+        data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+        edge = np.ones(len(data) + 1, bool)  # a word ends at white space and where its text ends
+        inside = ~_SPACE[data]
+        edge[1:-1] = ~(inside[1:] & inside[:-1])
+        edge[offsets] = True
+        starts, ends = np.flatnonzero(inside & edge[:-1]), np.flatnonzero(inside & edge[1:]) + 1
+        numbers.append(first + np.searchsorted(offsets, starts, side="right") - 1)
+        hashes.append(span_hashes(data, starts, ends, lower=True))
+        first += len(part)
+    return np.concatenate(numbers), np.concatenate(hashes)
+
+
 def line_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     r"""Start and end offsets of the lines, split at ``\n``."""
     breaks = np.flatnonzero(data == 10)

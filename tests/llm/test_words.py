@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from driftlog.llm.words import shingles, span_hashes, texts, word_spans
+from driftlog.llm.words import shingles, span_hashes, texts, word_hashes, word_spans
 
 TEXT = st.text(alphabet="aAbé \n\t\x0b .", max_size=60)
 
@@ -18,6 +18,13 @@ def test_words_are_runs_between_ascii_white_space(rows):
         assert found == re.findall("[^\x20\x09-\x0d]+", text or "")
 
 
+@given(st.lists(st.none() | TEXT, max_size=6))
+def test_words_of_many_texts_are_those_of_each_text(rows):
+    column = pa.array(["first", *rows, "last"], pa.string())[1:]
+    want = [(k, h) for k, data in enumerate(texts(column)) for h in span_hashes(data, *word_spans(data), lower=True).tolist()]
+    assert list(zip(*(x.tolist() for x in word_hashes(column)))) == want
+
+
 @given(TEXT, TEXT)
 def test_hashes_are_equal_only_for_equal_words(left, right):
     both = np.frombuffer(f"{left} {right}".encode(), np.uint8)
