level_counts_sliding: count each log record once, not in each of its windows

Symptom: The sliding counts shuffled about nine times as much as they read, and most time went into the state store.
Evidence: Every record was copied into its six windows before the shuffle, the state and the changelog: 3.5 million rows from 0.6 million records, and 181 MB shuffled over 0.02 GB of log.
Fix: The stream counts the short steps that windows consist of; the windows are summed from these after one shuffle by stretch of time, host, service and level. A late record now counts until the last of its windows is too old.
Effect: at 1 GB of input CPU 1574 -> 754 s, shuffle 1.86 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 403 -> 273 MB; at 6 GB of input CPU 5078 -> 2806 s, shuffle 9.83 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.12 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 1591 -> 744 s, shuffle 1.86 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 403 -> 273 MB.

@@ -62,13 +62,17 @@ class KeyedChangelog:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
-    def current(self, schema) -> DataFrame:
+    def current(self, schema, partitions: int | None = None, together: list[str] | None = None) -> DataFrame:
+        """The newest row of each key. With ``partitions``, rows that agree in ``together``, some of the keys, come to the
+        same one of so many partitions, so grouping the result by them takes no second shuffle."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         if not path.getFileSystem(conf).exists(path):
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self.root)
+        if partitions:
+            rows = rows.repartition(partitions, *together)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))

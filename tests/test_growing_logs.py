@@ -7,6 +7,8 @@ import driftlog.streaming.jobs as jobs
 from driftlog.operators.changes import decode_changes
 from driftlog.plans.alerts import keyword_alert_counts
 from driftlog.plans.logindex import count_tokens
+from driftlog.plans.servicelogs import parse_service_logs
+from driftlog.streaming.sources import folder_stream
 
 
 def _logs(spark, folder, files):
@@ -44,6 +46,26 @@ def test_a_longer_log_has_more_state_partitions(spark, tmp_path, monkeypatch):
     assert conf["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
 
 
+def test_sliding_windows_store_one_count_for_each_step(spark, tmp_path):
+    """Made-up records over two stretches of windows, read in two batches: repeated, without a host, a time or an object."""
+    def value(k, host="h"):
+        at = f"2024-03-01 {k // 60:02}:{k % 60:02}:07,000"
+        return json.dumps({"hostname": host, "servicename": "s", "time": at, "logtype": "INFO"})
+    early = [value(0), value(0), value(49), value(49, None), None, "{INFO", json.dumps({"time": "INFO"})]
+    records = spark.createDataFrame([(v,) for v in [*early, value(0), value(70)]], "value string")
+    for name, part in (("a", early), ("b", [value(0), value(70)])):
+        spark.createDataFrame([(v,) for v in part], "value string").coalesce(1).write.parquet(f"{tmp_path}/logs/{name}")
+    stream = folder_stream(spark, f"{tmp_path}/logs/*", records.schema, max_files_per_trigger=1)
+    for size, slide in (("30 seconds", "5 seconds"), ("25 seconds", "10 seconds")):
+        run = f"{tmp_path}/{slide}"
+        found = jobs.run_level_counts(spark, stream, run, size, slide, "7 days")
+        direct = jobs.windowed_level_counts(parse_service_logs(records), size, slide, "7 days")
+        rows = lambda df: sorted(map(str, df.select(*jobs.COUNT_KEYS, "count").collect()))
+        assert rows(found) == rows(direct)
+        assert spark.read.parquet(f"{run}/counts").count() <= 2 * 5  # a step may be needed in two stretches
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_tokens_are_counted_within_their_message(spark):
     messages = spark.createDataFrame([("t", 0, 1, ["b", "a", "b", "é"]), ("t", 0, 2, ["a"])],
                                      "topic string, kafka_partition int, kafka_offset long, tokens array<string>")
