@@ -36,6 +36,8 @@ COORDINATES = 64
 START, DEEPEST = 2, 5
 #: Most documents of a node or block that one task compares.
 LEAF = 4096
+#: Documents whose first nodes one task counts; each has some twenty.
+PER_TASK = 5_000
 #: Bits of the sketch that tells how much two sets differ at least.
 BITS = 1024
 #: Sets with this many shingles are also judged by their signatures.
@@ -89,33 +91,37 @@ def chosen_path_groups(docs: DataFrame, *, size: int, percent: int, recall: floa
             sets = [shingles(text, size) for text in texts(batch.column("text"))]
             with np.errstate(over="ignore"):
                 keys = [np.array([mix(s, 91).sum(dtype=np.uint64), mix(s, 92).sum(dtype=np.uint64)]).tobytes() for s in sets]
-            traits = [np.concatenate((signature(s), sketch(s))).tobytes() if len(s) else b"" for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(keys, pa.binary()), pa.array(traits, pa.binary())], ["doc_id", "n", "key", "traits"])
-
-    def start(batches):
-        for batch in batches:
-            nodes = []
-            for minwise in _traits(batch):
-                own = trees
-                for _ in range(START):
-                    own = children(own, minwise, branches)
-                nodes.append(np.unique(own))
-            yield _posts(batch, nodes)
+            minwise = [signature(s) if len(s) else None for s in sets]
+            bytes_of = lambda values: pa.array([None if x is None else x.tobytes() for x in values], pa.binary())
+            nodes = pa.array([None if x is None else start(x).view(np.int64) for x in minwise], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), nodes,
+                 bytes_of(minwise), bytes_of(sketch(s) if len(s) else None for s in sets)],
+                ["doc_id", "n", "key", "nodes", "minwise", "sketch"])
+
+    def start(minwise):
+        nodes = trees
+        for _ in range(START):
+            nodes = children(nodes, minwise, branches)
+        return np.unique(nodes)
 
     def split(batches):
         for batch in batches:
             nodes = batch.column("node").to_numpy().view(np.uint64)
-            yield _posts(batch, [children(nodes[k:k + 1], minwise, branches) for k, minwise in enumerate(_traits(batch))])
+            yield _posts(batch, [children(nodes[k:k + 1], minwise, branches) for k, minwise in enumerate(_values(batch.column("minwise")))])
 
-    described = stored(docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, key binary, traits binary"), "set_traits")
+    traits = "doc_id long, n long, key binary, nodes array<long>, minwise binary, sketch binary"
+    described = stored(docs.select("doc_id", "text").mapInArrow(describe, traits), "set_traits")
     classes = (described.where("n > 0 and doc_id is not null").groupBy("n", "key").agg(F.min("doc_id").alias("class")))
     members = stored(described.select("doc_id", "n", "key").join(classes, ["n", "key"], "left").select("doc_id", "n", "class"), "equal_sets")
-    described = described.where("n > 0").join(members.where("doc_id = class").select("doc_id").distinct(), "doc_id", "left_semi")
+    described = described.where("n > 0")
+    # Only the nodes are sent here; signatures are several times as large.
+    single = members.where("doc_id = class").select("doc_id").repartition(described.count() // PER_TASK + 1, "doc_id").distinct()
+    first = described.select("doc_id", "nodes").join(single, "doc_id", "left_semi")
     post = "node long, doc_id long"
     verified = lambda pairs: matching_pairs(docs, pairs, lambda text: shingles(text, size), lambda x, y: similar(x, y, percent))
 
-    posts = _together(described.select("doc_id", "traits").mapInArrow(start, post))
+    posts = _together(first.select(F.explode("nodes").alias("node"), "doc_id"))
     links = stored(verified(_central_pairs(posts)), "central_links")
     groups = stored(components(links).select(F.col("node").alias("doc_id"), "component"), "central_groups")
     posts, leaves = _divided(posts, groups), []
@@ -124,7 +130,7 @@ def chosen_path_groups(docs: DataFrame, *, size: int, percent: int, recall: floa
         posts = posts.where(F.col("number") > LEAF)
         if posts.isEmpty():
             break
-        posts = posts.select("node", "doc_id").join(described.select("doc_id", "traits"), "doc_id").select("node", "doc_id", "traits")
+        posts = posts.select("node", "doc_id").join(described.select("doc_id", "minwise"), "doc_id").select("node", "doc_id", "minwise")
         posts = _divided(_together(posts.mapInArrow(split, post)), groups)
     posts = reduce(DataFrame.unionByName, [*leaves, posts])
     for nearest in (True, False):  # most groups grow together by nearest pairs, which spares their other pairs
@@ -136,8 +142,8 @@ def chosen_path_groups(docs: DataFrame, *, size: int, percent: int, recall: floa
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class", "doc_id").alias("component_id"))
 
 
-def _traits(batch: pa.RecordBatch):
-    return (np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("traits"))
+def _values(column: pa.Array | pa.ChunkedArray):
+    return (np.frombuffer(x.as_buffer(), np.uint64) for x in column)
 
 
 def _posts(batch: pa.RecordBatch, nodes: list[np.ndarray]) -> pa.RecordBatch:
@@ -171,7 +177,8 @@ def _divided(posts: DataFrame, groups: DataFrame) -> DataFrame:
 def _close_pairs(posts: DataFrame, described: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of documents that share a node, are in different groups, and whose sketches leave room for a link.
 
-    ``nearest`` takes only the one for each document and node whose sketches differ least.
+    ``nearest`` takes only the one for each document and node whose sketches differ least. Signatures, which are several
+    times as large as sketches, are sent along only for the sets that are judged by them.
     """
     blocks = F.ceil(F.col("number") / LEAF)
     dealt = (posts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
@@ -179,7 +186,7 @@ def _close_pairs(posts: DataFrame, described: DataFrame, percent: int, nearest:
              .select("node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
                      "doc_id", "component", "main"))
     keys = "node", "low", "high"
-    rows = dealt.join(described.select("doc_id", "n", "traits"), "doc_id")
+    rows = dealt.join(described.select("doc_id", "n", "sketch", F.when(F.col("n") >= LARGE, F.col("minwise")).alias("minwise")), "doc_id")
 
     def compare(batches):
         rest = []
@@ -206,7 +213,9 @@ def _compared(rows: pa.Table, starts: list[int], percent: int, nearest: bool) ->
     if len(rows):
         ids, group, main, block, low, high, n = (rows.column(c).to_numpy() for c in (
             "doc_id", "component", "main", "block", "low", "high", "n"))
-        traits = np.array([np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("traits")])
+        sketches, minwise = np.array([*_values(rows.column("sketch"))]), np.zeros((len(rows), COORDINATES), np.uint64)
+        for k in np.flatnonzero(n >= LARGE):
+            minwise[k] = np.frombuffer(rows.column("minwise")[k].as_buffer(), np.uint64)
     for start, end in zip(starts, [*starts[1:], len(rows)]):
         own = np.arange(start, end)
         for left in np.array_split(own[group[own] != main[own]], len(own) // 64 + 1):
@@ -215,12 +224,12 @@ def _compared(rows: pa.Table, starts: list[int], percent: int, nearest: bool) ->
             apart &= 100 * np.minimum(n[left][:, None], n[own]) >= percent * np.maximum(n[left][:, None], n[own])
             x, y = np.nonzero(apart)
             x, y = left[x], own[y]
-            bits = np.bitwise_count(traits[x, COORDINATES:] ^ traits[y, COORDINATES:]).sum(1, dtype=np.int64)
+            bits = np.bitwise_count(sketches[x] ^ sketches[y]).sum(1, dtype=np.int64)
             near = (100 + percent) * bits <= (100 - percent) * (n[x] + n[y])
             x, y, bits = x[near], y[near], bits[near]
             # five standard deviations less than sets at the limit have in common
             least = COORDINATES * percent / 100 - 5 * math.sqrt(COORDINATES * percent * (100 - percent)) / 100
-            near = (np.minimum(n[x], n[y]) < LARGE) | ((traits[x, :COORDINATES] == traits[y, :COORDINATES]).sum(1) >= least)
+            near = (np.minimum(n[x], n[y]) < LARGE) | ((minwise[x] == minwise[y]).sum(1) >= least)
             x, y, bits = x[near], y[near], bits[near]
             if nearest:
                 order = np.lexsort((y, bits / (n[x] + n[y]), x))

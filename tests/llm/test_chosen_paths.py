@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from driftlog.llm import chosen_paths
@@ -43,6 +44,19 @@ def test_groups_match_a_comparison_of_all_pairs(make_docs, monkeypatch, leaf):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == grouped(texts, 4, 80)
 
 
+def test_only_large_sets_are_judged_by_signatures(spark):
+    same, other = np.arange(64, dtype=np.uint64).tobytes(), np.arange(64, 128, dtype=np.uint64).tobytes()
+    sets = [(1, 10, None), (2, 10, None), (3, 2000, same), (4, 2000, same), (5, 2000, other), (6, 10, same), (7, 10, other)]
+    described = spark.createDataFrame([(k, n, bytes(128), minwise) for k, n, minwise in sets],
+                                      "doc_id long, n long, sketch binary, minwise binary")
+    posts = spark.createDataFrame([(node, k, 2, k, low) for node, low, high in ((1, 1, 2), (2, 3, 4), (3, 4, 5), (4, 6, 7)) for k in (low, high)],
+                                  "node long, doc_id long, number long, component long, main long")
+    found = chosen_paths._close_pairs(posts, described, 80, nearest=False)
+    assert sorted(map(tuple, found.collect())) == [(2, 1), (4, 3), (7, 6)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN (n#" in plan and "minwise" in plan  # small sets are sent without theirs
+
+
 def test_rows_without_an_id_or_with_the_same(spark, make_docs):
     texts = [prose(1), prose(2), prose(3)]
     docs = spark.createDataFrame([(5, texts[0]), (5, texts[1]), (7, texts[1]), (7, texts[1]), (None, texts[0]), (None, texts[2])],
